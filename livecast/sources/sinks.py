@@ -1,0 +1,66 @@
+"""Writers of curated tables and daily partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from livecast.functions.times import utc_date
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    mode: str = "overwrite",
+) -> None:
+    """Write a curated table as parquet, replacing what was there."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a table written by this package back, columns in the given order."""
+    return spark.read.option("basePath", path).parquet(path).select(*columns)
+
+
+def append_daily(df: DataFrame, path: str, time_col: str, day_col: str = "day") -> None:
+    """Append rows under one folder per UTC date of ``time_col``.
+
+    Only the days present in ``df`` are touched; each day folder has the
+    same fixed schema.
+    """
+    df.withColumn(day_col, utc_date(time_col)).write.mode("append").partitionBy(day_col).parquet(path)
+
+
+def replace_days(df: DataFrame, path: str, time_col: str, day_col: str = "day") -> None:
+    """Write one folder per UTC date, replacing only those days.
+
+    Dynamic partition overwrite makes a rerun after a stop rewrite a day
+    instead of adding its rows twice.
+    """
+    (
+        df.withColumn(day_col, utc_date(time_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col)
+        .parquet(path)
+    )
+
+
+def write_day_once(df: DataFrame, path: str, day: str, day_col: str = "day") -> str:
+    """Write a day's listing into ``path/day=<day>``; do nothing if it exists.
+
+    Spark's ``ignore`` mode skips the write when the folder already holds
+    data, so a second run of the same day changes nothing. Returns the
+    day folder.
+    """
+    target = f"{path.rstrip('/')}/{day_col}={day}"
+    df.drop(day_col).write.mode("ignore").parquet(target)
+    return target
+
+
+def day_partition_filter(day_col: str, day: str) -> F.Column:
+    return F.col(day_col) == F.lit(day).cast("date")
