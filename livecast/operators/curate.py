@@ -69,7 +69,7 @@ def typed_stream_ends(raw: DataFrame) -> DataFrame:
         _typed(raw, "tags", string_list, T.ArrayType(T.StringType())).alias("tags"),
         _typed(raw, "is_mature", _boolean, T.BooleanType()).alias("is_mature"),
         F.col("cohort"),
-        _typed(raw, "file_day", lambda c: F.try_to_date(c, F.lit("yyyy-MM-dd")), T.DateType()).alias("file_day"),
+        _typed(raw, "file_day", lambda c: F.try_to_date(c, "yyyy-MM-dd"), T.DateType()).alias("file_day"),
         utc_date(ended).alias("end_day"),
     )
 

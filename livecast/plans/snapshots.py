@@ -14,6 +14,7 @@ from livecast.functions.parse import utc_timestamp
 from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
 from livecast.operators import sessions
+from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
 from livecast.sources import sinks, tables
 
@@ -244,3 +245,99 @@ def approx_daily_broadcasters(spark: SparkSession, root: str, rsd: float = 0.01)
         F.approx_count_distinct("user_id", rsd).alias("broadcasters"),
         F.count("*").alias("sightings"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+
+ENDED_SESSIONS_SQL = f"""WITH {q.ENDED}
+SELECT id, poll_seq AS last_poll_seq, user_id, user_login, user_name, game_id, game_name, title, viewer_count,
+       {q.ts('started_at')} AS started_at, tag_ids, tags, is_mature, _custom_ended_at
+FROM ended"""
+
+DAILY_END_FILES_SQL = f"""WITH {q.ENDED}
+SELECT CAST(_custom_ended_at AS DATE) AS day, count(*) AS sessions, count(DISTINCT user_id) AS broadcasters
+FROM ended GROUP BY CAST(_custom_ended_at AS DATE)"""
+
+POLL_METRICS_SQL = f"""WITH {q.ENDED},
+counts AS (
+  SELECT poll_seq, count(*) AS listed_rows, count(*) FILTER (WHERE {q.tagged()}) AS tagged_rows,
+         count(DISTINCT CASE WHEN {q.tagged()} THEN id END) AS tagged_broadcasts
+  FROM live_snapshots GROUP BY poll_seq),
+ends AS (SELECT poll_seq + 5 AS poll_seq, count(*) AS ended FROM ended GROUP BY poll_seq + 5)
+SELECT p.poll_seq, {q.utc('p.polled_at')} AS polled_at, coalesce(listed_rows, 0) AS listed_rows,
+       coalesce(tagged_rows, 0) AS tagged_rows, coalesce(tagged_broadcasts, 0) AS tagged_broadcasts,
+       coalesce(ended, 0) AS ended
+FROM poll_log p LEFT JOIN counts USING (poll_seq) LEFT JOIN ends USING (poll_seq)"""
+
+POLL_METRICS_STREAM_SQL = f"""
+WITH counts AS (
+  SELECT poll_seq, count(*) AS listed_rows, count(*) FILTER (WHERE {q.tagged()}) AS tagged_rows,
+         count(DISTINCT CASE WHEN {q.tagged()} THEN id END) AS tagged_broadcasts
+  FROM live_snapshots GROUP BY poll_seq)
+SELECT p.poll_seq, {q.utc('p.polled_at')} AS polled_at, coalesce(listed_rows, 0) AS listed_rows,
+       coalesce(tagged_rows, 0) AS tagged_rows, coalesce(tagged_broadcasts, 0) AS tagged_broadcasts
+FROM poll_log p LEFT JOIN counts USING (poll_seq)"""
+
+VANISHED_BROADCASTS_STRICT_SQL = f"""
+WITH t AS (SELECT * FROM live_snapshots WHERE {q.tagged()}),
+judged AS (
+  SELECT p.poll_seq AS judge, r.* FROM poll_log p JOIN t r ON r.poll_seq = p.poll_seq - 5 WHERE p.poll_seq >= 5),
+multiset AS (
+  SELECT j.judge, j.id,
+         (SELECT count(*) FROM t r2 WHERE r2.poll_seq = j.judge - 5 AND r2.id = j.id)
+         + (SELECT count(DISTINCT r3.poll_seq) > 0 FROM t r3
+            WHERE r3.id = j.id AND r3.poll_seq BETWEEN j.judge - 4 AND j.judge)::INTEGER AS occurrences
+  FROM (SELECT DISTINCT judge, id FROM judged) j)
+SELECT j.judge AS emitted_at_poll, j.poll_seq AS last_poll_seq, j.id, j.user_id, j.viewer_count, j.title
+FROM judged j JOIN multiset m USING (judge, id) WHERE m.occurrences = 1"""
+
+BROADCAST_SESSIONS_SQL = f"""
+WITH t AS (SELECT * FROM live_snapshots WHERE {q.tagged()}),
+pp AS (
+  SELECT id, poll_seq, max(viewer_count) AS peak, first(user_id ORDER BY page_no DESC, pos DESC) AS user_id
+  FROM t GROUP BY id, poll_seq),
+marked AS (
+  SELECT *, CASE WHEN poll_seq - lag(poll_seq) OVER (PARTITION BY id ORDER BY poll_seq) <= 5 THEN 0 ELSE 1 END AS new_s
+  FROM pp),
+numbered AS (SELECT *, sum(new_s) OVER (PARTITION BY id ORDER BY poll_seq) AS s FROM marked),
+sess AS (
+  SELECT id, s, min(poll_seq) AS first_poll, max(poll_seq) AS last_poll, count(*) AS sighting_polls,
+         max(peak) AS peak_viewers, first(user_id ORDER BY poll_seq DESC) AS user_id
+  FROM numbered GROUP BY id, s)
+SELECT id, last_poll, first_poll, user_id, sighting_polls, peak_viewers,
+       {q.utc('f.polled_at')} AS first_seen_at, {q.utc('l.polled_at')} AS last_seen_at
+FROM sess LEFT JOIN poll_log f ON f.poll_seq = sess.first_poll LEFT JOIN poll_log l ON l.poll_seq = sess.last_poll
+WHERE last_poll + 5 <= (SELECT max(poll_seq) FROM poll_log)"""
+
+RECENTLY_LIVE_SQL = f"""
+WITH t AS (SELECT * FROM live_snapshots WHERE {q.tagged()}),
+spans AS (
+  SELECT p.poll_seq AS as_of_poll, t.id, t.poll_seq, t.page_no, t.pos, t.user_id, t.viewer_count
+  FROM poll_log p JOIN t ON t.poll_seq BETWEEN p.poll_seq - 4 AND p.poll_seq)
+SELECT as_of_poll, id, first(poll_seq ORDER BY poll_seq, page_no, pos) AS first_poll,
+       first(user_id ORDER BY poll_seq, page_no, pos) AS user_id,
+       first(viewer_count ORDER BY poll_seq, page_no, pos) AS viewer_count
+FROM spans GROUP BY as_of_poll, id"""
+
+TAGGED_SNAPSHOTS_SQL = f"""
+SELECT s.poll_seq, s.page_no, s.pos, s.id, s.user_id, s.viewer_count, s.tag_ids, s.tags,
+       {q.utc('p.polled_at')} AS polled_at
+FROM live_snapshots s LEFT JOIN poll_log p USING (poll_seq) WHERE {q.tagged('s.tag_ids', 's.tags')}"""
+
+TAGGED_AUDIENCE_PER_POLL_SQL = f"""
+WITH t AS (SELECT * FROM live_snapshots WHERE {q.tagged()}),
+b AS (SELECT poll_seq, count(DISTINCT user_id) AS broadcasters FROM t GROUP BY poll_seq),
+v AS (SELECT poll_seq, sum(m) AS viewers FROM (SELECT poll_seq, id, max(viewer_count) AS m FROM t GROUP BY ALL)
+      GROUP BY poll_seq)
+SELECT p.poll_seq, {q.utc('p.polled_at')} AS polled_at, coalesce(broadcasters, 0) AS broadcasters,
+       CAST(coalesce(viewers, 0) AS BIGINT) AS viewers
+FROM poll_log p LEFT JOIN b USING (poll_seq) LEFT JOIN v USING (poll_seq)"""
+
+REPEATED_IN_POLL_SQL = """
+SELECT poll_seq, id, count(*) AS times, max(viewer_count) - min(viewer_count) AS viewer_spread
+FROM live_snapshots GROUP BY poll_seq, id HAVING count(*) >= 2"""
+
+GAME_BREAKDOWN_SQL = f"""
+SELECT game_id, min(game_name) AS game_name, count(*) AS sightings, count(DISTINCT id) AS broadcasts,
+       count(DISTINCT user_id) AS broadcasters, CAST(sum(viewer_count) AS BIGINT) AS viewer_sightings
+FROM live_snapshots WHERE {q.tagged()} GROUP BY game_id"""

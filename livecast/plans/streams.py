@@ -16,6 +16,7 @@ from livecast.functions.parse import string_list, utc_timestamp
 from livecast.functions.tags import has_tag_id, has_tag_word
 from livecast.functions.times import seconds_between
 from livecast.operators import curate, series
+from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
 from livecast.sources import sinks, tables
 from livecast.sources.csv_files import write_csv
@@ -265,3 +266,157 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str, accuracy:
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+
+TYPED_STREAM_ENDS_SQL = f"""
+SELECT id, user_id, user_login, user_name, {q.int_id('game_id')} AS game_id, game_name, title, viewer_count,
+       {q.ts('started_at')} AS started_at, {q.ts('_custom_ended_at')} AS ended_at,
+       {q.str_list('tag_ids')} AS tag_ids, {q.str_list('tags')} AS tags, is_mature, cohort, file_day,
+       CAST({q.ts('_custom_ended_at')} AS DATE) AS end_day
+FROM stream_ends"""
+
+CURATED_STREAMS_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, id, user_id, user_login, user_name, game_id, game_name, title, viewer_count,
+       started_at, ended_at, tag_ids, tags, is_mature
+FROM curated"""
+
+STREAM_DUPLICATE_COUNTS_SQL = f"""WITH {q.CURATED_STREAMS},
+raw AS (SELECT cohort, count(*) AS raw_rows, count(DISTINCT id) AS distinct_ids FROM stream_ends GROUP BY cohort),
+whole AS (SELECT cohort, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM stream_ends) GROUP BY cohort),
+after AS (SELECT cohort, count(*) - count(DISTINCT id) AS surplus_after FROM curated GROUP BY cohort)
+SELECT raw.cohort, raw_rows, distinct_ids, raw_rows - distinct_ids AS surplus_before,
+       raw_rows - distinct_rows AS exact_repeats, CAST(coalesce(surplus_after, 0) AS BIGINT) AS surplus_after
+FROM raw JOIN whole USING (cohort) LEFT JOIN after USING (cohort)"""
+
+STREAM_SUMMARY_SQL = f"""WITH {q.CURATED_STREAMS},
+raw AS (SELECT cohort, count(*) AS raw_rows FROM stream_ends GROUP BY cohort)
+SELECT raw.cohort, raw_rows, count(c.id) AS broadcasts, count(DISTINCT c.user_id) AS broadcasters,
+       min(c.started_at) AS first_start, max(c.started_at) AS last_start,
+       count(c.id) FILTER (WHERE c.ended_at IS NULL) AS open_ends
+FROM raw LEFT JOIN curated c USING (cohort)
+GROUP BY raw.cohort, raw_rows"""
+
+CHRONOLOGICAL_STREAMS_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, id, started_at,
+       row_number() OVER (PARTITION BY cohort ORDER BY started_at ASC NULLS LAST, id) AS position
+FROM curated"""
+
+DISTINCT_BROADCASTERS_SQL = """
+SELECT user_id, count(DISTINCT cohort) AS cohorts FROM stream_ends WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+BROADCASTER_NAME_HISTORY_SQL = f"""
+SELECT user_id, user_login, user_name, count(*) AS rows,
+       min({q.ts('started_at')}) AS first_start, max({q.ts('started_at')}) AS last_start,
+       count(*) OVER (PARTITION BY user_id) AS names_for_user
+FROM stream_ends GROUP BY user_id, user_login, user_name"""
+
+TAG_RULE_MATCHES_SQL = f"""
+WITH r AS (
+  SELECT cohort, {q.has_id(q.str_list('tag_ids'))} AS i, {q.has_word(q.str_list('tags'))} AS w FROM stream_ends)
+SELECT cohort, count(*) FILTER (WHERE i AND NOT w) AS id_only, count(*) FILTER (WHERE w AND NOT i) AS word_only,
+       count(*) FILTER (WHERE i AND w) AS both, count(*) FILTER (WHERE NOT i AND NOT w) AS neither
+FROM r GROUP BY cohort"""
+
+SPLIT_BROADCASTS_SQL = f"""
+SELECT cohort, id,
+       count(DISTINCT _custom_ended_at) + max(CASE WHEN _custom_ended_at IS NULL THEN 1 ELSE 0 END) AS ends,
+       min({q.ts('_custom_ended_at')}) AS first_end, max({q.ts('_custom_ended_at')}) AS last_end
+FROM stream_ends GROUP BY cohort, id
+HAVING count(DISTINCT _custom_ended_at) + max(CASE WHEN _custom_ended_at IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+COHORT_OVERLAP_SQL = """
+SELECT id, min(user_id) AS user_id,
+       count(*) FILTER (WHERE cohort = 'tagIds') AS rows_old,
+       count(*) FILTER (WHERE cohort = 'tagIds_tags') AS rows_new
+FROM stream_ends GROUP BY id
+HAVING count(*) FILTER (WHERE cohort = 'tagIds') > 0 AND count(*) FILTER (WHERE cohort = 'tagIds_tags') > 0"""
+
+_GRID = q.CURATED_STREAMS + """,
+bounds AS (
+  SELECT cohort, min(started_at) AS t0,
+         CAST(floor(date_diff('second', min(started_at), max(ended_at)) / 300) AS BIGINT) + 1 AS n
+  FROM curated GROUP BY cohort
+  HAVING min(started_at) IS NOT NULL AND max(ended_at) IS NOT NULL
+),
+grid AS (
+  SELECT cohort, t0, CAST(i AS BIGINT) AS i, t0 + to_seconds(i * 300) AS point
+  FROM (SELECT cohort, t0, unnest(generate_series(0, n)) AS i FROM bounds WHERE n >= 0)
+),
+spans AS (
+  SELECT c.cohort,
+         CAST(floor(date_diff('second', b.t0, c.started_at) / 300) AS BIGINT) AS a,
+         CAST(ceil(date_diff('second', b.t0, c.ended_at) / 300) AS BIGINT) AS b
+  FROM curated c JOIN bounds b USING (cohort)
+  WHERE c.started_at IS NOT NULL AND c.ended_at IS NOT NULL AND c.ended_at >= c.started_at
+),
+curve AS (
+  SELECT g.cohort, g.i, g.point, count(s.a) AS live
+  FROM grid g LEFT JOIN spans s ON s.cohort = g.cohort AND s.a <= g.i AND g.i < s.b
+  GROUP BY g.cohort, g.i, g.point
+)"""
+
+TIME_GRID_SQL = f"""WITH {_GRID}
+SELECT cohort, i, point FROM grid"""
+
+CONCURRENCY_CURVE_SQL = f"""WITH {_GRID}
+SELECT cohort, i, point, live FROM curve"""
+
+PEAK_CONCURRENCY_SQL = f"""WITH {_GRID},
+peaks AS (SELECT cohort, max(live) AS peak FROM curve GROUP BY cohort)
+SELECT c.cohort, p.peak, min(c.i) FILTER (WHERE c.live = p.peak) AS peak_i, CAST(sum(c.live) AS BIGINT) AS total,
+       count(*) FILTER (WHERE c.live = 0) AS empty_buckets, count(*) AS buckets
+FROM curve c JOIN peaks p USING (cohort) GROUP BY c.cohort, p.peak"""
+
+FIRST_SEEN_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, user_id, min(started_at) AS first_started FROM curated GROUP BY cohort, user_id"""
+
+DISCOVERY_BY_TIME_SQL = f"""WITH {q.CURATED_STREAMS},
+f AS (SELECT cohort, user_id, min(started_at) AS first_started FROM curated GROUP BY cohort, user_id)
+SELECT cohort, user_id, first_started,
+       row_number() OVER (PARTITION BY cohort ORDER BY first_started, user_id) AS discovered
+FROM f WHERE first_started IS NOT NULL"""
+
+DISCOVERY_BY_BROADCAST_SQL = f"""WITH {q.CURATED_STREAMS},
+p AS (
+  SELECT cohort, user_id, row_number() OVER (PARTITION BY cohort ORDER BY started_at, id) - 1 AS position
+  FROM curated WHERE started_at IS NOT NULL),
+f AS (SELECT cohort, user_id, min(position) AS first_position FROM p GROUP BY cohort, user_id)
+SELECT cohort, user_id, first_position,
+       row_number() OVER (PARTITION BY cohort ORDER BY first_position, user_id) - 1 AS discovery_rank
+FROM f"""
+
+STREAMS_STARTED_BETWEEN_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, id, user_id, started_at, ended_at FROM curated
+WHERE started_at > TIMESTAMP '2025-02-10 00:00:00' AND started_at < TIMESTAMP '2025-02-17 00:00:00'"""
+
+DAILY_BROADCAST_COUNTS_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, CAST(started_at AS DATE) AS day, count(*) AS broadcasts, count(DISTINCT user_id) AS broadcasters,
+       coalesce(CAST(sum(CASE WHEN ended_at >= started_at THEN date_diff('second', started_at, ended_at) END)
+                AS DOUBLE) / 3600.0, 0.0) AS hours
+FROM curated WHERE started_at IS NOT NULL GROUP BY cohort, CAST(started_at AS DATE)"""
+
+BROADCASTER_ACTIVITY_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, user_id, count(*) AS broadcasts,
+       CAST(coalesce(sum(CASE WHEN ended_at >= started_at THEN date_diff('second', started_at, ended_at) END), 0)
+            AS BIGINT) AS live_seconds,
+       min(started_at) AS first_start, max(started_at) AS last_start
+FROM curated GROUP BY cohort, user_id"""
+
+STREAM_PARSE_FAILURES_SQL = f"""
+SELECT * FROM (
+  SELECT 'game_id' AS "column", count(game_id) AS "values",
+         count(*) FILTER (WHERE game_id IS NOT NULL AND {q.int_id('game_id')} IS NULL) AS failed FROM stream_ends
+  UNION ALL
+  SELECT 'started_at', count(started_at),
+         count(*) FILTER (WHERE started_at IS NOT NULL AND {q.ts('started_at')} IS NULL) FROM stream_ends
+  UNION ALL
+  SELECT '_custom_ended_at', count(_custom_ended_at),
+         count(*) FILTER (WHERE _custom_ended_at IS NOT NULL AND {q.ts('_custom_ended_at')} IS NULL) FROM stream_ends
+  UNION ALL
+  SELECT 'tag_ids', count(tag_ids),
+         count(*) FILTER (WHERE tag_ids IS NOT NULL AND {q.str_list('tag_ids')} IS NULL) FROM stream_ends
+  UNION ALL
+  SELECT 'tags', count(tags), count(*) FILTER (WHERE tags IS NOT NULL AND {q.str_list('tags')} IS NULL) FROM stream_ends
+)"""

@@ -22,6 +22,16 @@ from livecast.functions.times import utc_text
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
+# Export keeps values byte for byte: no trimming, nulls as empty fields and
+# empty strings as a quoted "". On reading, a quoted "" comes back as
+# EMPTY_MARK, which is turned back into an empty string.
+EMPTY_MARK = "\u0000"
+EXPORT_OPTIONS = {
+    **CSV_OPTIONS,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _header_names(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)))
@@ -117,7 +127,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(dtype, T.TimestampType):
             cols.append(utc_timestamp(name).alias(name))
         elif isinstance(dtype, T.DateType):
-            cols.append(F.try_to_date(F.col(name), F.lit("yyyy-MM-dd")).alias(name))
+            cols.append(F.try_to_date(F.col(name), "yyyy-MM-dd").alias(name))
         elif isinstance(dtype, T.ArrayType):
             cols.append(string_list(name).alias(name))
         else:
@@ -140,11 +150,15 @@ def to_csv_frame(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a header CSV copy that :func:`read_csv` reads back unchanged."""
-    to_csv_frame(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    to_csv_frame(df).write.mode(mode).options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV copy written by :func:`write_csv` back into ``schema``."""
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).schema(as_text).csv(path)
-    return conform(raw, schema)
+    raw = spark.read.options(**EXPORT_OPTIONS).option("emptyValue", EMPTY_MARK).schema(as_text).csv(path)
+    restored = raw.select([
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        for f in as_text.fields
+    ])
+    return conform(restored, schema)
