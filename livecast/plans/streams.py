@@ -420,3 +420,6 @@ SELECT * FROM (
   UNION ALL
   SELECT 'tags', count(tags), count(*) FILTER (WHERE tags IS NOT NULL AND {q.str_list('tags')} IS NULL) FROM stream_ends
 )"""
+
+CURATED_STREAM_CORE_SQL = f"""WITH {q.CURATED_STREAMS}
+SELECT cohort, id, user_id, game_id, title, viewer_count, started_at, ended_at, tags FROM curated"""
