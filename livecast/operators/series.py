@@ -178,7 +178,8 @@ def grid_cdf(
         F.col("id").alias("k"), (F.lit(start) + F.col("id") * step).alias("point_s")
     )
     d = F.col(value_col)
-    k = F.greatest(F.lit(0), F.ceil((d - start) / F.lit(step))).cast("long")
+    # greatest() skips nulls, so a null value is kept null explicitly.
+    k = F.when(d.isNotNull(), F.greatest(F.lit(0), F.ceil((d - start) / F.lit(step)))).cast("long")
     counts = values.select(k.alias("k")).where(F.col("k").isNotNull() & (F.col("k") <= points)) \
         .groupBy("k").count()
     total = values.agg(F.count("*").alias("total"))

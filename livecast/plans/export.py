@@ -28,7 +28,7 @@ def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     }
     reports = []
     for name, table in exports.items():
-        path = output_dir(spark, f"export_{name}_csv")
+        path = output_dir(spark, f"export_{name}_csv", root)
         write_csv(table, path)
         back = read_csv(spark, path, table.schema)
         diff = table.exceptAll(back).union(back.exceptAll(table))

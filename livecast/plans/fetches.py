@@ -33,7 +33,7 @@ def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
     day = pages.agg(F.min(utc_date("fetched_at")).alias("day")).first()["day"]
     if day is None:
         return videos
-    folder = sinks.write_day_once(videos, output_dir(spark, "video_listings"), str(day))
+    folder = sinks.write_day_once(videos, output_dir(spark, "video_listings", root), str(day))
     return spark.read.parquet(folder).select(*VIDEO_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
 from livecast.operators import sessions
 from livecast.plans import duckdb_sql as q
-from livecast.session import output_dir
+from livecast.session import fresh_dir, output_dir
 from livecast.sources import sinks, tables
 
 ENDED_COLUMNS = [
@@ -49,7 +49,7 @@ def ended_broadcasts(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the rows as written.
     """
-    path = output_dir(spark, "ended_broadcasts")
+    path = fresh_dir(spark, "ended_broadcasts")
     sinks.append_daily(ended_sessions(spark, root), path, "_custom_ended_at")
     return sinks.read_written(spark, path, ENDED_COLUMNS)
 
@@ -60,7 +60,7 @@ def daily_end_files(spark: SparkSession, root: str) -> DataFrame:
     Days are replaced, not appended, so a rerun after a stop does not add a
     day's rows twice.
     """
-    path = output_dir(spark, "daily_end_files")
+    path = output_dir(spark, "daily_end_files", root)
     sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at")
     written = spark.read.parquet(path)
     return written.groupBy("day").agg(

@@ -70,10 +70,10 @@ def curate_streams(spark: SparkSession, root: str) -> DataFrame:
     the table as written.
     """
     table = curated(spark, root)
-    path = output_dir(spark, "curated_streams")
+    path = output_dir(spark, "curated_streams", root)
     sinks.write_table(table, path, partition_by=["cohort"])
     written = sinks.read_written(spark, path, curate.CURATED_STREAM_COLUMNS)
-    write_csv(written, output_dir(spark, "curated_streams_csv"))
+    write_csv(written, output_dir(spark, "curated_streams_csv", root))
     for row in stream_duplicate_counts(spark, root).collect():
         log.info(
             "cohort %s: %d surplus rows before compaction, %d after",
@@ -187,7 +187,7 @@ def time_grid(spark: SparkSession, root: str) -> DataFrame:
 def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasts overlapping each five-minute bucket, per cohort; written as a series table."""
     curve = series.concurrency(curated(spark, root), GRID_STEP_S)
-    path = output_dir(spark, "concurrency_curve")
+    path = output_dir(spark, "concurrency_curve", root)
     sinks.write_table(curve, path, partition_by=["cohort"])
     return sinks.read_written(spark, path, ["cohort", "i", "point", "live"])
 

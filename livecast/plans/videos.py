@@ -54,7 +54,7 @@ def video_duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
 def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated videos table and log surplus rows before and after."""
     table = curated_videos(spark, root)
-    path = output_dir(spark, "curated_videos")
+    path = output_dir(spark, "curated_videos", root)
     sinks.write_table(table, path)
     written = sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
     counts = video_duplicate_counts(spark, root).first()
@@ -137,7 +137,7 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-broadcaster coverage statistics table."""
-    path = output_dir(spark, "user_stats")
+    path = output_dir(spark, "user_stats", root)
     sinks.write_table(coverage(spark, root), path)
     return sinks.read_written(
         spark, path, ["user_id", "user_login", "user_name", "vtuber_tag_percentage", "stream_number"]
@@ -183,7 +183,7 @@ def curate_videos_incremental(spark: SparkSession, root: str) -> DataFrame:
     """
     listings = tables.video_listings(spark, root)
     days = [r["listing_day"] for r in listings.select("listing_day").distinct().orderBy("listing_day").collect()]
-    base = output_dir(spark, "curated_videos_incremental")
+    base = output_dir(spark, "curated_videos_incremental", root)
     current = None
     for day in days:
         current = merge_listing_day(spark, current, listings.where(F.col("listing_day") == F.lit(day)), base, str(day))

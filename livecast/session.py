@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,14 +68,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for table ``name``, new to this run of the process.
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder for table ``name`` built from ``source``, new to this run of the process.
 
     The base is ``livecast.output.dir`` when set, else the checkpoint
     folder. Jobs only ever overwrite folders under their own run.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/livecast-run-{_RUN_ID}/{name}"
+    suffix = "" if source is None else "-" + hashlib.sha1(source.encode()).hexdigest()[:10]
+    return f"{base.rstrip('/')}/livecast-run-{_RUN_ID}/{name}{suffix}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
