@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from livecast.functions.times import utc_date
 from livecast.operators import fetches
+from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
 from livecast.sources import sinks, tables
 
@@ -49,3 +50,55 @@ def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
         .join(attempts, "user_id", "left")
         .select("user_id", F.coalesce("attempts", F.lit(0)).alias("attempts"))
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables.
+
+_PAGES = """
+pages AS (SELECT DISTINCT ON (user_id, attempt, page_no) * FROM video_fetches),
+attempts AS (
+  SELECT user_id, attempt,
+         min(page_no) = 0
+         AND count(*) = max(page_no) + 1
+         AND count(*) FILTER (WHERE body IS NULL) = 0
+         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = 1
+         AND max(page_no) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = max(page_no)
+         AND bool_and(coalesce(
+               json_array_length(body, '$.data') = 0
+               OR list_bool_or(list_transform(range(CAST(json_array_length(body, '$.data') AS BIGINT)),
+                    lambda i: json_exists(body, '$.data[' || i || '].stream_id'))), false)) AS complete
+  FROM pages GROUP BY user_id, attempt
+)"""
+
+_ITEMS = f"""
+items AS (
+  SELECT user_id, attempt, page_no, CAST(idx AS INTEGER) AS item_pos,
+         json_extract(body, '$.data[' || idx || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS idx FROM pages WHERE body IS NOT NULL)
+),
+videos AS (
+  SELECT user_id, attempt, page_no, item_pos,
+         {q.int_id("json_extract_string(item, '$.id')")} AS id,
+         {q.int_id("json_extract_string(item, '$.stream_id')")} AS stream_id,
+         json_exists(item, '$.stream_id') AS has_stream_id_key,
+         {q.int_id("json_extract_string(item, '$.user_id')")} AS video_user_id,
+         {q.ts("json_extract_string(item, '$.created_at')")} AS created_at,
+         TRY_CAST(json_extract_string(item, '$.view_count') AS BIGINT) AS view_count,
+         json_extract_string(item, '$.type') AS type,
+         json_extract_string(item, '$.duration') AS duration
+  FROM items
+)"""
+
+FLATTENED_VIDEO_PAGES_SQL = f"""WITH {_PAGES}, {_ITEMS}
+SELECT * FROM videos"""
+
+COMPLETE_USER_VIDEOS_SQL = f"""WITH {_PAGES}, {_ITEMS},
+chosen AS (SELECT user_id, min(attempt) AS attempt FROM attempts WHERE complete GROUP BY user_id)
+SELECT v.user_id, v.attempt, v.id, v.stream_id, v.created_at, v.view_count, v.type, v.duration
+FROM videos v JOIN chosen USING (user_id, attempt)"""
+
+PENDING_VIDEO_USERS_SQL = f"""WITH {_PAGES},
+known AS (SELECT DISTINCT user_id FROM stream_ends WHERE user_id IS NOT NULL)
+SELECT k.user_id, (SELECT count(DISTINCT attempt) FROM video_fetches f WHERE f.user_id = k.user_id) AS attempts
+FROM known k
+WHERE NOT EXISTS (SELECT 1 FROM attempts a WHERE a.user_id = k.user_id AND a.complete)"""

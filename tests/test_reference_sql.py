@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from livecast.plans import profiles, snapshots, streams, videos
+from livecast.plans import fetches, profiles, snapshots, streams, videos
 
 PAIRS = [
     (streams.typed_stream_ends, streams.TYPED_STREAM_ENDS_SQL),
@@ -58,6 +58,9 @@ PAIRS = [
     (snapshots.tagged_audience_per_poll, snapshots.TAGGED_AUDIENCE_PER_POLL_SQL),
     (snapshots.repeated_in_poll, snapshots.REPEATED_IN_POLL_SQL),
     (snapshots.daily_end_files, snapshots.DAILY_END_FILES_SQL),
+    (fetches.flatten_video_pages, fetches.FLATTENED_VIDEO_PAGES_SQL),
+    (fetches.complete_user_videos, fetches.COMPLETE_USER_VIDEOS_SQL),
+    (fetches.pending_video_users, fetches.PENDING_VIDEO_USERS_SQL),
     (profiles.build_profiles, profiles.PROFILES_SQL),
     (profiles.profile_tag_shares, profiles.PROFILE_TAG_SHARES_SQL),
     (profiles.description_keyword_profiles, profiles.DESCRIPTION_KEYWORD_PROFILES_SQL),
