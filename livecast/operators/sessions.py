@@ -142,3 +142,22 @@ def strict_vanished(tagged_rows: DataFrame, polls: DataFrame, misses: int = MISS
             "_row.title",
         )
     )
+
+
+def end_causes(snapshots: DataFrame, ended: DataFrame, tagged_rule, misses: int = MISSED_POLLS) -> DataFrame:
+    """Why each ended session ended: ``tag_dropped`` when the broadcast was
+    still listed without the tag in the next ``misses`` polls, else ``offline``.
+
+    ``ended`` has one row per (id, poll_seq). Untagged listings are reduced
+    to distinct (id, poll) pairs, spread to the polls they follow, and
+    counted per ended sighting; nothing is keyed on id alone.
+    """
+    untagged = snapshots.where(~tagged_rule).select("id", "poll_seq").distinct()
+    follows = untagged.select(
+        "id", F.explode(F.sequence(F.col("poll_seq") - misses, F.col("poll_seq") - 1)).alias("poll_seq")
+    ).groupBy("id", "poll_seq").agg(F.count("*").alias("untagged_polls"))
+    return (
+        ended.join(follows, ["id", "poll_seq"], "left")
+        .withColumn("untagged_polls", F.coalesce(F.col("untagged_polls"), F.lit(0)))
+        .withColumn("cause", F.when(F.col("untagged_polls") > 0, "tag_dropped").otherwise("offline"))
+    )

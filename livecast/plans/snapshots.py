@@ -140,6 +140,20 @@ def broadcast_sessions(spark: SparkSession, root: str, misses: int = MISSED_POLL
     )
 
 
+def session_end_causes(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -> DataFrame:
+    """Per ended session: whether the broadcast went offline or stayed live
+    without the tag, and in how many of the following polls it was listed
+    untagged. Dropping the tag looks like an end to the collector."""
+    snaps = tables.snapshots(spark, root)
+    polls = tables.polls(spark, root)
+    per_poll = sessions.tagged(snaps).select("id", "poll_seq", "user_id").groupBy("id", "poll_seq") \
+        .agg(F.max("user_id").alias("user_id"))
+    ended = sessions.ended_sightings(per_poll, polls, misses)
+    return sessions.end_causes(snaps, ended, is_tagged(), misses).select(
+        "id", F.col("poll_seq").alias("last_poll_seq"), "user_id", "cause", "untagged_polls"
+    )
+
+
 def recently_live(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -> DataFrame:
     """For every poll, the tagged broadcasts seen in it or the polls just before
     it (``misses`` polls in all), with their earliest sighting in that span."""
@@ -337,6 +351,17 @@ REPEATED_IN_POLL_SQL = """
 SELECT poll_seq, id, count(*) AS times, max(viewer_count) - min(viewer_count) AS viewer_spread
 FROM live_snapshots GROUP BY poll_seq, id HAVING count(*) >= 2"""
 
+SESSION_END_CAUSES_SQL = f"""WITH {q.ENDED},
+u AS (SELECT DISTINCT id, poll_seq FROM live_snapshots WHERE NOT {q.tagged()}),
+c AS (
+  SELECT e.id, e.poll_seq, max(e2.user_id) AS user_id,
+         (SELECT count(*) FROM u WHERE u.id = e.id AND u.poll_seq BETWEEN e.poll_seq + 1 AND e.poll_seq + 5) AS n
+  FROM ended e JOIN t e2 ON e2.id = e.id AND e2.poll_seq = e.poll_seq
+  GROUP BY e.id, e.poll_seq)
+SELECT id, poll_seq AS last_poll_seq, user_id, CASE WHEN n > 0 THEN 'tag_dropped' ELSE 'offline' END AS cause,
+       n AS untagged_polls
+FROM c"""
+
 GAME_BREAKDOWN_SQL = f"""
 SELECT game_id, min(game_name) AS game_name, count(*) AS sightings, count(DISTINCT id) AS broadcasts,
        count(DISTINCT user_id) AS broadcasters, CAST(sum(viewer_count) AS BIGINT) AS viewer_sightings

@@ -58,6 +58,7 @@ PAIRS = [
     (snapshots.tagged_audience_per_poll, snapshots.TAGGED_AUDIENCE_PER_POLL_SQL),
     (snapshots.repeated_in_poll, snapshots.REPEATED_IN_POLL_SQL),
     (snapshots.daily_end_files, snapshots.DAILY_END_FILES_SQL),
+    (snapshots.session_end_causes, snapshots.SESSION_END_CAUSES_SQL),
     (fetches.flatten_video_pages, fetches.FLATTENED_VIDEO_PAGES_SQL),
     (fetches.complete_user_videos, fetches.COMPLETE_USER_VIDEOS_SQL),
     (fetches.pending_video_users, fetches.PENDING_VIDEO_USERS_SQL),
