@@ -100,7 +100,7 @@ def ordered_positions(
     group: list[str],
     order_value: Column,
     tiebreak: list[str],
-    chunks: int = 64,
+    chunks: int | None = None,
     name: str = "position",
 ) -> DataFrame:
     """Number rows from 1 within each group, by ``order_value`` (nulls last)
@@ -109,12 +109,18 @@ def ordered_positions(
     Rows are cut into value-range chunks at approximate quantiles of the
     order value; each chunk is ranked by its own window, and the chunk
     sizes give exact offsets. Equal order values always share a chunk, so
-    the numbering is exact.
+    the numbering is exact. By default there are as many chunks as shuffle
+    partitions (at least 64), so the work spreads over the whole cluster.
+    ``group`` must have few values (here, the cohorts): its quantile table,
+    one row per group, is broadcast.
     """
+    if chunks is None:
+        chunks = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     keyed = df.withColumn("_ov", order_value.cast("long"))
     qs = [i / chunks for i in range(1, chunks)]
-    bounds = keyed.groupBy(*group).agg(F.percentile_approx("_ov", qs, 1000).alias("_bounds"))
-    chunked = keyed.join(bounds, group, "left").withColumn(
+    accuracy = max(1000, 10 * chunks)
+    bounds = keyed.groupBy(*group).agg(F.percentile_approx("_ov", qs, accuracy).alias("_bounds"))
+    chunked = keyed.join(F.broadcast(bounds), group, "left").withColumn(
         "_chunk",
         F.when(F.col("_ov").isNull(), F.lit(chunks)).otherwise(
             F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_ov"))), F.lit(0))

@@ -15,7 +15,7 @@ from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
 from livecast.operators import sessions
 from livecast.plans import duckdb_sql as q
-from livecast.session import fresh_dir, output_dir
+from livecast.session import checkpoint_dir, fresh_dir, output_dir
 from livecast.sources import sinks, tables
 
 ENDED_COLUMNS = [
@@ -113,6 +113,10 @@ def broadcast_sessions(spark: SparkSession, root: str, misses: int = MISSED_POLL
         F.max(F.struct("page_no", "pos", "user_id")).alias("_last"),
         F.max("viewer_count").alias("_peak"),
     )
+    # Every session step reads this (id, poll) table; materialising it once
+    # in the shared checkpoint folder keeps the snapshot scan to one pass.
+    checkpoint_dir(spark)
+    per_poll = per_poll.checkpoint()
     assigned = sessions.assign_sessions(per_poll, misses)
     grouped = assigned.groupBy("id", "session_start").agg(
         F.max(F.struct("poll_seq", "_last")).alias("_final"),

@@ -57,13 +57,10 @@ def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, "curated_videos", root)
     sinks.write_table(table, path)
     written = sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
-    counts = video_duplicate_counts(spark, root).first()
-    after = curate.surplus(written, "id").first()
-    if counts is not None and after is not None:
-        log.info(
-            "videos: %d surplus rows before compaction, %d after",
-            counts["listing_rows"] - counts["videos"], after["surplus"],
-        )
+    before = curate.surplus(tables.video_listings(spark, root), "id").select(F.col("surplus").alias("before"))
+    after = curate.surplus(written, "id").select(F.col("surplus").alias("after"))
+    report = before.crossJoin(after).first()
+    log.info("videos: %d surplus rows before compaction, %d after", report["before"], report["after"])
     return written
 
 
