@@ -48,3 +48,13 @@ def is_tagged(
 def mentions_word(text: Column | str, word: str = TAG_WORD) -> Column:
     """Case-insensitive substring match; a null text is false."""
     return F.coalesce(F.upper(_col(text)).contains(word.upper()), F.lit(False))
+
+
+def is_tagged_in(df, tag_id: str = TARGET_TAG_ID, word: str = TAG_WORD) -> Column:
+    """The tag rule built from the list columns ``df`` actually has."""
+    return is_tagged(
+        "tag_ids" if "tag_ids" in df.columns else None,
+        "tags" if "tags" in df.columns else None,
+        tag_id,
+        word,
+    )

@@ -182,3 +182,21 @@ def surplus(df: DataFrame, key: str | list[str], by: list[str] | None = None) ->
         F.count("*").alias("rows"),
         F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
     ).withColumn("surplus", F.col("rows") - F.col("distinct_keys"))
+
+
+def distinct_rows(df: DataFrame, ignore: list[str] | None = None) -> DataFrame:
+    """Drop rows identical in every column but ``ignore`` (e.g. the listing day)."""
+    keep = [c for c in df.columns if c not in (ignore or [])]
+    return df.dropDuplicates(keep)
+
+
+def changed_keys(a: DataFrame, b: DataFrame, key: str = "id") -> DataFrame:
+    """Keys occurring exactly once across both inputs (their symmetric
+    difference when each input has unique keys)."""
+    both = a.select(key).unionByName(b.select(key))
+    return both.groupBy(key).count().where(F.col("count") == 1).select(key)
+
+
+def started_between(streams: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Broadcasts started strictly between ``lo`` and ``hi``; null starts drop."""
+    return streams.where((F.col("started_at") > lo) & (F.col("started_at") < hi))

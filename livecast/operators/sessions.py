@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from livecast.config import MISSED_POLLS, TAG_WORD, TARGET_TAG_ID
-from livecast.functions.tags import is_tagged
+from livecast.functions.tags import is_tagged_in
 
 SNAPSHOT_ROW = [
     "poll_seq", "page_no", "pos", "id", "user_id", "user_login", "user_name", "game_id",
@@ -26,8 +26,9 @@ SNAPSHOT_ROW = [
 
 
 def tagged(snapshots: DataFrame, tag_id: str = TARGET_TAG_ID, word: str = TAG_WORD) -> DataFrame:
-    """Snapshot rows carrying the tag ID or the tag word; repeats kept."""
-    return snapshots.where(is_tagged("tag_ids", "tags", tag_id, word))
+    """Snapshot rows carrying the tag ID or the tag word; repeats kept. A list
+    column the input lacks counts as no match."""
+    return snapshots.where(is_tagged_in(snapshots, tag_id, word))
 
 
 def last_listing(rows: DataFrame) -> DataFrame:
@@ -161,3 +162,37 @@ def end_causes(snapshots: DataFrame, ended: DataFrame, tagged_rule, misses: int
         .withColumn("untagged_polls", F.coalesce(F.col("untagged_polls"), F.lit(0)))
         .withColumn("cause", F.when(F.col("untagged_polls") > 0, "tag_dropped").otherwise("offline"))
     )
+
+
+def stamp_polls(rows: DataFrame, polls: DataFrame, name: str = "polled_at") -> DataFrame:
+    """Give every row its poll's time (taken after the crawl), null when the
+    poll is not logged. The poll log is one row per poll; Spark decides
+    from its size whether to broadcast it."""
+    return rows.join(polls.select("poll_seq", F.col("polled_at").alias(name)), "poll_seq", "left")
+
+
+def recent_sightings(tagged_rows: DataFrame, polls: DataFrame, span: int = MISSED_POLLS) -> DataFrame:
+    """For every logged poll p, one row per id tagged in polls p-span+1..p,
+    from its earliest sighting there (poll, then page, then place).
+
+    Each (id, poll) is reduced to its first listing, then spread to the
+    ``span`` polls it counts for, and the earliest kept per (poll, id).
+    """
+    first_in_poll = tagged_rows.groupBy("id", "poll_seq").agg(
+        F.min(F.struct("page_no", "pos", "user_id", "viewer_count")).alias("_first")
+    )
+    spread = first_in_poll.select(
+        "id",
+        F.explode(F.sequence(F.col("poll_seq"), F.col("poll_seq") + (span - 1))).alias("as_of_poll"),
+        F.struct("poll_seq", "_first").alias("_s"),
+    )
+    earliest = spread.groupBy("as_of_poll", "id").agg(F.min("_s").alias("_e"))
+    return earliest.join(
+        polls.select(F.col("poll_seq").alias("as_of_poll")), "as_of_poll", "left_semi"
+    ).select(
+        "as_of_poll",
+        "id",
+        F.col("_e.poll_seq").alias("first_poll"),
+        F.col("_e._first.user_id").alias("user_id"),
+        F.col("_e._first.viewer_count").alias("viewer_count"),
+    )

@@ -163,31 +163,14 @@ def recently_live(spark: SparkSession, root: str, misses: int = MISSED_POLLS) ->
     it (``misses`` polls in all), with their earliest sighting in that span."""
     snaps = tables.snapshots(spark, root)
     polls = tables.polls(spark, root)
-    first_in_poll = sessions.tagged(snaps).groupBy("id", "poll_seq").agg(
-        F.min(F.struct("page_no", "pos", "user_id", "viewer_count")).alias("_first")
-    )
-    spread = first_in_poll.select(
-        "id",
-        F.explode(F.sequence(F.col("poll_seq"), F.col("poll_seq") + (misses - 1))).alias("as_of_poll"),
-        F.struct("poll_seq", "_first").alias("_s"),
-    )
-    earliest = spread.groupBy("as_of_poll", "id").agg(F.min("_s").alias("_e"))
-    return earliest.join(
-        polls.select(F.col("poll_seq").alias("as_of_poll")), "as_of_poll", "left_semi"
-    ).select(
-        "as_of_poll",
-        "id",
-        F.col("_e.poll_seq").alias("first_poll"),
-        F.col("_e._first.user_id").alias("user_id"),
-        F.col("_e._first.viewer_count").alias("viewer_count"),
-    )
+    return sessions.recent_sightings(sessions.tagged(snaps), polls, misses)
 
 
 def tagged_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Tagged snapshot rows stamped with their poll time; repeats kept."""
     snaps = tables.snapshots(spark, root)
     polls = tables.polls(spark, root)
-    return sessions.tagged(snaps).join(polls, "poll_seq", "left").select(
+    return sessions.stamp_polls(sessions.tagged(snaps), polls).select(
         "poll_seq", "page_no", "pos", "id", "user_id", "viewer_count", "tag_ids", "tags", "polled_at"
     )
 

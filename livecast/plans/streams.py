@@ -220,9 +220,9 @@ def streams_started_between(
 ) -> DataFrame:
     """Curated broadcasts started strictly between ``lo`` and ``hi`` (UTC text)."""
     lo_ts, hi_ts = utc_timestamp(F.lit(lo)), utc_timestamp(F.lit(hi))
-    return curated(spark, root).where(
-        (F.col("started_at") > lo_ts) & (F.col("started_at") < hi_ts)
-    ).select("cohort", "id", "user_id", "started_at", "ended_at")
+    return curate.started_between(curated(spark, root), lo_ts, hi_ts).select(
+        "cohort", "id", "user_id", "started_at", "ended_at"
+    )
 
 
 def _live_seconds():

@@ -36,6 +36,17 @@ def stream_ends(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, STREAM_ENDS)
 
 
+def read_streams(spark: SparkSession, root: str, cohort: str | None = None) -> DataFrame:
+    """Stored stream ends of one collector cohort, or of both when ``cohort`` is None.
+
+    Cohorts are not comparable (different tag rules), so they are unioned
+    only to list broadcasters; a cohort filter prunes partitions of tables
+    partitioned by cohort.
+    """
+    df = stream_ends(spark, root)
+    return df if cohort is None else df.where(df["cohort"] == cohort)
+
+
 def video_listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VIDEO_LISTINGS)
 

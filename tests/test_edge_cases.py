@@ -184,3 +184,22 @@ def test_profiles_full_outer_on_both_keys(spark):
     assert sorted((r["id"], r["login"]) for r in built.collect()) == [(1, "new"), (1, "old"), (2, "two"), (3, "three")]
     shares = profiles.tag_shares(built).first()
     assert (shares["profiles"], shares["channel_tag_share"], shares["description_share"]) == (4, 0.25, 0.25)
+
+
+def test_changed_keys_and_distinct_rows(spark):
+    a = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    b = spark.createDataFrame([(2,), (4,)], "id long")
+    assert sorted(r["id"] for r in curate.changed_keys(a, b).collect()) == [1, 3, 4]
+    rows = spark.createDataFrame([(1, "d1"), (1, "d2"), (2, "d1")], "id long, day string")
+    assert curate.distinct_rows(rows, ["day"]).count() == 2
+
+
+def test_recent_sightings_window(spark):
+    snaps = spark.createDataFrame([
+        R.sighting(0, 1, pos=3, viewers=7), R.sighting(0, 1, pos=1, viewers=5), R.sighting(2, 1, viewers=9),
+        R.sighting(6, 2),
+    ], R.SNAPSHOT_SCHEMA)
+    out = {(r["as_of_poll"], r["id"]): (r["first_poll"], r["viewer_count"])
+           for r in sessions.recent_sightings(sessions.tagged(snaps), R.polls(spark, 8)).collect()}
+    assert out[(0, 1)] == (0, 5) and out[(4, 1)] == (0, 5) and out[(5, 1)] == (2, 9) and (7, 1) not in out
+    assert out[(6, 2)] == (6, 1) and out[(7, 2)] == (6, 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import rows as R
 from livecast.operators import curate, fetches
+from livecast.sources import tables
 from livecast.sources.csv_files import read_csv, read_daily_csv, write_csv
 from livecast.sources.sinks import replace_days, write_day_once
 
@@ -91,3 +92,19 @@ def test_day_folders_written_once_and_replaced(spark, scratch):
     replace_days(df, days, "t")
     replace_days(df, days, "t")
     assert spark.read.parquet(days).where(F.col("day") == "2025-03-03").count() == 1
+
+
+def test_daily_csv_layouts_read_by_name(spark, data_dir, scratch):
+    stored = tables.stream_ends(spark, os.path.join(data_dir, "sf0.001"))
+    folder = os.path.join(scratch, "daily")
+    # Older files lack is_mature, which sits before the last column in newer ones.
+    old = stored.where(F.col("file_day") < "2025-01-20").drop("is_mature")
+    new = stored.where(F.col("file_day") >= "2025-01-20")
+    write_csv(old, os.path.join(folder, "old"))
+    write_csv(new, os.path.join(folder, "new"))
+    raw = read_daily_csv(spark, folder, required=("id", "user_id"))
+    assert "is_mature" in raw.columns
+    typed_csv = curate.typed_stream_ends(raw).select(*curate.STREAM_COLUMNS)
+    typed_parquet = curate.typed_stream_ends(stored).select(*curate.STREAM_COLUMNS)
+    assert typed_csv.exceptAll(typed_parquet).count() == 0
+    assert typed_parquet.exceptAll(typed_csv).count() == 0
