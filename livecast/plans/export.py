@@ -31,14 +31,29 @@ def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
         path = output_dir(spark, f"export_{name}_csv", root)
         write_csv(table, path)
         back = read_csv(spark, path, table.schema)
-        diff = table.exceptAll(back).union(back.exceptAll(table))
-        reports.append(
-            table.agg(F.count("*").alias("rows"))
-            .crossJoin(back.agg(F.count("*").alias("read_back")))
-            .crossJoin(diff.agg(F.count("*").alias("differing")))
-            .select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows", "read_back", "differing")
-        )
+        reports.append(round_trip_report(table, back).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows", "read_back", "differing"
+        ))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def round_trip_report(table: DataFrame, back: DataFrame) -> DataFrame:
+    """Rows exported, rows read back, and rows in one but not the other.
+
+    Both sides are unioned with a +1/-1 mark and grouped on every column:
+    a group whose marks do not cancel holds differing rows. One shuffle,
+    instead of a multiset difference in each direction.
+    """
+    marked = table.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1)))
+    groups = marked.groupBy(*table.columns).agg(
+        F.count_if(F.col("_side") == 1).alias("_out"),
+        F.count_if(F.col("_side") == -1).alias("_in"),
+    )
+    return groups.agg(
+        F.coalesce(F.sum("_out"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_in"), F.lit(0)).cast("long").alias("read_back"),
+        F.coalesce(F.sum(F.abs(F.col("_out") - F.col("_in"))), F.lit(0)).cast("long").alias("differing"),
+    )

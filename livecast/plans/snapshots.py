@@ -158,6 +158,19 @@ def session_end_causes(spark: SparkSession, root: str, misses: int = MISSED_POLL
     )
 
 
+def tag_dropout_share(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -> DataFrame:
+    """Per broadcaster and UTC end day: ended sessions, how many ended by
+    dropping the tag while still live, and that share. High shares mean
+    tag-based session ends are unreliable for that broadcaster."""
+    polls = tables.polls(spark, root)
+    causes = session_end_causes(spark, root, misses)
+    stamped = sessions.stamp_polls(causes.withColumnRenamed("last_poll_seq", "poll_seq"), polls, "ended_at")
+    return stamped.groupBy("user_id", utc_date("ended_at").alias("day")).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("cause") == "tag_dropped").alias("tag_dropped"),
+    ).withColumn("dropped_share", F.col("tag_dropped") / F.col("sessions"))
+
+
 def recently_live(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -> DataFrame:
     """For every poll, the tagged broadcasts seen in it or the polls just before
     it (``misses`` polls in all), with their earliest sighting in that span."""
@@ -349,6 +362,13 @@ SELECT id, poll_seq AS last_poll_seq, user_id, CASE WHEN n > 0 THEN 'tag_dropped
        n AS untagged_polls
 FROM c"""
 
+TAG_DROPOUT_SHARE_SQL = f"""WITH causes AS ({SESSION_END_CAUSES_SQL})
+SELECT c.user_id, CAST({q.utc('p.polled_at')} AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE cause = 'tag_dropped') AS tag_dropped,
+       CAST(count(*) FILTER (WHERE cause = 'tag_dropped') AS DOUBLE) / count(*) AS dropped_share
+FROM causes c LEFT JOIN poll_log p ON p.poll_seq = c.last_poll_seq
+GROUP BY c.user_id, CAST({q.utc('p.polled_at')} AS DATE)"""
+
 GAME_BREAKDOWN_SQL = f"""
 SELECT game_id, min(game_name) AS game_name, count(*) AS sightings, count(DISTINCT id) AS broadcasts,
        count(DISTINCT user_id) AS broadcasters, CAST(sum(viewer_count) AS BIGINT) AS viewer_sightings

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from livecast.config import COHORT_NEW, COHORT_OLD, GRID_STEP_S
 from livecast.functions.parse import string_list, utc_timestamp
 from livecast.functions.tags import has_tag_id, has_tag_word
-from livecast.functions.times import seconds_between
+from livecast.functions.times import seconds_between, utc_wall_clock
 from livecast.operators import curate, series
 from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
@@ -192,6 +192,17 @@ def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_written(spark, path, ["cohort", "i", "point", "live"])
 
 
+def concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and peak concurrency per cohort and UTC hour of day, over the
+    five-minute buckets starting in that hour: when tagged broadcasters are live."""
+    curve = series.concurrency(curated(spark, root), GRID_STEP_S)
+    return curve.groupBy("cohort", F.hour(utc_wall_clock("point")).alias("hour")).agg(
+        F.count("*").alias("buckets"),
+        F.avg("live").alias("mean_live"),
+        F.max("live").alias("peak_live"),
+    )
+
+
 def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Peak of each cohort's curve, first bucket reaching it, and totals."""
     return series.peak_of(series.concurrency(curated(spark, root), GRID_STEP_S))
@@ -423,3 +434,8 @@ SELECT * FROM (
 
 CURATED_STREAM_CORE_SQL = f"""WITH {q.CURATED_STREAMS}
 SELECT cohort, id, user_id, game_id, title, viewer_count, started_at, ended_at, tags FROM curated"""
+
+CONCURRENCY_BY_HOUR_SQL = f"""WITH {_GRID}
+SELECT cohort, CAST(hour(point) AS INTEGER) AS hour, count(*) AS buckets, avg(live) AS mean_live,
+       max(live) AS peak_live
+FROM curve GROUP BY cohort, hour(point)"""

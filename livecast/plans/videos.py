@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from livecast.config import COHORT_NEW
 from livecast.functions.parse import duration_seconds
 from livecast.operators import curate, metrics, series
 from livecast.plans import duckdb_sql as q
@@ -141,6 +142,22 @@ def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def archive_end_lag(spark: SparkSession, root: str) -> DataFrame:
+    """For each long in-window archive of a recorded tagged broadcast: seconds
+    from the broadcast's recorded end (its last sighting) to the archive's
+    end (creation plus length). The collector stamps an end up to a poll
+    after the true end, so lags should sit within a few minutes."""
+    archives, streams = _archives(spark, root)
+    recorded = streams.where(F.col("cohort") == COHORT_NEW).select(
+        F.col("id").alias("stream_id"), "started_at", "ended_at"
+    )
+    archive_end = F.unix_seconds("created_at") + F.col("duration_s")
+    return metrics.long_enough(archives).join(recorded, "stream_id").select(
+        "id", "stream_id", "user_id", "created_at", "duration_s", "started_at", "ended_at",
+        (archive_end - F.unix_seconds("ended_at")).alias("end_lag_s"),
+    )
+
+
 def duration_cdf_hours(spark: SparkSession, root: str) -> DataFrame:
     """Share of in-window archives lasting at most 0, 5, ... 720 minutes."""
     archives, _ = _archives(spark, root)
@@ -275,3 +292,9 @@ FROM archives"""
 COVERAGE_HISTOGRAM_SQL = q.cumulative_histogram(q.ARCHIVES, "vtuber_tag_percentage")
 
 STREAM_NUMBER_HISTOGRAM_SQL = q.cumulative_histogram(q.ARCHIVES, "stream_number")
+
+ARCHIVE_END_LAG_SQL = f"""WITH {q.ARCHIVES}
+SELECT a.id, a.stream_id, a.user_id, a.created_at, a.duration_s, c.started_at, c.ended_at,
+       date_diff('second', c.ended_at, a.created_at) + a.duration_s AS end_lag_s
+FROM archives a JOIN curated c ON c.cohort = 'tagIds_tags' AND c.id = a.stream_id
+WHERE a.duration_s > 900"""
