@@ -210,11 +210,15 @@ def curate_videos_incremental(spark: SparkSession, root: str) -> DataFrame:
 def merge_listing_day(
     spark: SparkSession, current: DataFrame | None, day_rows: DataFrame, base: str, day: str
 ) -> DataFrame:
-    """Upsert one day's listing into the curated table and write the new version."""
-    incoming = curate.latest_videos(day_rows)
-    merged = incoming if current is None else curate.pick_one(
-        current.unionByName(incoming), ["id"], curate.video_order()
-    ).select(*curate.CURATED_VIDEO_COLUMNS)
+    """Upsert one day's listing into the curated table and write the new version.
+
+    The day's typed rows and the current table are picked from in one
+    aggregation: the best row per video wins, so merging a day twice
+    changes nothing.
+    """
+    incoming = curate.typed_videos(day_rows).where(F.col("id").isNotNull()).select(*curate.CURATED_VIDEO_COLUMNS)
+    rows = incoming if current is None else current.unionByName(incoming)
+    merged = curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
     path = f"{base}/version={day}"
     sinks.write_table(merged, path)
     return sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
