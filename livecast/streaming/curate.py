@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from livecast.config import GRID_STEP_S
 from livecast.operators import curate, series
+from livecast.streaming import common
 
 CURATED_COLUMNS = [
     "cohort", "id", "user_id", "game_id", "title", "viewer_count", "started_at", "ended_at", "tags",
@@ -60,6 +61,7 @@ def start_curated_streams(
     curve_out: str | None = None,
     step_s: int = GRID_STEP_S,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert arriving stream-end rows into the curated table at ``out``.
 
@@ -82,7 +84,7 @@ def start_curated_streams(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return common.start(stream_ends.sparkSession, writer, state_partitions)
 
 
 def rewrite_curves(batch: DataFrame, batch_id: int, table: str, curve_out: str, step_s: int) -> None:

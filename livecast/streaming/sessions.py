@@ -23,6 +23,7 @@ from livecast.config import MISSED_POLLS, TAG_WORD, TARGET_TAG_ID
 from livecast.functions.parse import utc_timestamp
 from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
+from livecast.streaming import common
 
 # Reserved broadcast id of poll heartbeats.
 HEARTBEAT_ID = -1
@@ -143,6 +144,7 @@ def start_ended_sessions(
     lateness: int = 40,
     misses: int = MISSED_POLLS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run :func:`ended_sessions_stream` into ``out`` with a checkpoint.
 
@@ -159,7 +161,7 @@ def start_ended_sessions(
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return common.start(spark, writer, state_partitions)
 
 
 def read_ended(spark: SparkSession, out: str) -> DataFrame:
@@ -224,6 +226,7 @@ def start_poll_metrics(
     checkpoint: str,
     lateness: int = 40,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run :func:`poll_metrics_stream` into a parquet table (exactly-once file sink)."""
     writer = (
@@ -235,4 +238,4 @@ def start_poll_metrics(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return common.start(snapshots.sparkSession, writer, state_partitions)
