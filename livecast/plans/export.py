@@ -29,7 +29,7 @@ def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     reports = []
     for name, table in exports.items():
         path = output_dir(spark, f"export_{name}_csv", root)
-        write_csv(table, path)
+        write_csv(table, path, mode="overwrite")
         back = read_csv(spark, path, table.schema)
         reports.append(round_trip_report(table, back).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows", "read_back", "differing"

@@ -71,9 +71,9 @@ def curate_streams(spark: SparkSession, root: str) -> DataFrame:
     """
     table = curated(spark, root)
     path = output_dir(spark, "curated_streams", root)
-    sinks.write_table(table, path, partition_by=["cohort"])
+    sinks.write_table(table, path, partition_by=["cohort"], mode="overwrite")
     written = sinks.read_written(spark, path, curate.CURATED_STREAM_COLUMNS)
-    write_csv(written, output_dir(spark, "curated_streams_csv", root))
+    write_csv(written, output_dir(spark, "curated_streams_csv", root), mode="overwrite")
     for row in stream_duplicate_counts(spark, root).collect():
         log.info(
             "cohort %s: %d surplus rows before compaction, %d after",
@@ -188,7 +188,7 @@ def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasts overlapping each five-minute bucket, per cohort; written as a series table."""
     curve = series.concurrency(curated(spark, root), GRID_STEP_S)
     path = output_dir(spark, "concurrency_curve", root)
-    sinks.write_table(curve, path, partition_by=["cohort"])
+    sinks.write_table(curve, path, partition_by=["cohort"], mode="overwrite")
     return sinks.read_written(spark, path, ["cohort", "i", "point", "live"])
 
 

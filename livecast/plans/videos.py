@@ -56,7 +56,7 @@ def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated videos table and log surplus rows before and after."""
     table = curated_videos(spark, root)
     path = output_dir(spark, "curated_videos", root)
-    sinks.write_table(table, path)
+    sinks.write_table(table, path, mode="overwrite")
     written = sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
     before = curate.surplus(tables.video_listings(spark, root), "id").select(F.col("surplus").alias("before"))
     after = curate.surplus(written, "id").select(F.col("surplus").alias("after"))
@@ -136,7 +136,7 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-broadcaster coverage statistics table."""
     path = output_dir(spark, "user_stats", root)
-    sinks.write_table(coverage(spark, root), path)
+    sinks.write_table(coverage(spark, root), path, mode="overwrite")
     return sinks.read_written(
         spark, path, ["user_id", "user_login", "user_name", "vtuber_tag_percentage", "stream_number"]
     )
@@ -220,7 +220,7 @@ def merge_listing_day(
     rows = incoming if current is None else current.unionByName(incoming)
     merged = curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
     path = f"{base}/version={day}"
-    sinks.write_table(merged, path)
+    sinks.write_table(merged, path, mode="overwrite")
     return sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
 
 

@@ -48,8 +48,8 @@ def file_headers(spark: SparkSession, path: str, suffix: str = "csv") -> DataFra
         .option("recursiveFileLookup", "true")
         .text(path)
         .select(
-            F.input_file_name().alias("file"),
-            F.input_file_block_start().alias("block_start"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("line_no"),
             "value",
         )
@@ -148,8 +148,11 @@ def to_csv_frame(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV copy that :func:`read_csv` reads back unchanged."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a header CSV copy that :func:`read_csv` reads back unchanged.
+
+    By default an existing folder is left alone (the write fails).
+    """
     to_csv_frame(df).write.mode(mode).options(**EXPORT_OPTIONS).csv(path)
 
 

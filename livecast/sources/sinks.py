@@ -12,9 +12,13 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a curated table as parquet, replacing what was there."""
+    """Write a curated table as parquet.
+
+    By default an existing table is left alone (the write fails); jobs pass
+    ``mode="overwrite"`` for folders they made in the same run.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,6 +14,7 @@ from livecast.sources.sinks import replace_days, write_day_once
 
 
 def _video(vid, stream_id="absent"):
+    # A made-up video record of a stored fetch response.
     item = {"id": str(vid), "user_id": "1", "created_at": "2025-03-01T00:00:00Z", "view_count": 3,
             "type": "archive", "duration": "1h"}
     if stream_id != "absent":
