@@ -50,11 +50,16 @@ def match_tagged(videos: DataFrame, curated: DataFrame, cohort: str = COHORT_NEW
     """
     ids = curated.where(F.col("cohort") == cohort).select(F.col("id").alias("_sid")).distinct() \
         .withColumn("_hit", F.lit(True))
-    return (
-        videos.join(ids, videos["stream_id"] == ids["_sid"], "left")
+    # Videos without a stream_id (all highlights and uploads) cannot match;
+    # kept out of the join, they never pile up in the null key's partition.
+    keyed = videos.where(F.col("stream_id").isNotNull())
+    unkeyed = videos.where(F.col("stream_id").isNull()).withColumn("tagged", F.lit(False))
+    matched = (
+        keyed.join(ids, keyed["stream_id"] == ids["_sid"], "left")
         .withColumn("tagged", F.coalesce(F.col("_hit"), F.lit(False)))
         .drop("_sid", "_hit")
     )
+    return matched.unionByName(unkeyed)
 
 
 def tag_coverage(matched: DataFrame) -> DataFrame:

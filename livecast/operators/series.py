@@ -49,7 +49,9 @@ def concurrency(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "coh
     a range join to the grid would touch every (broadcast, bucket) pair.
     """
     grid = time_grid(streams, step_s, group)
-    t0 = grid.groupBy(group).agg(F.first("t0").alias("t0"))
+    # One row per group (a cohort): broadcast, so broadcasts are never
+    # shuffled by their group alone.
+    t0 = F.broadcast(grid.groupBy(group).agg(F.first("t0").alias("t0")))
     valid = streams.where(
         F.col("started_at").isNotNull()
         & F.col("ended_at").isNotNull()
