@@ -23,5 +23,8 @@ MIN_ARCHIVE_S = 900
 COHORT_OLD = "tagIds"
 COHORT_NEW = "tagIds_tags"
 
-# Text form of every timestamp the collector writes (UTC).
+# Text form of every timestamp the collector writes (UTC): the pattern used
+# to write it, and the pattern used to read it, where X reads the trailing
+# Z as a zero UTC offset whatever the session time zone.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+UTC_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"

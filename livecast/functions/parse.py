@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from livecast.config import UTC_TEXT_FORMAT
+from livecast.config import UTC_PARSE_FORMAT
 
 # 'yyyy-MM-ddTHH:mm:ssZ', the only accepted time text.
 UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
@@ -37,7 +37,7 @@ def utc_timestamp(text: Column | str) -> Column:
     c = _col(text)
     return F.when(
         c.rlike(UTC_TEXT_PATTERN),
-        F.try_to_timestamp(c, F.lit(UTC_TEXT_FORMAT)),
+        F.try_to_timestamp(c, F.lit(UTC_PARSE_FORMAT)),
     )
 
 

@@ -203,3 +203,21 @@ def test_recent_sightings_window(spark):
            for r in sessions.recent_sightings(sessions.tagged(snaps), R.polls(spark, 8)).collect()}
     assert out[(0, 1)] == (0, 5) and out[(4, 1)] == (0, 5) and out[(5, 1)] == (2, 9) and (7, 1) not in out
     assert out[(6, 2)] == (6, 1) and out[(7, 2)] == (6, 1)
+
+
+def test_utc_handling_ignores_the_session_zone(spark):
+    from livecast.functions import utc_date, utc_text
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = _one_col(spark, ["2025-01-06T03:00:00Z"]).select(
+            F.unix_seconds(utc_timestamp("v")).alias("s"),
+            utc_date(utc_timestamp("v")).alias("d"),
+            utc_text(utc_timestamp("v")).alias("t"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["s"] == 1736132400
+    assert row["d"] == dt.date(2025, 1, 6)
+    assert row["t"] == "2025-01-06T03:00:00Z"
