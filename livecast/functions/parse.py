@@ -56,9 +56,12 @@ def string_list(text: Column | str) -> Column:
     '[]' is an empty array, distinct from null; malformed text is null.
     """
     c = _col(text)
+    # Python writes control characters as \xNN, which JSON spells \u00NN; a
+    # backslash that is itself escaped (an even run) is left alone.
+    as_json = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     return F.when(
         c.rlike(LIST_LITERAL_PATTERN),
-        F.from_json(c, _STRING_ARRAY, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}),
+        F.from_json(as_json, _STRING_ARRAY, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}),
     )
 
 

@@ -25,6 +25,10 @@ def test_parsers(spark):
     got = [r[0] for r in df.select(string_list("v")).collect()]
     assert got == [["a", "b"], [], None, None, ["it's"], None, ["x", "y"]]
 
+    df = _one_col(spark, ["['\\x41b']", "['a\\\\x41']", "['tab\\there']", "['\\u00e9t\\xe9']"])
+    got = [r[0] for r in df.select(string_list("v")).collect()]
+    assert got == [["Ab"], ["a\\x41"], ["tab\there"], ["\u00e9t\u00e9"]]
+
     df = _one_col(spark, ["3h8m33s", "58s", "2h0m0s", "", "1h2x", "45m2s", "7h", "1m1h", None])
     got = [r[0] for r in df.select(duration_seconds("v")).collect()]
     assert got == [11313, 58, 7200, None, None, 2702, 25200, None, None]
