@@ -15,7 +15,7 @@ from livecast.config import COHORT_NEW, COHORT_OLD, GRID_STEP_S
 from livecast.functions.parse import string_list, utc_timestamp
 from livecast.functions.tags import has_tag_id, has_tag_word
 from livecast.functions.times import seconds_between, utc_wall_clock
-from livecast.operators import curate, series
+from livecast.operators import curate, series, sessions
 from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
 from livecast.sources import sinks, tables
@@ -136,6 +136,35 @@ def broadcaster_name_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rename_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each broadcaster's (login, display name) pairs across stored stream ends
+    and live snapshots, in the order they first appeared.
+
+    Stream ends date a name by the broadcast start, snapshots by the poll
+    time. ``name_order`` numbers a broadcaster's names from 1 by first
+    appearance (then login, then name); the window holds one broadcaster's
+    few names, never their sightings.
+    """
+    ends = tables.stream_ends(spark, root).select(
+        "user_id", "user_login", "user_name", utc_timestamp("started_at").alias("seen_at"),
+        F.lit(0).alias("from_snapshots"),
+    )
+    snaps = tables.snapshots(spark, root).select("poll_seq", "user_id", "user_login", "user_name")
+    seen = sessions.stamp_polls(snaps, tables.polls(spark, root), "seen_at").select(
+        "user_id", "user_login", "user_name", "seen_at", F.lit(1).alias("from_snapshots"),
+    )
+    names = ends.unionByName(seen).groupBy("user_id", "user_login", "user_name").agg(
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+        F.count_if(F.col("from_snapshots") == 0).alias("stream_end_rows"),
+        F.count_if(F.col("from_snapshots") == 1).alias("snapshot_rows"),
+    )
+    order = Window.partitionBy("user_id").orderBy(
+        F.col("first_seen").asc_nulls_last(), "user_login", "user_name"
+    )
+    return names.withColumn("name_order", F.row_number().over(order).cast("long"))
+
+
 def tag_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows per cohort by the tag rule they satisfy."""
     raw = tables.stream_ends(spark, root)
@@ -439,3 +468,18 @@ CONCURRENCY_BY_HOUR_SQL = f"""WITH {_GRID}
 SELECT cohort, CAST(hour(point) AS INTEGER) AS hour, count(*) AS buckets, avg(live) AS mean_live,
        max(live) AS peak_live
 FROM curve GROUP BY cohort, hour(point)"""
+
+RENAME_TIMELINE_SQL = f"""
+WITH seen AS (
+  SELECT user_id, user_login, user_name, {q.ts('started_at')} AS seen_at, 0 AS from_snapshots FROM stream_ends
+  UNION ALL
+  SELECT s.user_id, s.user_login, s.user_name, {q.utc('p.polled_at')}, 1
+  FROM live_snapshots s LEFT JOIN poll_log p USING (poll_seq)),
+names AS (
+  SELECT user_id, user_login, user_name, min(seen_at) AS first_seen, max(seen_at) AS last_seen,
+         count(*) FILTER (WHERE from_snapshots = 0) AS stream_end_rows,
+         count(*) FILTER (WHERE from_snapshots = 1) AS snapshot_rows
+  FROM seen GROUP BY user_id, user_login, user_name)
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_seen ASC NULLS LAST, user_login, user_name)
+         AS name_order
+FROM names"""

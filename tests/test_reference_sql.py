@@ -32,6 +32,7 @@ PAIRS = [
     (streams.daily_broadcast_counts, streams.DAILY_BROADCAST_COUNTS_SQL),
     (streams.broadcaster_activity, streams.BROADCASTER_ACTIVITY_SQL),
     (streams.stream_parse_failures, streams.STREAM_PARSE_FAILURES_SQL),
+    (streams.rename_timeline, streams.RENAME_TIMELINE_SQL),
     (videos.observation_window, videos.OBSERVATION_WINDOW_SQL),
     (videos.archives_in_window, videos.ARCHIVES_IN_WINDOW_SQL),
     (videos.long_archives, videos.LONG_ARCHIVES_SQL),
