@@ -30,8 +30,16 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_stream_ends(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored stream-end row, typed; repeats kept."""
-    return curate.typed_stream_ends(tables.stream_ends(spark, root)).select(*curate.STREAM_COLUMNS)
+    """Every stored stream-end row, typed; repeats kept.
+
+    Logs, per parsed column, how many stored values failed to parse (one
+    aggregation; ``stream_parse_failures`` returns the same counts as a table).
+    """
+    raw = tables.stream_ends(spark, root)
+    for row in curate.parse_failures(raw).collect():
+        if row["failed"]:
+            log.warning("stream ends: %d of %d %s values did not parse", row["failed"], row["values"], row["column"])
+    return curate.typed_stream_ends(raw).select(*curate.STREAM_COLUMNS)
 
 
 def stream_parse_failures(spark: SparkSession, root: str) -> DataFrame:

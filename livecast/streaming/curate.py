@@ -62,6 +62,7 @@ def start_curated_streams(
     step_s: int = GRID_STEP_S,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Upsert arriving stream-end rows into the curated table at ``out``.
 
@@ -84,7 +85,7 @@ def start_curated_streams(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return common.start(stream_ends.sparkSession, writer, state_partitions)
+    return common.start(stream_ends.sparkSession, writer, state_partitions, state_store)
 
 
 def rewrite_curves(batch: DataFrame, batch_id: int, table: str, curve_out: str, step_s: int) -> None:

@@ -145,6 +145,7 @@ def start_ended_sessions(
     misses: int = MISSED_POLLS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Run :func:`ended_sessions_stream` into ``out`` with a checkpoint.
 
@@ -161,7 +162,7 @@ def start_ended_sessions(
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
         writer = writer.trigger(**trigger)
-    return common.start(spark, writer, state_partitions)
+    return common.start(spark, writer, state_partitions, state_store)
 
 
 def read_ended(spark: SparkSession, out: str) -> DataFrame:
@@ -227,6 +228,7 @@ def start_poll_metrics(
     lateness: int = 40,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Run :func:`poll_metrics_stream` into a parquet table (exactly-once file sink)."""
     writer = (
@@ -238,4 +240,4 @@ def start_poll_metrics(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return common.start(snapshots.sparkSession, writer, state_partitions)
+    return common.start(snapshots.sparkSession, writer, state_partitions, state_store)

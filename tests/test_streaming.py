@@ -122,3 +122,17 @@ def test_curated_stream_equals_batch(spark, scratch):
     assert row2["ended_at"] is None
     expected_curve = series.concurrency(curate.curated_streams(everything))
     assert expected_curve.exceptAll(curate_stream.read_curve(spark, curve)).count() == 0
+
+
+def test_curated_stream_with_rocksdb_state(spark, scratch):
+    src, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    rows = [R.stream_end(1, "2025-02-10T10:00:00Z"), R.stream_end(1, None, viewers=4)]
+    spark.createDataFrame(rows, R.STREAM_END_SCHEMA).write.parquet(f"{src}/f0")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    stream = spark.readStream.schema(R.STREAM_END_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    query = curate_stream.start_curated_streams(stream, out, ckpt, state_partitions=2, state_store="rocksdb")
+    query.processAllAvailable()
+    query.stop()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
+    got = curate_stream.read_curated(spark, out).collect()
+    assert len(got) == 1 and got[0]["ended_at"] is None and got[0]["viewer_count"] == 4
