@@ -74,7 +74,7 @@ def typed_stream_ends(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_failures(raw: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+def parse_failures(raw: DataFrame) -> DataFrame:
     """Per column, how many non-null stored values failed to parse.
 
     One row per parsed column: (column, values, failed). Computed in one

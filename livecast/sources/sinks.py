@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from livecast.functions.times import utc_date
 
@@ -65,6 +64,3 @@ def write_day_once(df: DataFrame, path: str, day: str, day_col: str = "day") ->
     df.drop(day_col).write.mode("ignore").parquet(target)
     return target
 
-
-def day_partition_filter(day_col: str, day: str) -> F.Column:
-    return F.col(day_col) == F.lit(day).cast("date")
