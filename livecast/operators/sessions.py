@@ -149,19 +149,21 @@ def end_causes(snapshots: DataFrame, ended: DataFrame, tagged_rule, misses: int
     """Why each ended session ended: ``tag_dropped`` when the broadcast was
     still listed without the tag in the next ``misses`` polls, else ``offline``.
 
-    ``ended`` has one row per (id, poll_seq). Untagged listings are reduced
-    to distinct (id, poll) pairs, spread to the polls they follow, and
-    counted per ended sighting; nothing is keyed on id alone.
+    ``ended`` has one row per (id, poll_seq). Each ended sighting is spread
+    to the polls that follow it and left-joined to the distinct untagged
+    (id, poll) pairs, which keep the partitioning their deduplication left;
+    the many untagged rows are never multiplied, ``ended`` is read once, and
+    nothing is keyed on id alone.
     """
-    untagged = snapshots.where(~tagged_rule).select("id", "poll_seq").distinct()
-    follows = untagged.select(
-        "id", F.explode(F.sequence(F.col("poll_seq") - misses, F.col("poll_seq") - 1)).alias("poll_seq")
-    ).groupBy("id", "poll_seq").agg(F.count("*").alias("untagged_polls"))
-    return (
-        ended.join(follows, ["id", "poll_seq"], "left")
-        .withColumn("untagged_polls", F.coalesce(F.col("untagged_polls"), F.lit(0)))
-        .withColumn("cause", F.when(F.col("untagged_polls") > 0, "tag_dropped").otherwise("offline"))
+    untagged = snapshots.where(~tagged_rule).select(F.col("id"), F.col("poll_seq").alias("_probe")) \
+        .distinct().withColumn("_hit", F.lit(1))
+    probes = ended.select(
+        *ended.columns,
+        F.explode(F.sequence(F.col("poll_seq") + 1, F.col("poll_seq") + max(misses, 1))).alias("_probe"),
     )
+    counted = probes.join(untagged, ["id", "_probe"], "left").groupBy(*ended.columns) \
+        .agg(F.count("_hit").alias("untagged_polls"))
+    return counted.withColumn("cause", F.when(F.col("untagged_polls") > 0, "tag_dropped").otherwise("offline"))
 
 
 def stamp_polls(rows: DataFrame, polls: DataFrame, name: str = "polled_at") -> DataFrame:
