@@ -43,17 +43,36 @@ def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """The curated table: the newest row per (cohort, id) in the change log."""
-    log = spark.read.parquet(path)
+def _newest(log: DataFrame) -> DataFrame:
     rest = [c for c in log.columns if c not in ("cohort", "id", "batch")]
     return (
         log.groupBy("cohort", "id")
-        .agg(F.max_by(F.struct(*rest), "batch").alias("_row"))
-        .select("cohort", "id", *[F.col(f"_row.{c}").alias(c) for c in rest])
+        .agg(F.max_by(F.struct(*rest, "batch"), "batch").alias("_row"))
+        .select("cohort", "id", *[F.col(f"_row.{c}").alias(c) for c in rest], F.col("_row.batch").alias("batch"))
     )
 
 
+def read_curated(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """The curated table: the newest row per (cohort, id).
+
+    With ``base``, a table written by :func:`compact_changes`, only change-log
+    batches newer than the base are read on top of it.
+    """
+    log = spark.read.parquet(path)
+    if base is not None:
+        compacted = spark.read.parquet(base)
+        upto = compacted.agg(F.max("batch")).first()[0]
+        if upto is not None:
+            log = compacted.unionByName(log.where(F.col("batch") > F.lit(upto)))
+    return _newest(log).drop("batch")
+
+
+def compact_changes(spark: SparkSession, path: str, out: str) -> None:
+    """Write the newest row per key of the change log at ``path`` (with its
+    batch id) to the new folder ``out``, to serve as ``base`` for readers."""
+    _newest(spark.read.parquet(path)).write.mode("errorifexists").parquet(out)
+
+
 def start_curated_streams(
     stream_ends: DataFrame,
     out: str,

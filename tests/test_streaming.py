@@ -136,3 +136,27 @@ def test_curated_stream_with_rocksdb_state(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
     got = curate_stream.read_curated(spark, out).collect()
     assert len(got) == 1 and got[0]["ended_at"] is None and got[0]["viewer_count"] == 4
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    src, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    base = os.path.join(scratch, "base")
+    spark.createDataFrame([], R.STREAM_END_SCHEMA).write.parquet(f"{src}/init")
+
+    def start():
+        stream = spark.readStream.schema(R.STREAM_END_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        return curate_stream.start_curated_streams(stream, out, ckpt, state_partitions=2)
+
+    query = start()
+    spark.createDataFrame([R.stream_end(1, "2025-02-10T10:00:00Z"), R.stream_end(2, "2025-02-10T10:00:00Z")],
+                          R.STREAM_END_SCHEMA).write.parquet(f"{src}/f0")
+    query.processAllAvailable()
+    curate_stream.compact_changes(spark, out, base)
+    spark.createDataFrame([R.stream_end(1, "2025-02-10T12:00:00Z", viewers=8)], R.STREAM_END_SCHEMA) \
+        .write.parquet(f"{src}/f1")
+    query.processAllAvailable()
+    query.stop()
+    full = curate_stream.read_curated(spark, out)
+    on_base = curate_stream.read_curated(spark, out, base=base)
+    assert full.exceptAll(on_base).count() == 0 and on_base.exceptAll(full).count() == 0
+    assert {r["id"]: r["viewer_count"] for r in on_base.collect()} == {1: 8, 2: 1}
