@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from livecast.config import GRID_STEP_S
+from livecast.session import checkpoint_dir
 
 
 def time_grid(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "cohort") -> DataFrame:
@@ -104,31 +106,68 @@ def ordered_positions(
     tiebreak: list[str],
     chunks: int | None = None,
     name: str = "position",
+    seed: int = 17,
 ) -> DataFrame:
     """Number rows from 1 within each group, by ``order_value`` (nulls last)
     then ``tiebreak`` columns, without sorting a whole group in one task.
 
-    Rows are cut into value-range chunks at approximate quantiles of the
-    order value; each chunk is ranked by its own window, and the chunk
-    sizes give exact offsets. Equal order values always share a chunk, so
-    the numbering is exact. By default there are as many chunks as shuffle
-    partitions (at least 64), so the work spreads over the whole cluster.
-    ``group`` must have few values (here, the cohorts): its quantile table,
-    one row per group, is broadcast.
+    Rows are cut into chunks of consecutive sort keys, each ranked by its own
+    window; the chunk sizes give exact offsets. Chunk bounds are cut on the
+    whole sort key (value, then tiebreak), from a random sample of about 20
+    keys per chunk collected once to the driver, so chunks stay balanced
+    even when one order value holds a large share of the rows. By default
+    there are as many chunks as shuffle partitions (at least 64). The input
+    is checkpointed once, so it is computed once. ``group`` must have few
+    values (here, the cohorts).
     """
+    spark = df.sparkSession
     if chunks is None:
-        chunks = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    keyed = df.withColumn("_ov", order_value.cast("long"))
-    qs = [i / chunks for i in range(1, chunks)]
-    accuracy = max(1000, 10 * chunks)
-    bounds = keyed.groupBy(*group).agg(F.percentile_approx("_ov", qs, accuracy).alias("_bounds"))
-    chunked = keyed.join(F.broadcast(bounds), group, "left").withColumn(
-        "_chunk",
-        F.when(F.col("_ov").isNull(), F.lit(chunks)).otherwise(
-            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_ov"))), F.lit(0))
+        chunks = max(64, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    keyed = df.withColumn(
+        "_key",
+        F.struct(
+            order_value.isNull().alias("_null"),
+            F.coalesce(order_value.cast("long"), F.lit(0).cast("long")).alias("_v"),
+            *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)],
         ),
+    )
+    # Sampling, ranking and counting all read the input; materialise it once
+    # in the shared checkpoint folder instead of recomputing it for each.
+    checkpoint_dir(spark)
+    keyed = keyed.checkpoint()
+    wanted = 20 * chunks
+    fractions = keyed.groupBy(*group).agg(
+        F.least(F.lit(1.0), F.lit(float(wanted)) / F.count("*")).alias("_fraction")
+    )
+    sample = (
+        keyed.join(F.broadcast(fractions), group)
+        .where(F.rand(seed) < F.col("_fraction"))
+        .select(*group, "_key")
+        .collect()
+    )
+    by_group: dict[tuple, list] = {}
+    for r in sample:
+        by_group.setdefault(tuple(r[g] for g in group), []).append(r["_key"])
+
+    def order(k):
+        # Spark orders struct fields ascending with nulls first.
+        return tuple((True, v) if v is not None else (False, 0) for v in k)
+
+    rows = []
+    for key, keys in by_group.items():
+        keys.sort(key=order)
+        step = len(keys) / chunks
+        cuts = [keys[int(i * step)] for i in range(1, chunks) if int(i * step) < len(keys)]
+        rows.append((*key, cuts))
+    key_type = keyed.schema["_key"].dataType
+    bounds_schema = T.StructType(
+        [keyed.schema[g] for g in group] + [T.StructField("_bounds", T.ArrayType(key_type))]
+    )
+    bounds = spark.createDataFrame(rows, bounds_schema)
+    chunked = keyed.join(F.broadcast(bounds), group, "left").withColumn(
+        "_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
     ).drop("_bounds")
-    in_chunk = Window.partitionBy(*group, "_chunk").orderBy(F.col("_ov").asc_nulls_last(), *tiebreak)
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_key")
     ranked = chunked.withColumn("_rn", F.row_number().over(in_chunk))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -139,7 +178,7 @@ def ordered_positions(
     return (
         ranked.join(offsets, [*group, "_chunk"])
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_ov", "_chunk", "_rn", "_offset")
+        .drop("_key", "_chunk", "_rn", "_offset")
     )
 
 
