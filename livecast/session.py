@@ -46,26 +46,26 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, ready for ``checkpoint()``.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. A
-    local session without one gets a fresh temporary folder; a cluster
-    session without one is an error, since a machine-local folder would not
-    be shared by the executors.
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir`` (and
+    gives it to the context). A local session with neither gets a fresh
+    temporary folder; a cluster session with neither is an error, since a
+    machine-local folder would not be shared by the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     try:
         current = spark.sparkContext.getCheckpointDir()
     except Exception:
         current = None
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="livecast-checkpoint-")
-    spark.sparkContext.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="livecast-checkpoint-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
