@@ -82,11 +82,12 @@ def curate_streams(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_table(table, path, partition_by=["cohort"], mode="overwrite")
     written = sinks.read_written(spark, path, curate.CURATED_STREAM_COLUMNS)
     write_csv(written, output_dir(spark, "curated_streams_csv", root), mode="overwrite")
-    for row in stream_duplicate_counts(spark, root).collect():
-        log.info(
-            "cohort %s: %d surplus rows before compaction, %d after",
-            row["cohort"], row["surplus_before"], row["surplus_after"],
-        )
+    before = curate.surplus(tables.stream_ends(spark, root), "id", ["cohort"]).select(
+        "cohort", F.col("surplus").alias("before")
+    )
+    after = curate.surplus(written, "id", ["cohort"]).select("cohort", F.col("surplus").alias("after"))
+    for row in before.join(after, "cohort", "left").collect():
+        log.info("cohort %s: %d surplus rows before compaction, %s after", row["cohort"], row["before"], row["after"])
     return written
 
 
