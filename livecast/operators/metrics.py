@@ -31,8 +31,7 @@ def archives_in_window(videos: DataFrame, window: DataFrame) -> DataFrame:
     w = F.broadcast(window.select("window_start", "window_end"))
     return (
         videos.where(F.col("type") == "archive")
-        .crossJoin(w)
-        .where(F.col("created_at").between(F.col("window_start"), F.col("window_end")))
+        .join(w, F.col("created_at").between(F.col("window_start"), F.col("window_end")))
         .drop("window_start", "window_end")
     )
 

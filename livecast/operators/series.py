@@ -234,7 +234,7 @@ def grid_cdf(
     return (
         grid.join(counts, "k", "left")
         .withColumn("at_most", F.sum(F.coalesce(F.col("count"), F.lit(0))).over(running))
-        .crossJoin(F.broadcast(total))
+        .crossJoin(F.broadcast(total))  # one row: the denominator
         .select(
             F.col("point_s").cast("long").alias("point_s"),
             F.try_divide(F.col("at_most").cast("double"), F.col("total").cast("double")).alias("share"),
@@ -262,6 +262,7 @@ def cumulative_histogram(values: DataFrame, value_col: str, bins: int = 100) ->
 
     guess = F.floor((F.col("v") - F.col("lo")) / ((F.col("hi") - F.col("lo")) / bins)).cast("int") + 1
     guess = F.least(F.greatest(guess, F.lit(1)), F.lit(bins))
+    # stats is one row (range and count), attached to every distinct value.
     per_value = v.groupBy("v").count().crossJoin(F.broadcast(stats)).withColumn("g", guess)
     # Settle values that rounding put one bin off: bin i holds edge_(i-1) <= v < edge_i.
     fixed = F.when((F.col("g") > 1) & (F.col("v") < edge(F.col("g") - 1)), F.col("g") - 1) \

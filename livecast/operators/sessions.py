@@ -68,8 +68,7 @@ def ended_sightings(per_poll: DataFrame, polls: DataFrame, misses: int = MISSED_
     last = F.broadcast(max_poll(polls))
     return (
         per_poll.join(seen_again, ["id", "poll_seq"], "left_anti")
-        .crossJoin(last)
-        .where(F.col("poll_seq") + misses <= F.col("max_poll"))
+        .join(last, F.col("poll_seq") + misses <= F.col("max_poll"))
         .drop("max_poll")
     )
 

@@ -125,7 +125,7 @@ def broadcast_sessions(spark: SparkSession, root: str, misses: int = MISSED_POLL
     )
     last = F.broadcast(sessions.max_poll(polls))
     times = polls.select("poll_seq", "polled_at")
-    ended = grouped.crossJoin(last).where(F.col("_final.poll_seq") + misses <= F.col("max_poll"))
+    ended = grouped.join(last, F.col("_final.poll_seq") + misses <= F.col("max_poll"))
     return (
         ended.select(
             "id",

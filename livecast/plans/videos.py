@@ -61,7 +61,7 @@ def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     written = sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
     before = curate.surplus(tables.video_listings(spark, root), "id").select(F.col("surplus").alias("before"))
     after = curate.surplus(written, "id").select(F.col("surplus").alias("after"))
-    report = before.crossJoin(after).first()
+    report = before.crossJoin(after).first()  # two one-row counts
     log.info("videos: %d surplus rows before compaction, %d after", report["before"], report["after"])
     return written
 
