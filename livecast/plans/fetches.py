@@ -20,22 +20,26 @@ def flatten_video_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_videos(pages: DataFrame) -> DataFrame:
-    """Videos of each user's lowest complete attempt."""
+    """Videos of each user's lowest complete attempt per fetch day, with that
+    ``day`` (the UTC date the attempt started)."""
     parsed = fetches.parse_bodies(pages)
-    chosen = fetches.first_complete_attempts(fetches.attempt_status(parsed))
-    return fetches.flatten(parsed.join(chosen, ["user_id", "attempt"], "left_semi")).select(*VIDEO_COLUMNS)
+    days = parsed.groupBy("user_id", "attempt").agg(F.min(utc_date("fetched_at")).alias("day"))
+    status = fetches.attempt_status(parsed).join(days, ["user_id", "attempt"])
+    chosen = status.where("complete").groupBy("user_id", "day").agg(F.min("attempt").alias("attempt"))
+    return fetches.flatten(parsed).join(chosen, ["user_id", "attempt"]).select(*VIDEO_COLUMNS, "day")
 
 
 def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
-    """Keep each user's videos from a fully successful attempt, and write the
-    day's listing once into its own day folder."""
-    pages = tables.video_fetches(spark, root)
-    videos = complete_videos(pages)
-    day = pages.agg(F.min(utc_date("fetched_at")).alias("day")).first()["day"]
-    if day is None:
-        return videos
-    folder = sinks.write_day_once(videos, output_dir(spark, "video_listings", root), str(day))
-    return spark.read.parquet(folder).select(*VIDEO_COLUMNS)
+    """Keep each user's videos from a fully successful attempt, and write each
+    fetch day's listing once into its own day folder (a rerun leaves an
+    existing day untouched)."""
+    videos = complete_videos(tables.video_fetches(spark, root))
+    base = output_dir(spark, "video_listings", root)
+    days = [r["day"] for r in videos.select("day").distinct().collect() if r["day"] is not None]
+    if not days:
+        return videos.drop("day")
+    folders = [sinks.write_day_once(videos.where(F.col("day") == F.lit(d)), base, str(d)) for d in sorted(days)]
+    return spark.read.parquet(*folders).select(*VIDEO_COLUMNS)
 
 
 def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +97,12 @@ FLATTENED_VIDEO_PAGES_SQL = f"""WITH {_PAGES}, {_ITEMS}
 SELECT * FROM videos"""
 
 COMPLETE_USER_VIDEOS_SQL = f"""WITH {_PAGES}, {_ITEMS},
-chosen AS (SELECT user_id, min(attempt) AS attempt FROM attempts WHERE complete GROUP BY user_id)
+days AS (
+  SELECT user_id, attempt, CAST(min(fetched_at) AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM video_fetches GROUP BY user_id, attempt),
+chosen AS (
+  SELECT user_id, day, min(attempt) AS attempt
+  FROM attempts JOIN days USING (user_id, attempt) WHERE complete GROUP BY user_id, day)
 SELECT v.user_id, v.attempt, v.id, v.stream_id, v.created_at, v.view_count, v.type, v.duration
 FROM videos v JOIN chosen USING (user_id, attempt)"""
 

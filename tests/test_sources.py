@@ -109,3 +109,20 @@ def test_daily_csv_layouts_read_by_name(spark, data_dir, scratch):
     typed_parquet = curate.typed_stream_ends(stored).select(*curate.STREAM_COLUMNS)
     assert typed_csv.exceptAll(typed_parquet).count() == 0
     assert typed_parquet.exceptAll(typed_csv).count() == 0
+
+
+def test_each_fetch_day_gets_its_own_listing_once(spark, scratch):
+    from livecast.plans import fetches as fetch_jobs
+
+    day1, day2 = dt.datetime(2025, 3, 3, 5, 0, 0), dt.datetime(2025, 3, 4, 5, 0, 0)
+    pages = spark.createDataFrame([
+        (1, 1, 0, day1, _page([_video(10, "100")], True)),
+        (1, 2, 0, day2, _page([_video(10, "100"), _video(11, "101")], True)),
+        (2, 1, 0, day2, None),
+    ], "user_id long, attempt int, page_no int, fetched_at timestamp, body string")
+    root = os.path.join(scratch, "tables")
+    pages.write.parquet(os.path.join(root, "video_fetches.parquet"))
+    first = fetch_jobs.complete_user_videos(spark, root)
+    again = fetch_jobs.complete_user_videos(spark, root)
+    assert sorted((r["attempt"], r["id"]) for r in first.collect()) == [(1, 10), (2, 10), (2, 11)]
+    assert again.count() == first.count() == 3
