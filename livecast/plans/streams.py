@@ -241,6 +241,19 @@ def concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def concurrency_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and peak concurrency per cohort, UTC weekday (1 = Sunday ... 7 =
+    Saturday) and hour, over the five-minute buckets starting then: the
+    weekly pattern of tagged broadcasting."""
+    curve = series.concurrency(curated(spark, root), GRID_STEP_S)
+    wall = utc_wall_clock("point")
+    return curve.groupBy("cohort", F.dayofweek(wall).alias("weekday"), F.hour(wall).alias("hour")).agg(
+        F.count("*").alias("buckets"),
+        F.avg("live").alias("mean_live"),
+        F.max("live").alias("peak_live"),
+    )
+
+
 def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Peak of each cohort's curve, first bucket reaching it, and totals."""
     return series.peak_of(series.concurrency(curated(spark, root), GRID_STEP_S))
@@ -492,3 +505,8 @@ names AS (
 SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_seen ASC NULLS LAST, user_login, user_name)
          AS name_order
 FROM names"""
+
+CONCURRENCY_BY_WEEKDAY_SQL = f"""WITH {_GRID}
+SELECT cohort, CAST(dayofweek(point) + 1 AS INTEGER) AS weekday, CAST(hour(point) AS INTEGER) AS hour,
+       count(*) AS buckets, avg(live) AS mean_live, max(live) AS peak_live
+FROM curve GROUP BY cohort, dayofweek(point), hour(point)"""

@@ -62,6 +62,7 @@ PAIRS = [
     (snapshots.session_end_causes, snapshots.SESSION_END_CAUSES_SQL),
     (snapshots.tag_dropout_share, snapshots.TAG_DROPOUT_SHARE_SQL),
     (streams.concurrency_by_hour, streams.CONCURRENCY_BY_HOUR_SQL),
+    (streams.concurrency_by_weekday, streams.CONCURRENCY_BY_WEEKDAY_SQL),
     (videos.archive_end_lag, videos.ARCHIVE_END_LAG_SQL),
     (fetches.flatten_video_pages, fetches.FLATTENED_VIDEO_PAGES_SQL),
     (fetches.complete_user_videos, fetches.COMPLETE_USER_VIDEOS_SQL),
