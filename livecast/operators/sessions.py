@@ -44,12 +44,19 @@ def last_listing(rows: DataFrame) -> DataFrame:
     )
 
 
-def covered_polls(sightings: DataFrame, before: int, after: int) -> DataFrame:
-    """(id, poll_seq) pairs within ``before`` polls ahead of / ``after`` polls
-    behind some sighting: the polls for which that sighting is a neighbour."""
+def seen_again_within(sightings: DataFrame, misses: int) -> DataFrame:
+    """(id, poll_seq) pairs that some sighting of the id follows within
+    ``misses`` polls: a sighting at q marks polls q-misses .. q-1."""
     return sightings.select(
-        "id",
-        F.explode(F.sequence(F.col("poll_seq") - before, F.col("poll_seq") - after)).alias("poll_seq"),
+        "id", F.explode(F.sequence(F.col("poll_seq") - misses, F.col("poll_seq") - 1)).alias("poll_seq")
+    )
+
+
+def seen_before_within(sightings: DataFrame, misses: int) -> DataFrame:
+    """(id, poll_seq) pairs that some sighting of the id precedes within
+    ``misses`` polls: a sighting at q marks polls q+1 .. q+misses."""
+    return sightings.select(
+        "id", F.explode(F.sequence(F.col("poll_seq") + 1, F.col("poll_seq") + misses)).alias("poll_seq")
     )
 
 
@@ -64,7 +71,7 @@ def ended_sightings(per_poll: DataFrame, polls: DataFrame, misses: int = MISSED_
 
     Input is one row per (id, poll_seq); so is the output.
     """
-    seen_again = covered_polls(per_poll, misses, 1)
+    seen_again = seen_again_within(per_poll, misses)
     last = F.broadcast(max_poll(polls))
     return (
         per_poll.join(seen_again, ["id", "poll_seq"], "left_anti")
@@ -75,9 +82,7 @@ def ended_sightings(per_poll: DataFrame, polls: DataFrame, misses: int = MISSED_
 
 def session_starts(per_poll: DataFrame, misses: int = MISSED_POLLS) -> DataFrame:
     """Sightings with no sighting of the same id in the previous ``misses`` polls."""
-    seen_before = covered_polls(per_poll, -1, -misses).select(
-        "id", "poll_seq"
-    )
+    seen_before = seen_before_within(per_poll, misses)
     return per_poll.join(seen_before, ["id", "poll_seq"], "left_anti").select("id", "poll_seq")
 
 
@@ -128,7 +133,7 @@ def strict_vanished(tagged_rows: DataFrame, polls: DataFrame, misses: int = MISS
         F.first(F.struct("user_id", "viewer_count", "title")).alias("_row"),
     )
     once = listed.where(F.col("_times") == 1)
-    seen_again = covered_polls(listed, misses, 1)
+    seen_again = seen_again_within(listed, misses)
     judges = polls.select((F.col("poll_seq") - misses).alias("poll_seq")).where(F.col("poll_seq") >= 0)
     return (
         once.join(seen_again, ["id", "poll_seq"], "left_anti")
