@@ -236,6 +236,25 @@ def game_breakdown(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def game_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Tagged broadcasts seen under two or more categories: how many, and the
+    first and last one (by poll, page and place). Category breakdowns count
+    such a broadcast once per category.
+
+    One aggregate per broadcast; map-side combining keeps a broadcast that
+    is live all week from reaching one task whole.
+    """
+    rows = sessions.tagged(tables.snapshots(spark, root))
+    order = ["poll_seq", "page_no", "pos"]
+    return rows.groupBy("id").agg(
+        F.max("user_id").alias("user_id"),
+        F.count("*").alias("sightings"),
+        F.count_distinct("game_id").alias("games"),
+        F.min(F.struct(*order, "game_id")).game_id.alias("first_game_id"),
+        F.max(F.struct(*order, "game_id")).game_id.alias("last_game_id"),
+    ).where(F.col("games") >= 2)
+
+
 def approx_viewer_quantiles_by_game(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and p90 audience of tagged sightings per category.
 
@@ -373,3 +392,10 @@ GAME_BREAKDOWN_SQL = f"""
 SELECT game_id, min(game_name) AS game_name, count(*) AS sightings, count(DISTINCT id) AS broadcasts,
        count(DISTINCT user_id) AS broadcasters, CAST(sum(viewer_count) AS BIGINT) AS viewer_sightings
 FROM live_snapshots WHERE {q.tagged()} GROUP BY game_id"""
+
+GAME_SWITCHES_SQL = f"""
+SELECT id, max(user_id) AS user_id, count(*) AS sightings, count(DISTINCT game_id) AS games,
+       first(game_id ORDER BY poll_seq, page_no, pos) AS first_game_id,
+       first(game_id ORDER BY poll_seq DESC, page_no DESC, pos DESC) AS last_game_id
+FROM live_snapshots WHERE {q.tagged()}
+GROUP BY id HAVING count(DISTINCT game_id) >= 2"""

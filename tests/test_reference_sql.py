@@ -50,6 +50,7 @@ PAIRS = [
     (videos.video_durations, videos.VIDEO_DURATIONS_SQL),
     (videos.top_broadcasters_by_views, videos.TOP_BROADCASTERS_BY_VIEWS_SQL),
     (snapshots.game_breakdown, snapshots.GAME_BREAKDOWN_SQL),
+    (snapshots.game_switches, snapshots.GAME_SWITCHES_SQL),
     (snapshots.ended_broadcasts, snapshots.ENDED_SESSIONS_SQL),
     (snapshots.poll_metrics, snapshots.POLL_METRICS_SQL),
     (snapshots.vanished_broadcasts_strict, snapshots.VANISHED_BROADCASTS_STRICT_SQL),
