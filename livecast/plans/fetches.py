@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from livecast.functions.times import utc_date
 from livecast.operators import fetches
 from livecast.plans import duckdb_sql as q
-from livecast.session import output_dir
+from livecast.session import checkpoint_dir, output_dir
 from livecast.sources import sinks, tables
 
 VIDEO_COLUMNS = ["user_id", "attempt", "id", "stream_id", "created_at", "view_count", "type", "duration"]
@@ -33,7 +33,10 @@ def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
     """Keep each user's videos from a fully successful attempt, and write each
     fetch day's listing once into its own day folder (a rerun leaves an
     existing day untouched)."""
-    videos = complete_videos(tables.video_fetches(spark, root))
+    # Parse the stored responses once; the day list and each day's write
+    # read the checkpointed videos.
+    checkpoint_dir(spark)
+    videos = complete_videos(tables.video_fetches(spark, root)).checkpoint()
     base = output_dir(spark, "video_listings", root)
     days = [r["day"] for r in videos.select("day").distinct().collect() if r["day"] is not None]
     if not days:
