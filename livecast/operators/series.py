@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from livecast.config import GRID_STEP_S
 from livecast.session import checkpoint_dir
@@ -114,11 +113,11 @@ def ordered_positions(
     Rows are cut into chunks of consecutive sort keys, each ranked by its own
     window; the chunk sizes give exact offsets. Chunk bounds are cut on the
     whole sort key (value, then tiebreak), from a random sample of about 20
-    keys per chunk collected once to the driver, so chunks stay balanced
+    keys per chunk, so chunks stay balanced
     even when one order value holds a large share of the rows. By default
     there are as many chunks as shuffle partitions (at least 64). The input
-    is checkpointed once, so it is computed once. ``group`` must have few
-    values (here, the cohorts).
+    is checkpointed once, so it is computed once, and the bounds come from
+    it deterministically. ``group`` must have few values (here, the cohorts).
     """
     spark = df.sparkSession
     if chunks is None:
@@ -139,31 +138,20 @@ def ordered_positions(
     fractions = keyed.groupBy(*group).agg(
         F.least(F.lit(1.0), F.lit(float(wanted)) / F.count("*")).alias("_fraction")
     )
-    sample = (
-        keyed.join(F.broadcast(fractions), group)
-        .where(F.rand(seed) < F.col("_fraction"))
-        .select(*group, "_key")
-        .collect()
+    sample = keyed.join(F.broadcast(fractions), group).where(F.rand(seed) < F.col("_fraction")).select(*group, "_key")
+    # The sample holds about 20 keys per chunk, so numbering it per group is
+    # bounded work; the first key of each sample bucket is a chunk bound.
+    numbered = sample.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy("_key"))) \
+        .withColumn("_n", F.count("*").over(Window.partitionBy(*group)))
+    bucket = F.floor((F.col("_rn") - 1) * chunks / F.col("_n"))
+    bounds = (
+        numbered.withColumn("_bucket", bucket)
+        .where(F.col("_bucket") > 0)
+        .groupBy(*group, "_bucket")
+        .agg(F.min("_key").alias("_bound"))
+        .groupBy(*group)
+        .agg(F.array_sort(F.collect_list("_bound")).alias("_bounds"))
     )
-    by_group: dict[tuple, list] = {}
-    for r in sample:
-        by_group.setdefault(tuple(r[g] for g in group), []).append(r["_key"])
-
-    def order(k):
-        # Spark orders struct fields ascending with nulls first.
-        return tuple((True, v) if v is not None else (False, 0) for v in k)
-
-    rows = []
-    for key, keys in by_group.items():
-        keys.sort(key=order)
-        step = len(keys) / chunks
-        cuts = [keys[int(i * step)] for i in range(1, chunks) if int(i * step) < len(keys)]
-        rows.append((*key, cuts))
-    key_type = keyed.schema["_key"].dataType
-    bounds_schema = T.StructType(
-        [keyed.schema[g] for g in group] + [T.StructField("_bounds", T.ArrayType(key_type))]
-    )
-    bounds = spark.createDataFrame(rows, bounds_schema)
     chunked = keyed.join(F.broadcast(bounds), group, "left").withColumn(
         "_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
     ).drop("_bounds")
