@@ -106,6 +106,7 @@ def ordered_positions(
     chunks: int | None = None,
     name: str = "position",
     seed: int = 17,
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group, by ``order_value`` (nulls last)
     then ``tiebreak`` columns, without sorting a whole group in one task.
@@ -118,6 +119,7 @@ def ordered_positions(
     there are as many chunks as shuffle partitions (at least 64). The input
     is checkpointed once, so it is computed once, and the bounds come from
     it deterministically. ``group`` must have few values (here, the cohorts).
+    With ``chunk_col``, each row also carries its chunk number.
     """
     spark = df.sparkSession
     if chunks is None:
@@ -163,11 +165,10 @@ def ordered_positions(
         .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
         .drop("count")
     )
-    return (
-        ranked.join(offsets, [*group, "_chunk"])
-        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_key", "_chunk", "_rn", "_offset")
-    )
+    out = ranked.join(offsets, [*group, "_chunk"]).withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
+    if chunk_col is not None:
+        out = out.withColumn(chunk_col, F.col("_chunk"))
+    return out.drop("_key", "_chunk", "_rn", "_offset")
 
 
 def first_seen(streams: DataFrame, group: str = "cohort") -> DataFrame:

@@ -88,3 +88,18 @@ def test_compaction_is_idempotent_and_order_free(spark):
     shuffled = curate.curated_streams(spark.createDataFrame(list(reversed(ends)), R.STREAM_END_SCHEMA).repartition(5))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
+
+
+def test_a_hot_order_value_spreads_over_chunks(spark):
+    # A third of the rows share one order value; positions stay exact and the
+    # value's rows are split across chunks by the tiebreak.
+    data = [("g", i, 7 if i % 3 == 0 else i) for i in range(3000)]
+    df = spark.createDataFrame(data, "g string, id long, v long")
+    out = series.ordered_positions(df, ["g"], F.col("v"), ["id"], chunks=8, chunk_col="chunk").collect()
+    expected = sorted(data, key=lambda t: (t[2], t[1]))
+    assert {r["id"]: r["position"] for r in out} == {t[1]: k + 1 for k, t in enumerate(expected)}
+    hot_chunks = {r["chunk"] for r in out if r["id"] % 3 == 0}
+    sizes = {}
+    for r in out:
+        sizes[r["chunk"]] = sizes.get(r["chunk"], 0) + 1
+    assert len(hot_chunks) >= 2 and max(sizes.values()) < 1000
