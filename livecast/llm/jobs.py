@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from livecast.llm.mixture import mix_sources
+from livecast.llm.packing import pack
 from livecast.llm.quality_classifier import classify_quality
 from livecast.llm.quality_rules import filter_by_rules
 from livecast.sources.tables import read_table
@@ -20,3 +25,22 @@ def documents_passing_rules(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "p_good",
     )
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the training mix takes of every document, to bring its sources to their targets."""
+    taken, _ = mix_sources(read_table(spark, root, "documents"))
+    return taken.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
+    )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences, with a checksum of its token ids.
+
+    ``tokenizer_dir`` holds the tokenizer file and defaults to TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(read_table(spark, root, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

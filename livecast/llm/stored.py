@@ -15,7 +15,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that did it.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
