@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livecast.llm.mixture import mix_sources
+from livecast.llm.near_duplicates import near_duplicate_groups
 from livecast.llm.packing import pack
 from livecast.llm.quality_classifier import classify_quality
 from livecast.llm.quality_rules import filter_by_rules
@@ -44,3 +45,8 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return pack(read_table(spark, root, "documents"), path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-copies that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, root, "documents"))
