@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from livecast.llm.exact_search import top_k
 from livecast.llm.mixture import mix_sources
 from livecast.llm.near_duplicates import near_duplicate_groups
 from livecast.llm.packing import pack
+from livecast.llm.personal_data import find_personal_data, written
 from livecast.llm.quality_classifier import classify_quality
 from livecast.llm.quality_rules import filter_by_rules
 from livecast.sources.tables import read_table
@@ -39,9 +41,9 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in training sequences, with a checksum of its token ids.
 
-    ``tokenizer_dir`` holds the tokenizer file and defaults to TOKENIZER_DIR.
+    ``tokenizer_dir`` holds the vocabulary file and defaults to TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(read_table(spark, root, "documents"), path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -50,3 +52,29 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-copies that each document belongs to."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:
+    """The ``k`` vectors with the largest inner product for each query, exactly.
+
+    Values are scaled and rounded down to integers. Vectors whose id is
+    divisible by ``every`` are the queries. Vectors that are null, or hold a
+    null, infinite or undefined value, take no part.
+    """
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+    vectors = (
+        read_table(spark, root, "embeddings").where(F.forall("embedding", finite))
+        .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda v: F.floor(v.cast("double") * scale)).alias("values"))
+    )
+    found = top_k(vectors, vectors.where(F.col("id") % every == 0), k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by fixed form, their digest, and all spans."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(("email", "ip", "card", "phone"))),
+        F.sha2(written("fixed"), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
