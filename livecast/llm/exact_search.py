@@ -22,8 +22,9 @@ from livecast.llm.stored import checkpointed
 QUERY_BLOCK = 2048
 VECTOR_BLOCK = 8192
 BATCH = 256  # queries whose bounds are in memory at a time
-DEPTHS = (1 / 8, 1 / 4, 1 / 2)  # share of each list read before the bounds are looked at
-FEW = 4  # stop reading when at most this many times k vectors a query are in question
+# Share of each list read before the bounds are looked at. With all of it read, they are the scores.
+DEPTHS = (3 / 4, 7 / 8, 1)
+FEW = 10  # stop reading when at most this many times k vectors a query are in question
 
 
 def _exact_type(most: int, size: int) -> type:
