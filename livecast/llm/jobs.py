@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livecast.llm.exact_search import top_k
+from livecast.llm.licences import find_licences
 from livecast.llm.mixture import mix_sources
 from livecast.llm.near_duplicates import near_duplicate_groups
 from livecast.llm.packing import pack
@@ -78,3 +79,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(("email", "ip", "card", "phone"))),
         F.sha2(written("fixed"), 256).alias("base_sha256"), written("spans").alias("spans"),
     )
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with the family of licences it names."""
+    return find_licences(read_table(spark, root, "documents"))

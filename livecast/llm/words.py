@@ -122,11 +122,11 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield split_block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
-def _block(first: int, data: np.ndarray, bounds: np.ndarray) -> Block:
+def split_block(first: int, data: np.ndarray, bounds: np.ndarray) -> Block:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~WHITE[data]
     edge = np.zeros(len(data) + 1, bool)
