@@ -8,11 +8,14 @@ by all tasks are merged at the end: laid end to end and cut anew.
 
 from __future__ import annotations
 
+import base64
+import functools
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,42 +26,26 @@ from livecast.llm.stored import broadcast_up_to, stored
 LENGTH = 1024
 OPEN_SEQUENCES = 256
 BYTES_PER_ID = 4
-REMEMBERED_WORDS = 400_000
 MERGED_TASKS = 1000  # tasks whose open sequences are merged together
 
-# A space before a visible character always starts a new token, so these parts can be encoded alone.
-_WORD_START = re.compile(r" (?=\S)")
+# How byte-level BPE vocabularies of this family split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes texts as little-endian 32-bit token ids with the tokenizer file at ``path``.
+@functools.cache
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary in the rank file at ``path``, loaded once in each Python process.
 
-    For byte-level BPE files. Most words of a corpus repeat, so the ids of
-    short words are remembered, up to a fixed number of words.
+    Control tokens written out in a text are encoded as ordinary text.
     """
-    import numpy as np
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # control tokens written in a text are ordinary text
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = []
-        for text in texts:
-            first, *others = _WORD_START.split(text)
-            split.append([first, *[" " + word for word in others]])
-        missing = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            for word, encoded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
-
-    return encode
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(path: str, text: str) -> bytes:
+    """Token ids of ``text`` as little-endian 32-bit integers."""
+    return np.array(encoding(path).encode_ordinary(text), "<u4").tobytes()
 
 
 class OpenSequences:
@@ -140,12 +127,12 @@ def _merge_open(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def pack(
-    df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
+    df: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
     length: int = LENGTH, open_sequences: int = OPEN_SEQUENCES, end_id: int = 0,
 ) -> DataFrame:
     """One row per piece of a document: where it lies, and its ``ids`` as little-endian 32-bit integers.
 
-    ``tokenizer_path`` must exist on every executor. Each document ends with
+    ``vocabulary_path`` must exist on every executor. Each document ends with
     ``end_id``; null and empty texts consist of it alone. Documents longer
     than a sequence are cut, and every id lies in exactly one piece.
     Repeated rows are packed as often as they occur.
@@ -158,7 +145,6 @@ def pack(
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path)
         first = TaskContext.get().partitionId() << 32
         windows = OpenSequences(length, open_sequences, first)
         kind = pa.null()
@@ -166,10 +152,9 @@ def pack(
             kind = batch.column(0).type
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                encoded = encode(part.column(1).fill_null("").to_pylist())
                 rows, columns = [], [[] for _ in range(6)]
-                for row, ids in enumerate(encoded):
-                    ids += end
+                for row, text in enumerate(part.column(1).fill_null("").to_pylist()):
+                    ids = encode(vocabulary_path, text) + end
                     for at in range(0, len(ids), step):
                         piece = ids[at : at + step]
                         size = len(piece) // BYTES_PER_ID
