@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livecast.llm.mixture import mix_sources, with_copies
+from livecast.llm.mixture import mix_sources, take
 from livecast.llm.near_duplicates import near_duplicate_groups
 from livecast.llm.packing import pack
 from livecast.llm.personal_data import find_personal_data, redact
@@ -41,7 +41,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
+    """The document with the smallest id of each group of near-copies; rows that repeat its id stay too."""
     return _only(docs, near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id"))
 
 
@@ -53,8 +53,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the mix takes it."""
     _, plan = mix_sources(docs)
-    copies = with_copies(docs, plan).where("copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return take(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

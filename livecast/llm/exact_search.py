@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livecast.llm.stored import checkpointed
@@ -98,8 +98,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "id", va
     vectors, queries = checkpointed(clean(vectors)), checkpointed(clean(queries))
     n_vectors = max(-(-vectors.count() // VECTOR_BLOCK), 1)
     n_queries = max(-(-queries.count() // QUERY_BLOCK), 1)
-    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def own(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     rows = vectors.select("*", every(n_queries).alias("q"), own(n_vectors).alias("v"), F.lit(False).alias("asks")).union(
         queries.select("*", own(n_queries).alias("q"), every(n_vectors).alias("v"), F.lit(True).alias("asks"))
     )

@@ -66,11 +66,18 @@ NOTICES = {
         "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
 }
-FAMILIES = list(NOTICES)
 UNKNOWN = "unknown"
+# Notices of other licences; {} stands for any words.
+OTHER_NOTICES = [
+    "Licensed under the terms of {} License.",
+    "Licensed under the {} Public Licence, version 7.",
+    "This work is distributed under the {} License.",
+    "All rights reserved. Use is subject to the license terms of {}.",
+]
+FAMILIES = [*NOTICES, UNKNOWN]
 
 FEATURE_BITS = 16
-PIECE_WORDS = 32  # long paragraphs are judged in overlapping pieces of this many words
+PIECE_WORDS = 16  # long paragraphs are judged in overlapping pieces of this many words
 SAMPLE_DOCUMENTS = 400
 EXAMPLES = 120  # of each family
 FALSE_ALARMS = 1e-4  # of ordinary pieces that the threshold may let through
@@ -125,7 +132,7 @@ class Classifier:
         total = np.exp(total - total.max())
         return total / total.sum()
 
-    def train(self, vectors: list[np.ndarray], labels: np.ndarray, passes: int = 8, rate: float = 0.5) -> None:
+    def train(self, vectors: list[np.ndarray], labels: np.ndarray, passes: int = 12, rate: float = 0.5) -> None:
         seen = np.full(self.weights.shape, 1e-2)
         order = np.random.default_rng(11)
         for _ in range(passes):
@@ -159,7 +166,7 @@ def _trigrams(hashes: np.ndarray) -> set[int]:
     return set(mix(hashes[:-2] * np.uint64(9) + hashes[1:-1] * np.uint64(3) + hashes[2:]).tolist()) if len(hashes) > 2 else set()
 
 
-TEXTS = [[_trigrams(_hashes(text)) for text in texts] for texts in NOTICES.values()]
+TEXTS = [[_trigrams(_hashes(text)) for text in texts] for texts in [*NOTICES.values(), OTHER_NOTICES]]
 WORDING = frozenset().union(*(text for texts in TEXTS for text in texts))
 
 
@@ -187,12 +194,18 @@ def fit_classifier(sample: list[str]) -> Classifier:
                 ordinary.append(_piece_vector(features, start, end))
     around = np.concatenate(words)
     vectors, labels = [], []
-    for label, texts in enumerate(NOTICES.values(), 1):
+
+    def some_words(most: int) -> np.ndarray:
+        start = chance.integers(0, max(len(around), 1))
+        return around[start : start + chance.integers(0, most + 1)]
+
+    for label, texts in enumerate([*NOTICES.values(), OTHER_NOTICES], 1):
         for i in range(EXAMPLES):
-            notice = _hashes(texts[i % len(texts)])[:PIECE_WORDS]
-            # Notices stand alone, or have ordinary words before and after them.
-            sides = [around[a : a + n] for a, n in zip(chance.integers(0, max(len(around), 1), 2), chance.integers(0, 16, 2) * (i % 2))]
-            piece = np.concatenate([sides[0], notice, sides[1]])
+            before, _, after = texts[i % len(texts)].partition("{}")
+            notice = np.concatenate([_hashes(before), some_words(4) if after else around[:0], _hashes(after)])[:PIECE_WORDS]
+            # Most notices have ordinary words before and after them.
+            most = (PIECE_WORDS - len(notice)) * min(i % 4, 1)
+            piece = np.concatenate([some_words(most), notice, some_words(most)])[:PIECE_WORDS + most // 2]
             vectors.append(_piece_vector(_features(piece), 0, len(piece)))
             labels.append(label)
     chance.shuffle(ordinary)

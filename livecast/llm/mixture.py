@@ -128,12 +128,18 @@ def mixture_plan(sizes: DataFrame, targets: DataFrame, id_col: str = "doc_id", s
     )
 
 
-def with_copies(df: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """``df`` with ``copies``, how many times the mix takes each row, and its source's size and target."""
-    table = plan.withColumnRenamed(source_col, "_source")
-    joined = df.join(broadcast_up_to(table, SMALL_TABLE_ROWS), F.col(source_col).eqNullSafe(F.col("_source")))
-    more = (_place(id_col) < F.col("below")).cast("int")
-    return joined.withColumn("copies", F.col("times") + more).drop("_source", "times", "below")
+def _joined(df: DataFrame, plan: DataFrame, id_col: str, source_col: str) -> DataFrame:
+    """Each row of ``df`` as a struct, so that no column clashes, with the plan of its source and its copies."""
+    rows = df.select(F.struct(*df.columns).alias("_row"), F.col(source_col).alias("_source"), _place(id_col).alias("_at"))
+    table = plan.withColumnRenamed(source_col, "_planned")
+    joined = rows.join(broadcast_up_to(table, SMALL_TABLE_ROWS), F.col("_source").eqNullSafe(F.col("_planned")))
+    return joined.withColumn("copies", F.col("times") + (F.col("_at") < F.col("below")).cast("int"))
+
+
+def take(df: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The rows of ``df``, each as often as the mix takes it."""
+    taken = _joined(df, plan, id_col, source_col).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 
 def mix_sources(
@@ -148,4 +154,5 @@ def mix_sources(
     sizes = stored(document_sizes(df, id_col, source_col, text_col), "document-sizes")
     targets = checkpointed(source_targets(sizes, source_col, **shares))
     plan = mixture_plan(sizes, targets, id_col, source_col)
-    return with_copies(sizes, plan, id_col, source_col), plan
+    counted = _joined(sizes, plan, id_col, source_col).select("_row.*", "source_size", "target", "copies")
+    return counted, plan

@@ -107,12 +107,20 @@ def _blocks_of_families(grouped: DataFrame, percent: int) -> DataFrame:
         F.ceil(F.count(F.when(~F.col("linked"), 1)) / BLOCK_SETS).cast("int").alias("far_parts"),
     ).where("far_parts > 0")
     near = grouped.join(broadcast_up_to(checkpointed(sizes), BROADCAST_ROWS), "family")
-    part = lambda count: F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # Each member lies in one part of its family and meets every part of the far members, and vice versa.
     kept = ["family", "set_id", "members"]
-    rows = near.select(*kept, part("parts").alias("part"), every("far_parts").alias("far_part"), F.lit(False).alias("far")).union(
-        near.where("not linked").select(*kept, every("parts").alias("part"), part("far_parts").alias("far_part"), F.lit(True).alias("far"))
+    all_members = near.select(*kept, one("parts").alias("part"), every("far_parts").alias("far_part"), F.lit(False).alias("far"))
+    far_members = near.where("not linked").select(
+        *kept, every("parts").alias("part"), one("far_parts").alias("far_part"), F.lit(True).alias("far")
     )
+    rows = all_members.union(far_members)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -136,12 +144,12 @@ def _blocks_of_families(grouped: DataFrame, percent: int) -> DataFrame:
             shared = np.bincount(holder[at], minlength=len(ids))[others]
             hit = others[100 * shared >= percent * (sizes[x] + sizes[others] - shared)]
             found += [(ids[x], ids[y]) for y in hit if ids[y] != ids[x]]
-        return pa.table({"a": _spanning(found)[0], "b": _spanning(found)[1]})
+        return pa.table(_spanning(found), ["a", "b"])
 
     return rows.groupBy("family", "part", "far_part").applyInArrow(compare, "a long, b long")
 
 
-def _spanning(links: list[tuple[int, int]]) -> tuple[pa.Array, pa.Array]:
+def _spanning(links: list[tuple[int, int]]) -> list[pa.Array]:
     """As few links as connect what ``links`` connect."""
     parent: dict[int, int] = {}
 
@@ -156,7 +164,7 @@ def _spanning(links: list[tuple[int, int]]) -> tuple[pa.Array, pa.Array]:
         if root(a) != root(b):
             parent[root(a)] = root(b)
             kept.append((a, b))
-    return pa.array([a for a, _ in kept], pa.int64()), pa.array([b for _, b in kept], pa.int64())
+    return [pa.array([link[end] for link in kept], pa.int64()) for end in (0, 1)]
 
 
 def _prefixes(percent: int):
@@ -295,7 +303,8 @@ def near_duplicate_groups(
     members = sets.select(id_col, F.col("n").alias("n_shingles"), "set_id").join(
         roots, F.col("set_id") == F.col("node"), "left"
     ).withColumn("root", F.coalesce("root", "set_id"))
-    smallest_ids = members.where("n_shingles > 0").groupBy("root").agg(F.min(id_col).alias("component_id"))
+    # Stored, so that Spark may still split the large groups of `members` in the join.
+    smallest_ids = checkpointed(members.where("n_shingles > 0").groupBy("root").agg(F.min(id_col).alias("component_id")))
     return (
         members.join(smallest_ids, "root", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(id_col)))

@@ -203,14 +203,22 @@ def redact(df: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spans = found.where(F.size("spans") > 0).select(F.col(id_col).alias("_id"), "text_hash", "spans")
     spans = checkpointed(spans.dropDuplicates(["_id", "text_hash"]))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("text_hash"))
+    # Rows travel as structs, so that their columns can't clash with those of the spans.
+    rows = df.select(F.struct(*df.columns).alias("_row"), F.col(id_col).alias("_own"), F.col(text_col).alias("_text"))
+    same = F.col("_own").eqNullSafe(F.col("_id")) & (F.xxhash64("_text") == F.col("text_hash"))
     kinds = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
-    text = F.col(text_col)
-    # Copy the text up to each span that starts after the last one ended, then its kind.
-    step = lambda state, s: F.when(s["start"] < state["end"], F.struct(state["done"].alias("done"), F.greatest(state["end"], s["end"]).alias("end"))).otherwise(
-        F.struct(F.concat(state["done"], F.substring(text, state["end"] + 1, s["start"] - state["end"]), kinds[s["kind"]]).alias("done"), s["end"].alias("end"))
-    )
-    finish = lambda state: F.concat(state["done"], F.substring(text, state["end"] + 1, F.length(text)))
+
+    def step(state: Column, span: Column) -> Column:
+        """Copy the text up to a span and add its kind; a span that overlaps the last one only extends it."""
+        overlap = F.struct(state["done"].alias("done"), F.greatest(state["end"], span["end"]).alias("end"))
+        between = F.substring("_text", state["end"] + 1, span["start"] - state["end"])
+        new = F.struct(F.concat(state["done"], between, kinds[span["kind"]]).alias("done"), span["end"].alias("end"))
+        return F.when(span["start"] < state["end"], overlap).otherwise(new)
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["done"], F.substring("_text", state["end"] + 1, F.length("_text")))
+
     clean = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("end")), step, finish)
-    joined = df.join(broadcast_up_to(spans, 200_000), same, "left")
-    return joined.withColumn(text_col, F.when(F.col("spans").isNull(), text).otherwise(clean)).select(*df.columns)
+    joined = rows.join(broadcast_up_to(spans, 200_000), same, "left")
+    text = F.when(F.col("spans").isNull(), F.col("_text")).otherwise(clean)
+    return joined.select(*(text.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in df.columns))
