@@ -13,17 +13,19 @@ from pyspark.sql import types as T
 from livecast.config import UTC_PARSE_FORMAT
 
 # 'yyyy-MM-ddTHH:mm:ssZ', the only accepted time text.
-UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 # Digits with optional zero decimals, e.g. '771203' or '771203.0'.
-INTEGER_TEXT_PATTERN = r"^\d+(\.0+)?$"
+INTEGER_TEXT_PATTERN = r"^\d+(\.0+)?\z"
 
-# A list literal of quoted strings: ['a', "b"], with backslash escapes.
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-LIST_LITERAL_PATTERN = rf"^\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*)?\]$"
+# A list literal of quoted strings: ['a', "b"], with backslash escapes. Every
+# repetition is possessive (*+): a plain one takes stack space for each
+# character, which long texts exhaust.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+LIST_LITERAL_PATTERN = rf"^\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]\z"
 
 # Durations like '3h8m33s', '45m2s' or '58s': optional parts, in order, at least one.
-DURATION_PATTERN = r"^(?=.)(?:(\d+)h)?(?:(\d+)m)?(?:(\d+)s)?$"
+DURATION_PATTERN = r"^(?=.)(?:(\d+)h)?(?:(\d+)m)?(?:(\d+)s)?\z"
 
 _STRING_ARRAY = T.ArrayType(T.StringType())
 
@@ -58,7 +60,7 @@ def string_list(text: Column | str) -> Column:
     c = _col(text)
     # Python writes control characters as \xNN, which JSON spells \u00NN; a
     # backslash that is itself escaped (an even run) is left alone.
-    as_json = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    as_json = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     return F.when(
         c.rlike(LIST_LITERAL_PATTERN),
         F.from_json(as_json, _STRING_ARRAY, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}),

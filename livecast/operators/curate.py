@@ -102,7 +102,7 @@ def pick_one(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     ``order`` lists ascending, non-null sort keys. Ties on all of them are
     broken by the remaining columns, so the pick is deterministic.
     """
-    rest = [c for c in df.columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys and not c.startswith("_o")]
     ordered = F.struct(
         *[o.alias(f"_k{i}") for i, o in enumerate(order)],
         F.struct(*rest).alias("row"),
@@ -128,19 +128,27 @@ def stream_order(ended: str = "ended_at") -> list[Column]:
     ]
 
 
-def latest_streams(typed: DataFrame) -> DataFrame:
+def latest_streams(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One canonical row per (cohort, id) of typed stream ends.
 
     The row with the latest end wins, and a null end (never seen to end)
     beats every time. Cohorts are never merged; null ids are dropped.
+
+    ``columns`` are those the caller needs besides the keys (default: all).
+    Ties are broken by the columns in table order, so what comes after the
+    last one needed can't change it and is neither read nor shuffled.
     """
-    rows = typed.where(F.col("id").isNotNull()).select(*CURATED_STREAM_COLUMNS)
-    return pick_one(rows, ["cohort", "id"], stream_order())
+    last = max((CURATED_STREAM_COLUMNS.index(c) for c in columns or []), default=-1)
+    carried = CURATED_STREAM_COLUMNS if columns is None else CURATED_STREAM_COLUMNS[: max(last + 1, 3)]
+    order = [c.alias(f"_o{i}") for i, c in enumerate(stream_order())]
+    rows = typed.where(F.col("id").isNotNull()).select(*carried, *order)
+    picked = pick_one(rows, ["cohort", "id"], [F.col(f"_o{i}") for i in range(len(order))])
+    return picked.select(*(carried if columns is None else ["cohort", "id", *columns]))
 
 
-def curated_streams(raw: DataFrame) -> DataFrame:
+def curated_streams(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Stored stream ends -> one typed, canonical row per broadcast and cohort."""
-    return latest_streams(typed_stream_ends(raw))
+    return latest_streams(typed_stream_ends(raw), columns)
 
 
 def typed_videos(raw: DataFrame) -> DataFrame:

@@ -24,8 +24,12 @@ PAGE_KEYS = ["user_id", "attempt", "page_no"]
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Parse each stored body once; copies of a page are kept once."""
-    return pages.dropDuplicates(PAGE_KEYS).withColumn("_body", F.from_json("body", BODY_SCHEMA))
+    """Parse each stored body once; copies of a page are kept once.
+
+    A copy with a body beats one without; ``fetched_at`` is the earliest.
+    """
+    once = pages.groupBy(*PAGE_KEYS).agg(F.max("body").alias("body"), F.min("fetched_at").alias("fetched_at"))
+    return once.withColumn("_body", F.from_json("body", BODY_SCHEMA))
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
@@ -51,18 +55,21 @@ def flatten(parsed: DataFrame) -> DataFrame:
 def attempt_status(parsed: DataFrame) -> DataFrame:
     """Per (user_id, attempt): whether its page chain succeeded.
 
-    Complete when pages 0..k are all present with non-null bodies, only
-    page k has an empty pagination object, and every page with videos has
-    the stream_id key in at least one of them. An empty listing succeeds.
+    Complete when pages 0..k are all present with a list of videos, page k
+    has an empty pagination object and all others a filled one, and every
+    page with videos has the stream_id key in at least one of them. An empty
+    listing succeeds; an error page, cut-off JSON or a page without
+    pagination fails the attempt.
     """
     data = F.col("_body.data")
-    page_ok = (F.coalesce(F.size(data), F.lit(0)) <= 0) | F.exists(
+    page_ok = (F.coalesce(F.size(data), F.lit(-1)) == 0) | F.exists(
         data, lambda m: F.coalesce(F.map_contains_key(m, "stream_id"), F.lit(False))
     )
     pages = parsed.select(
         "user_id", "attempt", "page_no",
-        F.col("body").isNull().alias("_failed"),
+        data.isNull().alias("_failed"),
         (F.coalesce(F.size("_body.pagination"), F.lit(-1)) == 0).alias("_last_marker"),
+        (F.coalesce(F.size("_body.pagination"), F.lit(-1)) > 0).alias("_more"),
         F.coalesce(page_ok, F.lit(False)).alias("_page_ok"),
     )
     per = pages.groupBy("user_id", "attempt").agg(
@@ -71,6 +78,7 @@ def attempt_status(parsed: DataFrame) -> DataFrame:
         F.max("page_no").alias("_last"),
         F.count_if("_failed").alias("_failures"),
         F.count_if("_last_marker").alias("_markers"),
+        F.count_if("_more").alias("_followed"),
         F.max(F.when(F.col("_last_marker"), F.col("page_no"))).alias("_marker_page"),
         F.bool_and("_page_ok").alias("_all_ok"),
     )
@@ -79,6 +87,7 @@ def attempt_status(parsed: DataFrame) -> DataFrame:
         & (F.col("_pages") == F.col("_last") + 1)
         & (F.col("_failures") == 0)
         & (F.col("_markers") == 1)
+        & (F.col("_followed") == F.col("_last"))
         & (F.col("_marker_page") == F.col("_last"))
         & F.col("_all_ok")
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from livecast.config import GRID_STEP_S
 from livecast.session import checkpoint_dir
 
+POINTS = 4096  # of a time axis, made at once
+
 
 def time_grid(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "cohort") -> DataFrame:
     """Per group: points t0 + i*step for i = 0..n.
@@ -31,7 +33,9 @@ def time_grid(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "cohor
         bounds.where(F.col("t0").isNotNull() & F.col("t_end").isNotNull())
         .withColumn("n", n)
         .where(F.col("n") >= 0)
-        .select(group, "t0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n"))).alias("i"))
+        # In two steps, so that no array holds the whole axis.
+        .select(group, "t0", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n"), F.lit(POINTS))).alias("_from"))
+        .select(group, "t0", F.explode(F.sequence("_from", F.least(F.col("_from") + POINTS - 1, "n"))).alias("i"))
         .select(
             group,
             "i",
@@ -57,7 +61,7 @@ def concurrency(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "coh
         F.col("started_at").isNotNull()
         & F.col("ended_at").isNotNull()
         & (F.col("ended_at") >= F.col("started_at"))
-    ).join(t0, group)
+    ).join(t0.withColumnRenamed(group, "_group"), F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
     start_off = F.unix_seconds("started_at") - F.unix_seconds("t0")
     end_off = F.unix_seconds("ended_at") - F.unix_seconds("t0")
     a = F.floor(start_off / step_s)
@@ -71,10 +75,11 @@ def concurrency(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "coh
         )).alias("x"))
         .groupBy(group, F.col("x.i").alias("i"))
         .agg(F.sum("x.d").alias("delta"))
+        .select(F.col(group).alias("_group"), F.col("i").alias("_i"), "delta")
     )
     running = Window.partitionBy(group).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        grid.join(deltas, [group, "i"], "left")
+        grid.join(deltas, F.col(group).eqNullSafe(F.col("_group")) & (F.col("i") == F.col("_i")), "left")
         .withColumn("live", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("long"))
         .select(group, "i", "point", "live")
     )
@@ -105,70 +110,48 @@ def ordered_positions(
     tiebreak: list[str],
     chunks: int | None = None,
     name: str = "position",
-    seed: int = 17,
     chunk_col: str | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group, by ``order_value`` (nulls last)
     then ``tiebreak`` columns, without sorting a whole group in one task.
 
-    Rows are cut into chunks of consecutive sort keys, each ranked by its own
-    window; the chunk sizes give exact offsets. Chunk bounds are cut on the
-    whole sort key (value, then tiebreak), from a random sample of about 20
-    keys per chunk, so chunks stay balanced
-    even when one order value holds a large share of the rows. By default
-    there are as many chunks as shuffle partitions (at least 64). The input
-    is checkpointed once, so it is computed once, and the bounds come from
-    it deterministically. ``group`` must have few values (here, the cohorts).
-    With ``chunk_col``, each row also carries its chunk number.
+    Spark range-partitions the rows on the whole sort key, so one order value
+    held by many rows still spreads over many partitions. Rows are numbered
+    within their partition, and the partition sizes give exact offsets. There
+    are as many partitions as for shuffles unless ``chunks`` says otherwise.
+    With ``chunk_col``, each row also carries its partition's number.
     """
     spark = df.sparkSession
     if chunks is None:
-        chunks = max(64, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    keyed = df.withColumn(
-        "_key",
-        F.struct(
-            order_value.isNull().alias("_null"),
-            F.coalesce(order_value.cast("long"), F.lit(0).cast("long")).alias("_v"),
-            *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)],
-        ),
-    )
-    # Sampling, ranking and counting all read the input; materialise it once
-    # in the shared checkpoint folder instead of recomputing it for each.
+        chunks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [
+        *[F.col(c) for c in group],
+        order_value.isNull(),
+        order_value,
+        *[F.col(c) for c in tiebreak],
+    ]
+    named = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
+    keyed = df.select("*", *named).repartitionByRange(chunks, *[f"_k{i}" for i in range(len(keys))])
+    # Stored once: the bounds come from a sample, and a second run may cut elsewhere.
     checkpoint_dir(spark)
-    keyed = keyed.checkpoint()
-    wanted = 20 * chunks
-    fractions = keyed.groupBy(*group).agg(
-        F.least(F.lit(1.0), F.lit(float(wanted)) / F.count("*")).alias("_fraction")
-    )
-    sample = keyed.join(F.broadcast(fractions), group).where(F.rand(seed) < F.col("_fraction")).select(*group, "_key")
-    # The sample holds about 20 keys per chunk, so numbering it per group is
-    # bounded work; the first key of each sample bucket is a chunk bound.
-    numbered = sample.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy("_key"))) \
-        .withColumn("_n", F.count("*").over(Window.partitionBy(*group)))
-    bucket = F.floor((F.col("_rn") - 1) * chunks / F.col("_n"))
-    bounds = (
-        numbered.withColumn("_bucket", bucket)
-        .where(F.col("_bucket") > 0)
-        .groupBy(*group, "_bucket")
-        .agg(F.min("_key").alias("_bound"))
-        .groupBy(*group)
-        .agg(F.array_sort(F.collect_list("_bound")).alias("_bounds"))
-    )
-    chunked = keyed.join(F.broadcast(bounds), group, "left").withColumn(
-        "_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
-    ).drop("_bounds")
-    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_key")
-    ranked = chunked.withColumn("_rn", F.row_number().over(in_chunk))
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy(*group, "_part").orderBy(*[f"_k{i}" for i in range(len(group), len(keys))])
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        chunked.groupBy(*group, "_chunk").count()
+        keyed.groupBy(*group, "_part").count()
         .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .drop("count")
+        .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group)], F.col("_part").alias("_at"), "_offset")
+    )
+    same = F.col("_part") == F.col("_at")
+    for i, c in enumerate(group):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    out = (
+        keyed.withColumn("_rn", F.row_number().over(within))
+        .join(F.broadcast(offsets), same)  # one row per group and partition
+        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
     )
-    out = ranked.join(offsets, [*group, "_chunk"]).withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-    if chunk_col is not None:
-        out = out.withColumn(chunk_col, F.col("_chunk"))
-    return out.drop("_key", "_chunk", "_rn", "_offset")
+    kept = [*df.columns, name]
+    return out.select(*kept, *([F.col("_part").alias(chunk_col)] if chunk_col else []))
 
 
 def first_seen(streams: DataFrame, group: str = "cohort") -> DataFrame:

@@ -20,19 +20,19 @@ def flatten_video_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_videos(pages: DataFrame) -> DataFrame:
-    """Videos of each user's lowest complete attempt per fetch day, with that
-    ``day`` (the UTC date the attempt started)."""
+    """Videos of each user's lowest complete attempt, with the ``day`` (UTC)
+    on which that attempt started."""
     parsed = fetches.parse_bodies(pages)
     days = parsed.groupBy("user_id", "attempt").agg(F.min(utc_date("fetched_at")).alias("day"))
-    status = fetches.attempt_status(parsed).join(days, ["user_id", "attempt"])
-    chosen = status.where("complete").groupBy("user_id", "day").agg(F.min("attempt").alias("attempt"))
+    chosen = fetches.first_complete_attempts(fetches.attempt_status(parsed)).join(days, ["user_id", "attempt"])
     return fetches.flatten(parsed).join(chosen, ["user_id", "attempt"]).select(*VIDEO_COLUMNS, "day")
 
 
 def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
     """Keep each user's videos from a fully successful attempt, and write each
     fetch day's listing once into its own day folder (a rerun leaves an
-    existing day untouched)."""
+    existing day untouched). Videos of attempts without a fetch time belong
+    to no day; they are returned but not written."""
     # Parse the stored responses once; the day list and each day's write
     # read the checkpointed videos.
     checkpoint_dir(spark)
@@ -42,7 +42,8 @@ def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
     if not days:
         return videos.drop("day")
     folders = [sinks.write_day_once(videos.where(F.col("day") == F.lit(d)), base, str(d)) for d in sorted(days)]
-    return spark.read.parquet(*folders).select(*VIDEO_COLUMNS)
+    written = spark.read.schema(videos.drop("day").schema).parquet(*folders)
+    return written.union(videos.where("day is null").drop("day"))
 
 
 def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
@@ -62,12 +63,15 @@ def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) for the jobs above, over the stored tables.
 
 _PAGES = """
-pages AS (SELECT DISTINCT ON (user_id, attempt, page_no) * FROM video_fetches),
+pages AS (
+  SELECT user_id, attempt, page_no, max(body) AS body, min(fetched_at) AS fetched_at
+  FROM video_fetches GROUP BY user_id, attempt, page_no),
 attempts AS (
   SELECT user_id, attempt,
          min(page_no) = 0
          AND count(*) = max(page_no) + 1
-         AND count(*) FILTER (WHERE body IS NULL) = 0
+         AND count(*) FILTER (WHERE json_extract(body, '$.data') IS NULL) = 0
+         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) > 0) = max(page_no)
          AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = 1
          AND max(page_no) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = max(page_no)
          AND bool_and(coalesce(
@@ -100,12 +104,8 @@ FLATTENED_VIDEO_PAGES_SQL = f"""WITH {_PAGES}, {_ITEMS}
 SELECT * FROM videos"""
 
 COMPLETE_USER_VIDEOS_SQL = f"""WITH {_PAGES}, {_ITEMS},
-days AS (
-  SELECT user_id, attempt, CAST(min(fetched_at) AT TIME ZONE 'UTC' AS DATE) AS day
-  FROM video_fetches GROUP BY user_id, attempt),
 chosen AS (
-  SELECT user_id, day, min(attempt) AS attempt
-  FROM attempts JOIN days USING (user_id, attempt) WHERE complete GROUP BY user_id, day)
+  SELECT user_id, min(attempt) AS attempt FROM attempts WHERE complete GROUP BY user_id)
 SELECT v.user_id, v.attempt, v.id, v.stream_id, v.created_at, v.view_count, v.type, v.duration
 FROM videos v JOIN chosen USING (user_id, attempt)"""
 

@@ -24,9 +24,9 @@ from livecast.sources.csv_files import write_csv
 log = logging.getLogger(__name__)
 
 
-def curated(spark: SparkSession, root: str) -> DataFrame:
+def curated(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Curated broadcasts: one canonical typed row per (cohort, id)."""
-    return curate.curated_streams(tables.stream_ends(spark, root))
+    return curate.curated_streams(tables.stream_ends(spark, root), list(columns) or None)
 
 
 def typed_stream_ends(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def stream_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_streams(spark: SparkSession, root: str) -> DataFrame:
     """Curated broadcasts numbered from 1 per cohort by start (nulls last), then id."""
-    rows = curated(spark, root).select("cohort", "id", "started_at")
+    rows = curated(spark, root, "started_at")
     return series.ordered_positions(rows, ["cohort"], F.unix_micros("started_at"), ["id"]) \
         .select("cohort", "id", "started_at", "position")
 
@@ -219,12 +219,12 @@ def cohort_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def time_grid(spark: SparkSession, root: str) -> DataFrame:
     """The five-minute axis of each cohort, starting at its first broadcast."""
-    return series.time_grid(curated(spark, root), GRID_STEP_S).select("cohort", "i", "point")
+    return series.time_grid(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S).select("cohort", "i", "point")
 
 
 def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasts overlapping each five-minute bucket, per cohort; written as a series table."""
-    curve = series.concurrency(curated(spark, root), GRID_STEP_S)
+    curve = series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S)
     path = output_dir(spark, "concurrency_curve", root)
     sinks.write_table(curve, path, partition_by=["cohort"], mode="overwrite")
     return sinks.read_written(spark, path, ["cohort", "i", "point", "live"])
@@ -233,7 +233,7 @@ def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
 def concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Mean and peak concurrency per cohort and UTC hour of day, over the
     five-minute buckets starting in that hour: when tagged broadcasters are live."""
-    curve = series.concurrency(curated(spark, root), GRID_STEP_S)
+    curve = series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S)
     return curve.groupBy("cohort", F.hour(utc_wall_clock("point")).alias("hour")).agg(
         F.count("*").alias("buckets"),
         F.avg("live").alias("mean_live"),
@@ -245,7 +245,7 @@ def concurrency_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Mean and peak concurrency per cohort, UTC weekday (1 = Sunday ... 7 =
     Saturday) and hour, over the five-minute buckets starting then: the
     weekly pattern of tagged broadcasting."""
-    curve = series.concurrency(curated(spark, root), GRID_STEP_S)
+    curve = series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S)
     wall = utc_wall_clock("point")
     return curve.groupBy("cohort", F.dayofweek(wall).alias("weekday"), F.hour(wall).alias("hour")).agg(
         F.count("*").alias("buckets"),
@@ -256,22 +256,22 @@ def concurrency_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Peak of each cohort's curve, first bucket reaching it, and totals."""
-    return series.peak_of(series.concurrency(curated(spark, root), GRID_STEP_S))
+    return series.peak_of(series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S))
 
 
 def first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Each broadcaster's earliest start per cohort."""
-    return series.first_seen(curated(spark, root))
+    return series.first_seen(curated(spark, root, "user_id", "started_at"))
 
 
 def discovery_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasters numbered from 1 in order of their first broadcast."""
-    return series.discovery_by_time(curated(spark, root))
+    return series.discovery_by_time(curated(spark, root, "user_id", "started_at"))
 
 
 def discovery_by_broadcast(spark: SparkSession, root: str) -> DataFrame:
     """Position of each broadcaster's first broadcast, and their discovery rank."""
-    return series.discovery_by_broadcast(curated(spark, root))
+    return series.discovery_by_broadcast(curated(spark, root, "user_id", "started_at"))
 
 
 def streams_started_between(
@@ -320,7 +320,7 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str, accuracy:
     ``percentile_approx`` keeps a mergeable sketch per partition, so no
     cohort is ever sorted in one task; its rank error is about 1/accuracy.
     """
-    lengths = curated(spark, root).select("cohort", _live_seconds().alias("len")).where(F.col("len").isNotNull())
+    lengths = curated(spark, root, "started_at", "ended_at").select("cohort", _live_seconds().alias("len")).where(F.col("len").isNotNull())
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return lengths.groupBy("cohort").agg(F.count("*").alias("n"), q.alias("q")).select(
         "cohort", "n",

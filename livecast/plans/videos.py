@@ -100,7 +100,7 @@ def _archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def observation_window(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest start among the newer collector's broadcasts."""
-    return metrics.observation_window(curated(spark, root))
+    return metrics.observation_window(curated(spark, root, "started_at"))
 
 
 def archives_in_window(spark: SparkSession, root: str) -> DataFrame:

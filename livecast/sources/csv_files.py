@@ -129,7 +129,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(dtype, T.DateType):
             cols.append(F.try_to_date(F.col(name), "yyyy-MM-dd").alias(name))
         elif isinstance(dtype, T.ArrayType):
-            cols.append(string_list(name).alias(name))
+            # Exported lists are JSON, in which an element may be null.
+            as_json = F.from_json(F.col(name), dtype, {"mode": "PERMISSIVE"})
+            cols.append(F.coalesce(string_list(name), as_json).alias(name))
         else:
             cols.append(F.col(name).try_cast(dtype).alias(name))
     return df.select(cols)

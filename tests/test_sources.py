@@ -112,7 +112,7 @@ def test_daily_csv_layouts_read_by_name(spark, data_dir, scratch):
     assert typed_parquet.exceptAll(typed_csv).count() == 0
 
 
-def test_each_fetch_day_gets_its_own_listing_once(spark, scratch):
+def test_one_attempt_per_user_written_once(spark, scratch):
     day1, day2 = dt.datetime(2025, 3, 3, 5, 0, 0), dt.datetime(2025, 3, 4, 5, 0, 0)
     pages = spark.createDataFrame([
         (1, 1, 0, day1, _page([_video(10, "100")], True)),
@@ -123,5 +123,5 @@ def test_each_fetch_day_gets_its_own_listing_once(spark, scratch):
     pages.write.parquet(os.path.join(root, "video_fetches.parquet"))
     first = fetch_jobs.complete_user_videos(spark, root)
     again = fetch_jobs.complete_user_videos(spark, root)
-    assert sorted((r["attempt"], r["id"]) for r in first.collect()) == [(1, 10), (2, 10), (2, 11)]
-    assert again.count() == first.count() == 3
+    assert sorted((r["attempt"], r["id"]) for r in first.collect()) == [(1, 10)]
+    assert again.count() == first.count() == 1
