@@ -11,6 +11,7 @@ from livecast.plans.streams import curated
 from livecast.plans.videos import curated_videos
 from livecast.session import output_dir
 from livecast.sources.csv_files import read_csv, write_csv
+from livecast.sources.sinks import new_version
 
 
 def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -28,8 +29,8 @@ def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     }
     reports = []
     for name, table in exports.items():
-        path = output_dir(spark, f"export_{name}_csv", root)
-        write_csv(table, path, mode="overwrite")
+        path = new_version(output_dir(spark, f"export_{name}_csv", root))
+        write_csv(table, path)
         back = read_csv(spark, path, table.schema)
         reports.append(round_trip_report(table, back).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows", "read_back", "differing"

@@ -18,9 +18,7 @@ def profiles_of(spark: SparkSession, root: str) -> DataFrame:
 
 def build_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated profiles table and return it as written."""
-    path = output_dir(spark, "profiles", root)
-    sinks.write_table(profiles_of(spark, root), path, mode="overwrite")
-    return sinks.read_written(spark, path, profiles.PROFILE_COLUMNS)
+    return sinks.save(profiles_of(spark, root), output_dir(spark, "profiles", root)).select(*profiles.PROFILE_COLUMNS)
 
 
 def profile_tag_shares(spark: SparkSession, root: str) -> DataFrame:

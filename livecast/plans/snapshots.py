@@ -15,7 +15,7 @@ from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
 from livecast.operators import sessions
 from livecast.plans import duckdb_sql as q
-from livecast.session import checkpoint_dir, fresh_dir, output_dir
+from livecast.session import checkpoint_dir, output_dir
 from livecast.sources import sinks, tables
 
 ENDED_COLUMNS = [
@@ -45,13 +45,13 @@ def ended_sessions(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -
 
 
 def ended_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    """Ended sessions appended to a table partitioned by UTC end date.
+    """Ended sessions, added to a table partitioned by UTC end date.
 
-    Returns the rows as written.
+    Returns the table as stored. Days in this result replace their earlier
+    version, so a rerun adds nothing twice.
     """
-    path = fresh_dir(spark, "ended_broadcasts")
-    sinks.append_daily(ended_sessions(spark, root), path, "_custom_ended_at")
-    return sinks.read_written(spark, path, ENDED_COLUMNS)
+    path = output_dir(spark, "ended_broadcasts", root)
+    return sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at").select(*ENDED_COLUMNS)
 
 
 def daily_end_files(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +61,7 @@ def daily_end_files(spark: SparkSession, root: str) -> DataFrame:
     day's rows twice.
     """
     path = output_dir(spark, "daily_end_files", root)
-    sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at")
-    written = spark.read.parquet(path)
+    written = sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at")
     return written.groupBy("day").agg(
         F.count("*").alias("sessions"),
         F.count_distinct("user_id").alias("broadcasters"),

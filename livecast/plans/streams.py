@@ -78,10 +78,8 @@ def curate_streams(spark: SparkSession, root: str) -> DataFrame:
     the table as written.
     """
     table = curated(spark, root)
-    path = output_dir(spark, "curated_streams", root)
-    sinks.write_table(table, path, partition_by=["cohort"], mode="overwrite")
-    written = sinks.read_written(spark, path, curate.CURATED_STREAM_COLUMNS)
-    write_csv(written, output_dir(spark, "curated_streams_csv", root), mode="overwrite")
+    written = sinks.save(table, output_dir(spark, "curated_streams", root), ["cohort"])
+    write_csv(written, sinks.new_version(output_dir(spark, "curated_streams_csv", root)))
     before = curate.surplus(tables.stream_ends(spark, root), "id", ["cohort"]).select(
         "cohort", F.col("surplus").alias("before")
     )
@@ -225,9 +223,7 @@ def time_grid(spark: SparkSession, root: str) -> DataFrame:
 def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasts overlapping each five-minute bucket, per cohort; written as a series table."""
     curve = series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S)
-    path = output_dir(spark, "concurrency_curve", root)
-    sinks.write_table(curve, path, partition_by=["cohort"], mode="overwrite")
-    return sinks.read_written(spark, path, ["cohort", "i", "point", "live"])
+    return sinks.save(curve, output_dir(spark, "concurrency_curve", root), ["cohort"])
 
 
 def concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:

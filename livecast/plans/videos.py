@@ -56,9 +56,7 @@ def video_duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
 def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated videos table and log surplus rows before and after."""
     table = curated_videos(spark, root)
-    path = output_dir(spark, "curated_videos", root)
-    sinks.write_table(table, path, mode="overwrite")
-    written = sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
+    written = sinks.save(table, output_dir(spark, "curated_videos", root))
     before = curate.surplus(tables.video_listings(spark, root), "id").select(F.col("surplus").alias("before"))
     after = curate.surplus(written, "id").select(F.col("surplus").alias("after"))
     report = before.crossJoin(after).first()  # two one-row counts
@@ -132,11 +130,8 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-broadcaster coverage statistics table."""
-    path = output_dir(spark, "user_stats", root)
-    sinks.write_table(coverage(spark, root), path, mode="overwrite")
-    return sinks.read_written(
-        spark, path, ["user_id", "user_login", "user_name", "vtuber_tag_percentage", "stream_number"]
-    )
+    columns = ["user_id", "user_login", "user_name", "vtuber_tag_percentage", "stream_number"]
+    return sinks.save(coverage(spark, root), output_dir(spark, "user_stats", root)).select(*columns)
 
 
 def archive_end_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -186,39 +181,27 @@ def stream_number_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_videos_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each listing day into the curated videos table, in date order.
+    """Merge the listing days not merged yet into the stored curated videos table.
 
-    Each merged state is written as its own version folder, which also cuts
-    the lineage between days. Merging a day twice changes nothing, since
-    the merge keeps the best row per video.
+    New rows and the current table are picked from in one aggregation: the
+    best row per video wins, so merging a day twice changes nothing. That
+    makes it safe to note the merged days only after the table is stored.
+    Rows without a listing day are merged on every run.
     """
     listings = tables.video_listings(spark, root)
-    days = [r["listing_day"] for r in listings.select("listing_day").distinct().orderBy("listing_day").collect()]
-    base = output_dir(spark, "curated_videos_incremental", root)
-    current = None
-    for day in days:
-        current = merge_listing_day(spark, current, listings.where(F.col("listing_day") == F.lit(day)), base, str(day))
-    columns = ["id", "stream_id", "user_id", "view_count", "type", "created_at", "duration_s", "listing_day"]
-    if current is None:
-        return curate.latest_videos(listings.limit(0)).select(*columns)
-    return current.select(*columns)
-
-
-def merge_listing_day(
-    spark: SparkSession, current: DataFrame | None, day_rows: DataFrame, base: str, day: str
-) -> DataFrame:
-    """Upsert one day's listing into the curated table and write the new version.
-
-    The day's typed rows and the current table are picked from in one
-    aggregation: the best row per video wins, so merging a day twice
-    changes nothing.
-    """
-    incoming = curate.typed_videos(day_rows).where(F.col("id").isNotNull()).select(*curate.CURATED_VIDEO_COLUMNS)
-    rows = incoming if current is None else current.unionByName(incoming)
-    merged = curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
-    path = f"{base}/version={day}"
-    sinks.write_table(merged, path, mode="overwrite")
-    return sinks.read_written(spark, path, curate.CURATED_VIDEO_COLUMNS)
+    path = output_dir(spark, "curated_videos_incremental", root)
+    current, merged = sinks.latest(spark, path), sinks.latest(spark, f"{path}_days")
+    if merged is not None:
+        listings = listings.join(F.broadcast(merged), "listing_day", "left_anti")  # one row per day
+    if current is None or listings.limit(1).count():
+        rows = curate.typed_videos(listings).where(F.col("id").isNotNull()).select(*curate.CURATED_VIDEO_COLUMNS)
+        if current is not None:
+            rows = current.unionByName(rows)
+        best = curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
+        current = sinks.save(best, path)
+        days = listings.select("listing_day").where("listing_day is not null").distinct()
+        sinks.save(days if merged is None else days.union(merged), f"{path}_days")
+    return current.select("id", "stream_id", "user_id", "view_count", "type", "created_at", "duration_s", "listing_day")
 
 
 # Reference SQL (DuckDB) for the jobs above, over the stored tables.

@@ -72,19 +72,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A folder for table ``name`` built from ``source``, new to this run of the process.
+    """The folder of table ``name``.
 
-    The base is ``livecast.output.dir`` when set, else the checkpoint
-    folder. Jobs only ever overwrite folders under their own run.
+    With ``livecast.output.dir`` set it is always the same, so that later runs
+    find what earlier ones wrote. Otherwise it lies in the checkpoint folder,
+    is new to this process, and differs by ``source``.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if base:
+        return f"{base.rstrip('/')}/{name}"
     suffix = "" if source is None else "-" + hashlib.sha1(source.encode()).hexdigest()[:10]
-    return f"{base.rstrip('/')}/livecast-run-{_RUN_ID}/{name}{suffix}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/livecast-run-{_RUN_ID}/{name}{suffix}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A folder path no earlier call has returned, for one job's output."""
-    return output_dir(spark, f"{name}-{uuid.uuid4().hex[:8]}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/livecast-run-{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
 
 
 def table_path(root: str, name: str) -> str:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from livecast.functions.times import utc_date
 
@@ -24,33 +28,54 @@ def write_table(
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by this package back, columns in the given order."""
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at ``path``, oldest first."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return []
+    found = [status.getPath() for status in files.listStatus(folder) if status.isDirectory()]
+    names = [p for p in found if p.getName().startswith("version=") and files.exists(hadoop.Path(p, "_SUCCESS"))]
+    return sorted(p.toString() for p in names)
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of the table at ``path``; names sort by time."""
+    return f"{path.rstrip('/')}/version={time.time_ns():020d}"
 
 
-def append_daily(df: DataFrame, path: str, time_col: str, day_col: str = "day") -> None:
-    """Append rows under one folder per UTC date of ``time_col``.
+def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and read it back.
 
-    Only the days present in ``df`` are touched; each day folder has the
-    same fixed schema.
+    Results of earlier calls stay readable, and readers see a version only
+    once it is complete. Old versions are never removed here.
     """
-    df.withColumn(day_col, utc_date(time_col)).write.mode("append").partitionBy(day_col).parquet(path)
+    target = new_version(path)
+    write_table(df, target, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, if there is one."""
+    found = versions(spark, path)
+    return spark.read.parquet(found[-1]) if found else None
 
 
-def replace_days(df: DataFrame, path: str, time_col: str, day_col: str = "day") -> None:
-    """Write one folder per UTC date, replacing only those days.
+def replace_days(df: DataFrame, path: str, time_col: str, day_col: str = "day") -> DataFrame:
+    """Write ``df`` under one folder per UTC date of ``time_col`` and return the whole table.
 
-    Dynamic partition overwrite makes a rerun after a stop rewrite a day
-    instead of adding its rows twice.
+    Of each day the newest version counts, so a rerun replaces its days and
+    leaves all others as they are.
     """
-    (
-        df.withColumn(day_col, utc_date(time_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    dated = df.withColumn(day_col, utc_date(time_col))
+    write_table(dated, new_version(path), [day_col])
+    schema = T.StructType([*dated.schema.fields, T.StructField("version", T.StringType())])
+    everything = df.sparkSession.read.schema(schema).option("basePath", path).parquet(*versions(df.sparkSession, path))
+    newest = everything.groupBy(F.col(day_col).alias("_day")).agg(F.max("version").alias("_version"))
+    # One row per day.
+    current = F.col(day_col).eqNullSafe(F.col("_day")) & (F.col("version") == F.col("_version"))
+    return everything.join(F.broadcast(newest), current).select(*dated.columns)
 
 
 def write_day_once(df: DataFrame, path: str, day: str, day_col: str = "day") -> str:

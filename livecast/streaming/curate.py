@@ -90,11 +90,10 @@ def start_curated_streams(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_changes(batch, batch_id, out)
-        if curve_out is not None:
-            rewrite_curves(batch, batch_id, out, curve_out, step_s)
+        if not batch.isEmpty():
+            write_changes(batch, batch_id, out)
+            if curve_out is not None:
+                rewrite_curves(batch, batch_id, out, curve_out, step_s)
 
     writer = (
         best_rows_stream(stream_ends)

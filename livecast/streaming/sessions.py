@@ -5,7 +5,8 @@ clock: one second per poll, from a fixed origin. The poll log streams
 alongside the snapshots, one heartbeat per successful poll, so polls with
 no tagged rows still advance the clock. Snapshot rows may land after rows
 of up to ``lateness`` later polls; the watermark waits that long (plus the
-miss count) before a session is final, so late rows are never dropped.
+miss count) before a session is final. Rows later than that no longer change
+sessions; the batch job over the stored snapshots counts them.
 
 When the collector stops, it writes a closing record for its last poll.
 That record moves the clock just past the last poll, so sessions whose end
@@ -155,9 +156,8 @@ def start_ended_sessions(
     stream = ended_sessions_stream(snapshots, polls, lateness, misses)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        stamp_and_write(batch, batch_id, spark.read.parquet(poll_log_path), out)
+        if not batch.isEmpty():
+            stamp_and_write(batch, batch_id, spark.read.parquet(poll_log_path), out)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
@@ -170,74 +170,56 @@ def read_ended(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*ENDED_COLUMNS)
 
 
-def poll_metrics_stream(
-    snapshots: DataFrame,
-    polls: DataFrame,
-    lateness: int = 40,
-    tag_id: str = TARGET_TAG_ID,
-    word: str = TAG_WORD,
-) -> DataFrame:
-    """Streaming per-poll status: rows listed, tagged rows, tagged broadcasts.
+def write_poll_counts(batch: DataFrame, batch_id: int, path: str, tag_id: str, word: str) -> None:
+    """Store a micro-batch's listed and tagged rows per poll and broadcast under its batch id.
 
-    First per (poll, id), then per poll, both on the poll clock in append
-    mode: a poll's row is emitted once, after its late rows have arrived.
-    Heartbeats give polls without rows their zero counts and poll time.
+    A replayed batch rewrites its own folder.
     """
-    tag = is_tagged("tag_ids", "tags", tag_id, word)
-    rows = snapshots.select(
-        "poll_seq", "id",
-        clock_of("poll_seq").alias("clock"),
-        F.lit(1).alias("listed"),
-        tag.cast("int").alias("tagged"),
-        F.lit(None).cast("timestamp").alias("polled_at"),
-        F.lit(0).alias("closing"),
-    )
-    delay = lateness + 1
-    beats = poll_clock(polls, 2 * delay + 2).select(
-        "poll_seq",
-        F.lit(HEARTBEAT_ID).cast("long").alias("id"),
-        "clock",
-        F.lit(0).alias("listed"),
-        F.lit(0).alias("tagged"),
-        "polled_at",
-        "closing",
-    )
-    clocked = rows.unionByName(beats).withWatermark("clock", f"{delay} seconds")
-    per_id = clocked.groupBy("clock", "poll_seq", "id").agg(
-        F.sum("listed").alias("listed"),
-        F.sum("tagged").alias("tagged"),
-        F.max("polled_at").alias("polled_at"),
-        F.max("closing").alias("closing"),
-    )
-    return per_id.groupBy("clock", "poll_seq").agg(
-        F.max("polled_at").alias("polled_at"),
-        F.max("closing").alias("closing"),
-        F.sum("listed").cast("long").alias("listed_rows"),
-        F.sum("tagged").cast("long").alias("tagged_rows"),
-        F.count_if(F.col("tagged") > 0).alias("tagged_broadcasts"),
-    ).where(F.col("polled_at").isNotNull() & (F.col("closing") == 0)).select(
-        "poll_seq", "polled_at", "listed_rows", "tagged_rows", "tagged_broadcasts"
+    tagged = is_tagged("tag_ids", "tags", tag_id, word)
+    counts = batch.groupBy("poll_seq", "id").agg(F.count("*").alias("listed"), F.count_if(tagged).alias("tagged"))
+    (
+        counts.withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
     )
 
 
 def start_poll_metrics(
     snapshots: DataFrame,
-    polls: DataFrame,
     out: str,
     checkpoint: str,
-    lateness: int = 40,
+    tag_id: str = TARGET_TAG_ID,
+    word: str = TAG_WORD,
     trigger: dict | None = None,
-    state_partitions: int | None = None,
-    state_store: str | None = None,
 ) -> StreamingQuery:
-    """Run :func:`poll_metrics_stream` into a parquet table (exactly-once file sink)."""
-    writer = (
-        poll_metrics_stream(snapshots, polls, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Keep the counts behind the per-poll status at ``out`` while snapshots arrive.
+
+    Nothing waits and nothing is discarded: however late a row comes, reading
+    with :func:`read_poll_metrics` adds it to its poll.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_poll_counts(batch, batch_id, out, tag_id, word)
+
+    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
         writer = writer.trigger(**trigger)
-    return common.start(snapshots.sparkSession, writer, state_partitions, state_store)
+    return common.start(snapshots.sparkSession, writer)
+
+
+def read_poll_metrics(spark: SparkSession, out: str, polls: DataFrame) -> DataFrame:
+    """Per poll of the log: rows listed, tagged rows and tagged broadcasts so far."""
+    schema = "poll_seq long, id long, listed long, tagged long, batch long"
+    per_id = spark.read.schema(schema).parquet(out).groupBy("poll_seq", "id").agg(
+        F.sum("listed").alias("listed"), F.sum("tagged").alias("tagged")
+    )
+    counts = per_id.groupBy("poll_seq").agg(
+        F.sum("listed").alias("listed_rows"),
+        F.sum("tagged").alias("tagged_rows"),
+        F.count_if(F.col("tagged") > 0).alias("tagged_broadcasts"),
+    )
+    return polls.select("poll_seq", "polled_at").join(counts, "poll_seq", "left").fillna(
+        0, ["listed_rows", "tagged_rows", "tagged_broadcasts"]
+    )

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 import rows as R
 from livecast.operators import curate, fetches
 from livecast.plans import fetches as fetch_jobs
+from livecast.plans import snapshots as snapshot_jobs
+from livecast.plans import streams as stream_jobs
+from livecast.plans import videos as video_jobs
 from livecast.sources import tables
 from livecast.sources.csv_files import read_csv, read_daily_csv, write_csv
-from livecast.sources.sinks import replace_days, write_day_once
+from livecast.sources.sinks import replace_days, versions, write_day_once
 
 
 def _video(vid, stream_id="absent"):
@@ -91,9 +94,10 @@ def test_day_folders_written_once_and_replaced(spark, scratch):
     assert spark.read.parquet(target).count() == 1
 
     days = os.path.join(scratch, "days")
-    replace_days(df, days, "t")
-    replace_days(df, days, "t")
-    assert spark.read.parquet(days).where(F.col("day") == "2025-03-03").count() == 1
+    replace_days(df.withColumn("t", F.col("t") + F.expr("interval 1 day")), days, "t")
+    first = replace_days(df, days, "t")
+    again = replace_days(df, days, "t")
+    assert first.count() == again.count() == 2
 
 
 def test_daily_csv_layouts_read_by_name(spark, data_dir, scratch):
@@ -125,3 +129,36 @@ def test_one_attempt_per_user_written_once(spark, scratch):
     again = fetch_jobs.complete_user_videos(spark, root)
     assert sorted((r["attempt"], r["id"]) for r in first.collect()) == [(1, 10)]
     assert again.count() == first.count() == 1
+
+
+def _stored_tables(spark, folder, **frames):
+    for name, df in frames.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_tables_outlive_a_run_and_merge_only_new_days(spark, scratch):
+    def listing(views, day):
+        return R.video(1, "2025-02-01T00:00:00Z", "1h", views=views, day=dt.date(2025, 3, day))
+
+    one = spark.createDataFrame([listing(5, 1)], R.VIDEO_SCHEMA)
+    two = spark.createDataFrame([listing(900, 1), listing(7, 2)], R.VIDEO_SCHEMA)
+    roots = [_stored_tables(spark, os.path.join(scratch, f"root{i}"), video_listings=t) for i, t in enumerate((one, two))]
+    spark.conf.set("livecast.output.dir", os.path.join(scratch, "tables"))
+    try:
+        first = video_jobs.curate_videos_incremental(spark, roots[0])
+        second = video_jobs.curate_videos_incremental(spark, roots[1])  # finds the first day merged already
+        third = video_jobs.curate_videos_incremental(spark, roots[1])
+        assert [[r.view_count for r in t.collect()] for t in (first, second, third)] == [[5], [7], [7]]
+        assert len(versions(spark, os.path.join(scratch, "tables", "curated_videos_incremental"))) == 2
+    finally:
+        spark.conf.unset("livecast.output.dir")
+
+
+def test_jobs_over_empty_tables_give_empty_results(spark, scratch):
+    root = _stored_tables(
+        spark, scratch, live_snapshots=spark.createDataFrame([], R.SNAPSHOT_SCHEMA),
+        poll_log=spark.createDataFrame([], R.POLL_SCHEMA), stream_ends=spark.createDataFrame([], R.STREAM_END_SCHEMA),
+    )
+    for job in (snapshot_jobs.ended_broadcasts, snapshot_jobs.daily_end_files, stream_jobs.curate_streams, stream_jobs.concurrency_curve):
+        assert job(spark, root).count() == 0

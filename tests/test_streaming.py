@@ -63,8 +63,7 @@ def test_ended_sessions_and_poll_metrics_stream_equal_batch(spark, scratch):
     def start_both():
         s, p = streams()
         q1 = session_stream.start_ended_sessions(spark, s, p, poll_log, out, ckpt, lateness=6)
-        s2, p2 = streams()
-        q2 = session_stream.start_poll_metrics(s2, p2, m_out, m_ckpt, lateness=6)
+        q2 = session_stream.start_poll_metrics(streams()[0], m_out, m_ckpt)
         return _Both(q1, q2)
 
     _run(spark, scratch, start_both, land, len(files))
@@ -77,7 +76,7 @@ def test_ended_sessions_and_poll_metrics_stream_equal_batch(spark, scratch):
     assert all(r["_custom_ended_at"] == times[r["last_poll_seq"]] for r in got)
 
     metrics = {r["poll_seq"]: (r["listed_rows"], r["tagged_rows"], r["tagged_broadcasts"])
-               for r in spark.read.parquet(m_out).collect()}
+               for r in session_stream.read_poll_metrics(spark, m_out, polls_all).collect()}
     assert set(metrics) == set(range(13))
     assert metrics[3] == (2, 1, 1) and metrics[1] == (3, 3, 2) and metrics[12] == (0, 0, 0)
 
@@ -160,3 +159,21 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     on_base = curate_stream.read_curated(spark, out, base=base)
     assert full.exceptAll(on_base).count() == 0 and on_base.exceptAll(full).count() == 0
     assert {r["id"]: r["viewer_count"] for r in on_base.collect()} == {1: 8, 2: 1}
+
+
+def test_rows_a_hundred_polls_late_still_count(spark, scratch):
+    landing, out = os.path.join(scratch, "late"), os.path.join(scratch, "late-counts")
+
+    def land(name, polls):
+        spark.createDataFrame([R.sighting(p, 7) for p in polls], R.SNAPSHOT_SCHEMA).write.parquet(f"{landing}/{name}")
+
+    land("first", range(100, 110))
+    stream = spark.readStream.schema(R.SNAPSHOT_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    query = session_stream.start_poll_metrics(stream, out, os.path.join(scratch, "late-checkpoint"))
+    query.processAllAvailable()
+    land("late", [3, 100])
+    query.processAllAvailable()
+    query.stop()
+    found = {r.poll_seq: (r.listed_rows, r.tagged_broadcasts)
+             for r in session_stream.read_poll_metrics(spark, out, R.polls(spark, 110)).collect()}
+    assert found[3] == (1, 1) and found[100] == (2, 1) and found[101] == (1, 1) and found[4] == (0, 0)
