@@ -46,12 +46,13 @@ def _boolean(c: Column) -> Column:
     return F.when(lowered == "true", True).when(lowered == "false", False)
 
 
-def typed_stream_ends(raw: DataFrame) -> DataFrame:
+def typed_stream_ends(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Conform stored stream-end rows to typed columns, one row per input row.
 
     Works on the parquet layout (ids typed, times and lists as text) and on
     all-string rows read from daily CSV files of either header layout.
     ``_custom_ended_at`` becomes ``ended_at``; ``end_day`` is its UTC date.
+    The columns in ``keep`` are passed on as they are.
     """
     ended = _typed(raw, "_custom_ended_at", utc_timestamp, T.TimestampType())
     return raw.select(
@@ -71,6 +72,7 @@ def typed_stream_ends(raw: DataFrame) -> DataFrame:
         F.col("cohort"),
         _typed(raw, "file_day", lambda c: F.try_to_date(c, "yyyy-MM-dd"), T.DateType()).alias("file_day"),
         utc_date(ended).alias("end_day"),
+        *(keep or []),
     )
 
 

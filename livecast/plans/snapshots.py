@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livecast.config import MISSED_POLLS
+from livecast.config import GRID_STEP_S, MISSED_POLLS
 from livecast.functions.parse import utc_timestamp
 from livecast.functions.tags import is_tagged
 from livecast.functions.times import utc_date
@@ -219,6 +219,58 @@ def repeated_in_poll(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audience_curve(spark: SparkSession, root: str, step_s: int = GRID_STEP_S) -> DataFrame:
+    """Tagged broadcasts and their total viewers in each time bucket since the first poll.
+
+    A broadcast counts once a bucket, with its largest audience there, however
+    many polls listed it. Buckets without tagged broadcasts have zeros.
+    """
+    polls = tables.polls(spark, root)
+    start = F.broadcast(polls.agg(F.min("polled_at").alias("t0")))  # one row
+    bucket = F.floor((F.unix_micros("polled_at") - F.unix_micros("t0")) / (step_s * 1_000_000))
+    placed = polls.join(start).withColumn("i", bucket)
+    rows = sessions.tagged(tables.snapshots(spark, root)).select("poll_seq", "id", "viewer_count")
+    audience = (
+        rows.join(placed.select("poll_seq", "i"), "poll_seq")
+        .groupBy("i", "id").agg(F.max("viewer_count").alias("viewers"))
+        .groupBy("i").agg(F.count("*").alias("live"), F.sum("viewers").alias("viewers"))
+    )
+    ends = placed.groupBy("t0").agg(F.max("i").alias("n"))
+    axis = ends.select("t0", F.explode(F.sequence(F.lit(0).cast("long"), "n")).alias("i"))
+    point = F.timestamp_micros(F.unix_micros("t0") + F.col("i") * step_s * 1_000_000)
+    return (
+        axis.join(placed.groupBy("i").agg(F.count("*").alias("polls")), "i", "left")
+        .join(audience, "i", "left")
+        .select("i", point.alias("point"), "polls", "live", "viewers")
+        .fillna(0, ["polls", "live", "viewers"])
+    )
+
+
+def session_length_by_game(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -> DataFrame:
+    """Per category of the last sighting: ended tagged sessions, and the exact median
+    and 90th percentile of their length in polls and in seconds."""
+    polls = tables.polls(spark, root)
+    rows = sessions.tagged(tables.snapshots(spark, root))
+    per_poll = rows.groupBy("id", "poll_seq").agg(F.max(F.struct("page_no", "pos", "game_id"))["game_id"].alias("game_id"))
+    checkpoint_dir(spark)
+    found = (
+        sessions.assign_sessions(per_poll.checkpoint(), misses)
+        .groupBy("id", F.col("session_start").alias("first")).agg(F.max(F.struct("poll_seq", "game_id")).alias("last"))
+        .join(F.broadcast(sessions.max_poll(polls)), F.col("last.poll_seq") + misses <= F.col("max_poll"))
+    )
+    times = polls.select("poll_seq", F.unix_seconds("polled_at").alias("at"))
+    timed = (
+        found.join(times.select(F.col("poll_seq").alias("first"), F.col("at").alias("from")), "first", "left")
+        .join(times.select(F.col("poll_seq").alias("_last"), F.col("at").alias("to")), F.col("last.poll_seq") == F.col("_last"), "left")
+        .select("last.game_id", (F.col("last.poll_seq") - F.col("first") + 1).alias("polls"), (F.col("to") - F.col("from")).alias("seconds"))
+    )
+    exact = [
+        F.expr(f"percentile_disc({p}) within group (order by {c})").cast("long").alias(f"p{round(100 * p)}_{c}")
+        for c in ("polls", "seconds") for p in (0.5, 0.9)
+    ]
+    return timed.groupBy("game_id").agg(F.count("*").alias("sessions"), *exact)
+
+
 def game_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Categories of tagged sightings: sightings, broadcasts, broadcasters, audience.
 

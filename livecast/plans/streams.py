@@ -19,7 +19,7 @@ from livecast.operators import curate, series, sessions
 from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
 from livecast.sources import sinks, tables
-from livecast.sources.csv_files import write_csv
+from livecast.sources.csv_files import read_daily_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,28 @@ def stream_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return curate.parse_failures(tables.stream_ends(spark, root))
 
 
+def load_daily_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the collectors' daily CSV files into one typed table; report what each file held.
+
+    ``path`` holds a folder ``cohort=<name>/file_day=<date>`` for each file.
+    Columns are matched by name, so both header layouts fit. Files without a
+    ``user_id`` column are skipped.
+    """
+    raw = read_daily_csv(spark, path, required=("id", "user_id"), header_col="header")
+    if raw is None:
+        raise FileNotFoundError(f"no daily CSV file with a user_id column under {path}")
+    named = F.array_contains(F.split("header", ","), "is_mature")
+    typed = curate.typed_stream_ends(raw.withColumn("has_is_mature", named), ["has_is_mature"])
+    loaded = sinks.save(typed, output_dir(spark, "loaded_stream_ends", path))
+    return loaded.groupBy("cohort", "file_day", "has_is_mature").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("id").alias("broadcasts"),
+        F.count("ended_at").alias("ended"),
+        F.max("ended_at").alias("last_end"),
+        F.count_if("is_mature").alias("mature"),
+    )
+
+
 def stream_duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surplus rows per cohort before and after compaction."""
     raw = tables.stream_ends(spark, root)

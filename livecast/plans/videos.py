@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from livecast.config import COHORT_NEW
 from livecast.functions.parse import duration_seconds
+from livecast.functions.times import utc_date
 from livecast.operators import curate, metrics, series
 from livecast.plans import duckdb_sql as q
 from livecast.plans.streams import curated
@@ -91,7 +92,7 @@ def top_broadcasters_by_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    streams = curated(spark, root)
+    streams = curated(spark, root, "started_at")
     window = metrics.observation_window(streams)
     return metrics.archives_in_window(curated_videos(spark, root), window), streams
 
@@ -123,6 +124,16 @@ def video_stream_matches(spark: SparkSession, root: str) -> DataFrame:
     return _matched(spark, root).select("id", "user_id", "stream_id", "tagged")
 
 
+def coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of creation: long in-window archives and the share matched
+    to recorded tagged broadcasts. Low shares show when the collector was blind."""
+    return _matched(spark, root).groupBy(utc_date("created_at").alias("day")).agg(
+        F.count("*").alias("archives"),
+        F.count_if("tagged").alias("matched"),
+        (F.count_if("tagged") / F.count("*")).alias("matched_share"),
+    )
+
+
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per broadcaster: tag coverage of long in-window archives and their number."""
     return metrics.tag_coverage(_matched(spark, root))

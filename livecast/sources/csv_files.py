@@ -74,12 +74,14 @@ def read_daily_csv(
     path: str,
     required: tuple[str, ...] = ("id",),
     suffix: str = "csv",
+    header_col: str | None = None,
 ) -> DataFrame | None:
     """Read every ``*csv`` file under ``path``, each under its own header.
 
     All values are strings. Files whose header lacks a ``required`` column
-    are skipped, as are files with other suffixes. Returns None when no
-    file qualifies.
+    are skipped, as are files with other suffixes. Folders named like
+    ``cohort=a`` under ``path`` become columns. With ``header_col``, each row
+    carries the header of its file. Returns None when no file qualifies.
     """
     headers = file_headers(spark, path, suffix).collect()
     groups: dict[str, list[str]] = defaultdict(list)
@@ -92,7 +94,8 @@ def read_daily_csv(
         if not set(required) <= set(names):
             continue
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        frames.append(spark.read.options(**CSV_OPTIONS).schema(schema).csv(sorted(files)))
+        frame = spark.read.options(**CSV_OPTIONS).option("basePath", path).schema(schema).csv(sorted(files))
+        frames.append(frame.withColumn(header_col, F.lit(header)) if header_col else frame)
     if not frames:
         return None
     return union_by_name(frames)
