@@ -92,7 +92,7 @@ def top_broadcasters_by_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    streams = curated(spark, root, "started_at")
+    streams = curated(spark, root, "started_at", "ended_at")
     window = metrics.observation_window(streams)
     return metrics.archives_in_window(curated_videos(spark, root), window), streams
 
