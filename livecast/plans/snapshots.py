@@ -75,13 +75,17 @@ def poll_metrics(spark: SparkSession, root: str, misses: int = MISSED_POLLS) ->
     """
     snaps = tables.snapshots(spark, root)
     polls = tables.polls(spark, root)
-    tag = is_tagged()
-    counts = snaps.groupBy("poll_seq").agg(
-        F.count("*").alias("listed_rows"),
-        F.count_if(tag).alias("tagged_rows"),
-        F.count_distinct(F.when(tag, F.col("id"))).alias("tagged_broadcasts"),
+    # One narrow table of broadcasts per poll feeds every count, so the snapshots are scanned once.
+    checkpoint_dir(spark)
+    listed = snaps.groupBy("poll_seq", "id").agg(
+        F.count("*").alias("rows"), F.count_if(is_tagged()).alias("tagged")
+    ).checkpoint()
+    counts = listed.groupBy("poll_seq").agg(
+        F.sum("rows").alias("listed_rows"),
+        F.sum("tagged").alias("tagged_rows"),
+        F.count_if(F.col("tagged") > 0).alias("tagged_broadcasts"),
     )
-    per_poll = sessions.tagged(snaps).select("id", "poll_seq").distinct()
+    per_poll = listed.where("tagged > 0").select("id", "poll_seq")
     ends = sessions.ended_sightings(per_poll, polls, misses) \
         .groupBy((F.col("poll_seq") + misses).alias("poll_seq")).agg(F.count("*").alias("ended"))
     return polls.join(counts, "poll_seq", "left").join(ends, "poll_seq", "left").select(
