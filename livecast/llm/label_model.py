@@ -23,9 +23,7 @@ MAX_LABELLERS = 10
 # hardly ever fail it. It weighs as much as PRIOR_ROWS rows of data.
 CAUGHT, FALSE_ALARMS, GOOD_SHARE = 0.2, 0.001, 0.8
 PRIOR_ROWS = 20.0
-# No labeller may explain its bad votes as errors on more than this share of good rows. Without the
-# limit, faults that several labellers see would form a class of their own and the rest pass as good.
-MAX_FALSE_ALARMS = 0.001
+COMPARED_ROWS = 30  # rows that one labeller finds bad, to tell from them how often another misfires
 
 
 def vote(value: Column, good_up_to: float, bad_from: float) -> Column:
@@ -33,6 +31,11 @@ def vote(value: Column, good_up_to: float, bad_from: float) -> Column:
     return F.when(value <= good_up_to, 1).when(value >= bad_from, -1).otherwise(0)
 
 
+def any_of(*votes: Column) -> Column:
+    """One vote of labellers that see the same fault: bad when any says so, else good when any does."""
+    return F.when(F.least(*votes) < 0, -1).otherwise(F.greatest(*votes))
+
+
 @dataclass
 class LabelModel:
     """Share of good rows, and of each labeller's votes that are bad, on bad and on good rows."""
@@ -55,10 +58,27 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
+def _most_false_alarms(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each labeller can misfire, judged on rows that others find bad.
+
+    A labeller that misfires does so on rows of every kind. One whose bad votes
+    stay away from the rows that some other labeller finds bad doesn't misfire:
+    it sees a fault of its own, however seldom others agree. Where there is
+    too little to compare, the starting belief holds.
+    """
+    failed, voted = (votes < 0).astype(float), (votes != 0).astype(float)
+    found = (failed * counts[:, None]).T
+    compared = found @ voted
+    rates = (found @ failed + PRIOR_ROWS * FALSE_ALARMS) / (compared + PRIOR_ROWS)
+    usable = (compared >= COMPARED_ROWS) & ~np.eye(votes.shape[1], dtype=bool)
+    return np.where(usable.any(0), np.where(usable, rates, 1.0).min(0), FALSE_ALARMS)
+
+
 def fit(names: list[str], votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> LabelModel:
     """Expectation-maximisation over distinct combinations of votes and their counts."""
     n = len(names)
     model = LabelModel(names, GOOD_SHARE, np.full(n, CAUGHT), np.full(n, FALSE_ALARMS))
+    most = _most_false_alarms(votes, counts)
     for _ in range(rounds if len(votes) else 0):
         good = model.posterior(votes) * counts
         bad = counts - good
@@ -67,7 +87,7 @@ def fit(names: list[str], votes: np.ndarray, counts: np.ndarray, rounds: int = 2
         alarms = (good @ failed + PRIOR_ROWS * FALSE_ALARMS) / (good @ voted + PRIOR_ROWS)
         share = (good.sum() + PRIOR_ROWS * GOOD_SHARE) / (counts.sum() + PRIOR_ROWS)
         moved = np.abs(caught - model.caught).max()
-        model = LabelModel(names, float(share), caught, np.minimum(alarms, MAX_FALSE_ALARMS))
+        model = LabelModel(names, float(share), caught, np.minimum(alarms, most))
         if moved < 1e-7:
             break
     return model

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from livecast.llm.label_model import fit_labellers, vote
+from livecast.llm.label_model import any_of, fit_labellers, vote
 from livecast.llm.stored import stored
 from livecast.llm.text_metrics import text_metrics
 
@@ -32,9 +32,11 @@ def writing_rules() -> dict[str, Column]:
         "capitals": vote(_share("n_capitals", "n_letters", 20), 0.2, 0.5),
         "marks": vote(_share("n_marks", "n_words"), 0.1, 0.4),
         "digits": vote(_share("n_digits", "word_chars"), 0.1, 0.4),
-        "repeated passages": vote(_share("n_repeat_words", "n_words", 16), 0.1, 0.3),
-        "repeated lines": vote(_share("n_dup_lines", "n_lines", 5), 0.1, 0.5),
-        "stuttering": vote(_share("n_same_words", "n_words", 10), 0.05, 0.2),
+        "repetition": any_of(
+            vote(_share("n_repeat_words", "n_words", 16), 0.1, 0.3),
+            vote(_share("n_dup_lines", "n_lines", 5), 0.1, 0.5),
+            vote(_share("n_same_words", "n_words", 10), 0.05, 0.2),
+        ),
         "word length": vote(F.abs(_share("word_chars", "n_words") - 5.5), 2.5, 5.0),
     }
 

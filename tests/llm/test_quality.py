@@ -53,6 +53,24 @@ def test_label_model_recovers_accuracies():
     assert ((model.posterior(votes) >= 0.5) == good).mean() > 0.97
 
 
+def test_label_model_finds_the_rule_that_misfires():
+    rng = np.random.default_rng(7)
+    good = rng.random(100_000) < 0.85
+    alarms = np.array([0.1, *[0.001] * 7])
+    votes = np.where(rng.random((len(good), 8)) < np.where(good[:, None], alarms, 0.5), -1, 1)
+    rows, counts = np.unique(votes, axis=0, return_counts=True)
+    model = fit(list("abcdefgh"), rows, counts.astype(float))
+    assert abs(model.false_alarms[0] - 0.1) < 0.01
+    assert model.posterior(np.array([[-1, *[1] * 7]]))[0] > 0.95
+
+
+def test_label_model_trusts_rules_that_see_faults_of_their_own():
+    # The first rule never agrees with the next two, which often see the same fault.
+    rows = np.array([[1, 1, 1, 1, 1, 1], [-1, 1, 1, 1, 1, 1], [1, -1, -1, 1, 1, 1], [1, -1, 1, 1, 1, 1], [1, 1, -1, 1, 1, 1]])
+    model = fit(list("abcdef"), rows, np.array([8500.0, 700, 500, 200, 100]))
+    assert (model.posterior(rows) >= 0.5).tolist() == [True, False, False, False, False]
+
+
 def test_verdicts_agree_with_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     documents, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
