@@ -28,6 +28,8 @@ from livecast.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 BROADCAST_IDS = 1_000_000
+# Near-copies share at least this percentage of their runs of so many words.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near-copies; rows that repeat its id stay too."""
-    return _only(docs, near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id"))
+    groups = near_duplicate_groups(docs, words=COPY_WORDS, percent=COPY_PERCENT)
+    return _only(docs, groups.where("doc_id = component_id").select("doc_id"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-copies that each document belongs to."""
-    return near_duplicate_groups(read_table(spark, root, "documents"))
+    return near_duplicate_groups(read_table(spark, root, "documents"), words=4, percent=85)
 
 
 def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:

@@ -24,6 +24,14 @@ def test_stages(spark, data_dir):
     assert packed.where("start = 0").count() == docs.count()
 
 
+def test_a_copy_with_a_fifth_more_text_is_dropped(spark):
+    words = [f"word{i}" for i in range(480)]
+    rows = [(1, " ".join(words[:400])), (2, " ".join(words)), (3, " ".join(words[300:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_odd_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long, spans string"
     rows = [(i, t, None, s, None, None) for i, t, s in [(1, None, "a"), (2, "", None), (None, "a few words", None), (3, "a few words", "a"), (3, "a few words", "a")]]
