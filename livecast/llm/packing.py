@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -36,16 +37,22 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary in the rank file at ``path``, loaded once in each Python process.
 
-    Control tokens written out in a text are encoded as ordinary text.
+    The JSON file of the same name beside it lists the added tokens, such as
+    the end of a text. Written out in a text, each is encoded as its single id.
     """
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    for token in added:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
 def encode(path: str, text: str) -> bytes:
     """Token ids of ``text`` as little-endian 32-bit integers."""
-    return np.array(encoding(path).encode_ordinary(text), "<u4").tobytes()
+    return np.array(encoding(path).encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class OpenSequences:
@@ -132,7 +139,7 @@ def pack(
 ) -> DataFrame:
     """One row per piece of a document: where it lies, and its ``ids`` as little-endian 32-bit integers.
 
-    ``vocabulary_path`` must exist on every executor. Each document ends with
+    ``vocabulary_path`` and its JSON file must exist on every executor. Each document ends with
     ``end_id``; null and empty texts consist of it alone. Documents longer
     than a sequence are cut, and every id lies in exactly one piece.
     Repeated rows are packed as often as they occur.

@@ -14,15 +14,18 @@ from livecast.llm.packing import OpenSequences, encode, pack
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=60))
+@given(st.lists(st.text(max_size=20) | st.sampled_from(["<|endoftext|>", "<|endoftext", " ", "\n"]), max_size=6).map("".join))
 def test_ids_equal_those_of_the_full_tokenizer(text):
     assert np.frombuffer(encode(RANKS, text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_have_one_id():
+    assert np.frombuffer(encode(RANKS, "abc <|endoftext|> def"), "<u4").tolist() == [39305, 220, 50256, 825]
+
+
 @given(st.lists(st.integers(1, 64), max_size=200), st.integers(1, 8))
 def test_open_sequences_never_overflow(sizes, limit):
     windows, held = OpenSequences(64, limit, 5), collections.Counter()
