@@ -2,7 +2,7 @@
 
 Email, IP, card and phone numbers have forms of their own. Other identifiers
 (account keys, customer numbers) have none, but they are written in the same
-places: after the same few words. The forms and long hexadecimal keys are
+places: after the same one, two or three words. The forms and long hexadecimal keys are
 the seeds. Every word with digits is linked to the words before it; trust
 then flows back and forth over these links, from seeds to the contexts they
 occur in and from trusted contexts to all that occurs there. What trusted
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,15 +81,18 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, start: int) -> str:
-    """The last words before a place, in lower case; marks next to them count as words."""
-    words = text[max(0, start - CONTEXT_CHARS) : start].lower().split()
-    return " ".join(words[-CONTEXT_WORDS:])
+def _contexts(text: str, start: int) -> list[str]:
+    """The last word, two and three words before a place on its line, in lower case; marks next to them count as words."""
+    words = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2].lower().split()
+    return [" ".join(words[-n:]) for n in range(1, min(len(words), CONTEXT_WORDS) + 1)]
 
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """Context, identifier, start, end and whether it is a seed, for known data and other words with digits."""
-    found = [(_context(text, start), text[start:end], start, end, True) for start, _, end in known]
+    """Context, identifier, start, end and whether it is a seed, for known data and other words with digits.
+
+    Each is listed once for every context it has; the trust in them decides which counts.
+    """
+    found = [(c, text[start:end], start, end, True) for start, _, end in known for c in _contexts(text, start)]
     taken = sorted((start, end) for start, _, end in known)
     place, digit = 0, _DIGIT.search(text)
     while digit:
@@ -105,11 +109,25 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str,
             end = at + len(right) - len(right.lstrip(_WORD))
             word = text[start:end]
             if len(word) >= MIN_LENGTH and sum(c in string.digits for c in word) >= MIN_DIGITS:
-                found.append((_context(text, start), word, start, end, bool(_SEED.fullmatch(word))))
+                seed = bool(_SEED.fullmatch(word))
+                found += [(c, word, start, end, seed) for c in _contexts(text, start)]
         digit = _DIGIT.search(text, max(end, at + 1))
     return found
 
 
+def _plain_uses(text: str, found: list[tuple[str, str, int, int, bool]]) -> list[int]:
+    """How often each context stands before ordinary words of the text, given where it first occurs in ``found``."""
+    if not found:
+        return []
+    uses: Counter[str] = Counter()
+    for line in text.lower().split("\n"):
+        words = line.split()
+        for n in range(1, CONTEXT_WORDS + 1):
+            uses.update(map(" ".join, zip(*(words[k:] for k in range(n)))))
+    uses.subtract(c for c, *_ in found)
+    return [max(uses.pop(c, 0), 0) for c, *_ in found]
+
+
 _SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -117,6 +135,7 @@ def _read(id_field: T.StructField):
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
     seen = pa.struct([
         ("context", pa.string()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_()),
+        ("plain", pa.int32()),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +143,15 @@ def _read(id_field: T.StructField):
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 known = [fixed_forms(text or "") for text in part.column(1).to_pylist()]
-                words = [candidates(text or "", k) for text, k in zip(part.column(1).to_pylist(), known)]
+                words = []
+                for text, k in zip(part.column(1).to_pylist(), known):
+                    seen_here = candidates(text or "", k)
+                    words.append([(*w, n) for w, n in zip(seen_here, _plain_uses(text or "", seen_here))])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0), part.column(2),
                         pa.array([[dict(zip(("start", "kind", "end"), s)) for s in k] for k in known], pa.list_(span)),
-                        pa.array([[dict(zip(("context", "word", "start", "end", "seed"), w)) for w in ws] for ws in words], pa.list_(seen)),
+                        pa.array([[dict(zip(("context", "word", "start", "end", "seed", "plain"), w)) for w in ws] for ws in words], pa.list_(seen)),
                     ],
                     [id_field.name, "text_hash", "fixed", "words"],
                 )
@@ -137,7 +159,7 @@ def _read(id_field: T.StructField):
     schema = T.StructType([
         id_field, T.StructField("text_hash", T.LongType()),
         *T._parse_datatype_string(
-            f"fixed array<{_SPAN}>, words array<struct<context:string,word:string,start:int,end:int,seed:boolean>>"
+            f"fixed array<{_SPAN}>, words array<struct<context:string,word:string,start:int,end:int,seed:boolean,plain:int>>"
         ).fields,
     ])
     return run, schema
@@ -146,16 +168,19 @@ def _read(id_field: T.StructField):
 def trusted_contexts(words: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Contexts that mostly introduce identifiers, with their trust.
 
-    ``words`` has ``context``, ``word`` and ``seed``. A context is trusted by
-    the mean trust of the different words it introduces, a word by its most
-    trusted context; seeds always count fully. Two unknown words are added to
+    ``words`` has ``context``, ``word``, ``seed`` and ``plain``, how often the
+    context stands before ordinary words. A context is trusted by the mean
+    trust of the different words it introduces, ordinary ones included, a word
+    by its most trusted context; seeds always count fully. Two unknown words are added to
     every context, so that a few lucky finds don't make one trusted.
     """
-    links = checkpointed(words.groupBy("context", F.xxhash64("word").alias("word")).agg(F.max("seed").cast("double").alias("seed")))
+    links = checkpointed(words.groupBy("context", F.xxhash64("word").alias("word")).agg(
+        F.max("seed").cast("double").alias("seed"), F.sum("plain").alias("plain")
+    ))
     trust = F.col("seed")
     scored = links
     for turn in range(rounds):
-        contexts = scored.groupBy("context").agg((F.sum(trust) / (F.count("*") + 2)).alias("trust"), F.count("*").alias("n"))
+        contexts = scored.groupBy("context").agg((F.sum(trust) / (F.count("*") + F.sum("plain") + 2)).alias("trust"), F.count("*").alias("n"))
         contexts = checkpointed(contexts)
         if turn < rounds - 1:
             of_word = links.join(contexts, "context").groupBy("word").agg(F.max("trust").alias("word_trust"))
@@ -179,10 +204,10 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     contexts = checkpointed(trusted_contexts(words))
     new = F.struct("start", F.lit(KINDS.index("id")).alias("kind"), "end")
     more = (
-        words.where("context <> ''").join(broadcast_up_to(contexts, 100_000), "context")
+        words.join(broadcast_up_to(contexts, 100_000), "context")
         .join(found.select("row", "fixed"), "row")
         .where(~F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])))
-        .groupBy("row").agg(F.collect_list(new).alias("more"))
+        .groupBy("row").agg(F.collect_set(new).alias("more"))
     )
     spans = F.array_sort(F.concat("fixed", F.coalesce("more", F.array().cast(f"array<{_SPAN}>"))))
     return found.join(more, "row", "left").withColumn("spans", spans).select(id_col, "text_hash", "fixed", "spans")

@@ -59,6 +59,16 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert texts[23] == "<email> 20" and "<id> and after" in texts[3]
 
 
+def test_short_labels_reveal_identifiers_after_any_word(spark):
+    # Keys and numbers are made up.
+    words = ["red", "old", "new", "big", "low", "hot", "dry", "wet"]
+    rows = [(i, f"{word} API key: {i * 7919 + 1:032x} and after") for i, word in enumerate(words)]
+    rows += [(20, "thin API key: QX-77341-B, then"), (21, "Line\nAPI key: QX-77342-B"), (22, "API key:\nsold77341555 pieces")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", written("spans").alias("s")).collect()}
+    assert (spans[20], spans[21], spans[22]) == ("id:14:24", "id:14:24", "")
+
+
 def test_repeated_rows_and_no_rows(spark):
     # The address is made up.
     df = spark.createDataFrame([(None, "a@b.example"), (1, "a@b.example"), (1, "a@b.example"), (1, "")], "doc_id long, text string")
