@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from livecast.llm.label_model import fit_labellers
 from livecast.llm.quality_rules import writing_rules
 from livecast.llm.stored import stored
-from livecast.llm.text_metrics import text_metrics
+from livecast.llm.text_metrics import repeated_words, text_metrics
 from livecast.llm.words import Block, blocks, mix
 
 FEATURE_BITS = 14
@@ -38,13 +38,15 @@ def _classes() -> np.ndarray:
 
 _CLASSES = _classes()
 _REPEAT_BINS = 8
+_NEAR_WORDS = 16
 
 
 def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed feature at each byte of a block, and a repetition feature for each text.
+    """Hashed feature at each byte of a block, and two repetition features for each text.
 
-    The first are runs of four character classes; the second says which share
-    of its words equal one of the sixteen words before.
+    The first are runs of four character classes. The others say which share
+    of its words equal one of the sixteen words before, and which share lies in
+    passages that occur twice or more.
     """
     classes = _CLASSES[block.data]
     code = np.zeros(len(classes), np.uint64)
@@ -53,10 +55,12 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     grams = (mix(code) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
     words, rows = block.word_hashes(), block.row_of_word()
     again = np.zeros(len(words), bool)
-    for k in (1, 2, 4, 8, 16):
+    for k in range(1, _NEAR_WORDS + 1):
         again[k:] |= (words[k:] == words[:-k]) & (rows[k:] == rows[:-k])
-    share = np.bincount(rows[again], minlength=block.rows) / np.maximum(block.n_words, 1)
-    return grams, np.minimum((share * _REPEAT_BINS).astype(np.int32), _REPEAT_BINS - 1)
+    counts = np.stack([np.bincount(rows[again], minlength=block.rows), repeated_words(block, words)], 1)
+    share = counts / np.maximum(block.n_words, 1)[:, None]
+    bins = np.minimum((share * _REPEAT_BINS).astype(np.int32), _REPEAT_BINS - 1)
+    return grams, bins + np.array([0, _REPEAT_BINS], np.int32)
 
 
 def _sample_vectors(df: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray, int]], np.ndarray]:
@@ -73,12 +77,12 @@ def _sample_vectors(df: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray, i
                 good = batch.column(1).slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x for x, _ in out], pa.binary()), pa.array([x for _, x in out], pa.binary()),
-                     pa.array(repeats, pa.int32()), good],
+                     pa.array(repeats.tolist(), pa.list_(pa.int32())), good],
                     ["at", "share", "repeats", "p_good"],
                 )
 
     rows = df.select("text", "p_good").mapInArrow(
-        run, "at binary, share binary, repeats int, p_good double"
+        run, "at binary, share binary, repeats array<int>, p_good double"
     ).collect()
     vectors = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.share, np.float32), r.repeats) for r in rows]
     return vectors, np.array([r.p_good for r in rows])
@@ -87,13 +91,14 @@ def _sample_vectors(df: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray, i
 def train(vectors: list, good: np.ndarray, passes: int = 12, rate: float = 0.5, decay: float = 1e-5) -> np.ndarray:
     """Weights of a logistic scorer: hashed features, then repetition bins, then the constant."""
     size = 1 << FEATURE_BITS
-    weights, seen = np.zeros(size + _REPEAT_BINS + 1), np.full(size + _REPEAT_BINS + 1, 1e-3)
+    constant = size + 2 * _REPEAT_BINS
+    weights, seen = np.zeros(constant + 1), np.full(constant + 1, 1e-3)
     shuffled = np.random.default_rng(7)
     for _ in range(passes):
         for i in shuffled.permutation(len(vectors)):
             at, share, repeats = vectors[i]
-            at = np.concatenate([at, [size + repeats, size + _REPEAT_BINS]])
-            share = np.concatenate([np.sqrt(share), [1.0, 1.0]])
+            at = np.concatenate([at, size + np.asarray(repeats), [constant]])
+            share = np.concatenate([np.sqrt(share), [1.0, 1.0, 1.0]])
             error = good[i] - 1 / (1 + np.exp(-np.clip(weights[at] @ share, -30, 30)))
             step = error * share - decay * weights[at]
             seen[at] += step * step
@@ -105,7 +110,7 @@ def _score(block: Block, weights: np.ndarray) -> np.ndarray:
     """Probability of good quality for each text of a block."""
     size = 1 << FEATURE_BITS
     grams, repeats = features(block)
-    total = weights[size + repeats] + weights[-1]
+    total = weights[size + repeats].sum(1) + weights[-1]
     cuts = block.bounds.tolist()
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:

@@ -44,7 +44,7 @@ _CAPITALS = _table(bytes(range(65, 91)))
 _SMALL = _table(bytes(range(97, 123)))
 
 
-def _repeated_words(block: Block, hashes: np.ndarray) -> np.ndarray:
+def repeated_words(block: Block, hashes: np.ndarray) -> np.ndarray:
     """Words of each text that lie in a window found more than once in it."""
     windows, at = block.windows(hashes, WINDOW_WORDS)
     rows = block.row_of_word()
@@ -99,7 +99,7 @@ def measure(block: Block) -> dict[str, np.ndarray]:
         "word_chars": np.diff(chars[block.word_bounds]),
         "n_symbols": block.per_text(_SYMBOLS[data]),
         "n_dup_lines": n_dup_lines,
-        "n_repeat_words": _repeated_words(block, hashes),
+        "n_repeat_words": repeated_words(block, hashes),
         "n_lines": n_lines,
         "n_same_words": np.bincount(rows[same], minlength=block.rows),
         "n_letters": block.per_text(capitals | small),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 import pyarrow as pa
 
 from livecast.llm.label_model import fit
-from livecast.llm.quality_classifier import classify_quality
+from livecast.llm.quality_classifier import classify_quality, features
 from livecast.llm.quality_rules import filter_by_rules
 from livecast.llm.text_metrics import measure
 from livecast.llm.words import blocks
@@ -80,6 +80,14 @@ def test_verdicts_agree_with_labels(spark, data_dir):
     assert sum(r.kept == (r.quality == 1) for r in ruled) > 0.97 * len(ruled)
 
 
+def test_repetition_at_any_distance_shows():
+    word = [f"w{i}" for i in range(40)]
+    texts = [" ".join(word), *(" ".join(word[:n] * 10) for n in range(1, 17)), " ".join(word * 3)]
+    near, passages = np.concatenate([features(block)[1] for block in blocks(pa.array(texts))]).T
+    assert (near[1:17] == 7).all() and near[0] == near[17] == 0
+    assert passages[17] == passages[16] > passages[0]
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 0.5), (1, "", 0.5), (None, "word " * 50_000, 0.5)], "doc_id long, text string, score double")
     for operator in (classify_quality, filter_by_rules):
