@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +26,9 @@ RESPONSE_COLUMNS = ("record_id", "target_uri", "date", "warc_headers", "block")
 _SCHEMA = """record_id string, type string, refers_to string, target_uri string, date string,
     content_type string, block_digest string, source_payload_digest string, warc_headers map<string,string>, content string"""
 
-# Elements whose content isn't text to read, and elements that end a line.
-_HIDDEN = {"script", "style", "noscript", "template", "head"}
+# Elements whose content isn't text to read, and elements that end a line. A head has no text besides
+# that of these elements: with any other the body begins, whether the head is closed or not.
+_HIDDEN = {"script", "style", "noscript", "template", "title"}
 _LINES = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "figure", "footer", "form", "h1", "h2",
     "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul",
@@ -34,6 +36,7 @@ _LINES = {
 _TAG = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^<>]*)>|<[!?][^<>]*>")
 _TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(r"<a\s[^<>]*?href\s*=\s*[\"']?([^\"'<>\s]+)", re.I)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset=[\"']?([A-Za-z0-9_-]+)", re.I)
 
 
@@ -52,6 +55,59 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, colon, value in pairs if colon], payload
 
 
+def _joined_chunks(payload: bytes) -> bytes:
+    """The content of a chunked payload, as far as it goes; one stored without chunks is returned as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if payload[at : at + 2] == b"\r\n" else 1
+    return b"".join(parts) if parts and at >= len(payload) else payload
+
+
+def _inflated(payload: bytes, window: int) -> bytes:
+    parts = []
+    while payload:
+        stream = zlib.decompressobj(window)
+        try:
+            parts.append(stream.decompress(payload))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # what follows the last compressed part is padding
+        payload = stream.unused_data
+    return b"".join(parts)
+
+
+def _decompressed(payload: bytes, coding: str) -> bytes:
+    """The payload without one compression; one stored without it is returned as it is."""
+    if coding in ("gzip", "x-gzip", "deflate"):
+        for window in (47, -15) if coding == "deflate" else (47,):  # some servers leave out the header of deflate
+            try:
+                return _inflated(payload, window)
+            except zlib.error:
+                continue
+    elif coding in ("br", "zstd"):
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(payload), "brotli" if coding == "br" else coding) as stream:
+                return stream.read()
+        except OSError:
+            pass
+    return payload
+
+
+def decoded_payload(http: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The payload as it was before it was compressed and cut into chunks for the way."""
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for name, value in http if name.lower() == header).lower().split(",")
+        for coding in map(str.strip, reversed(codings)):
+            payload = _joined_chunks(payload) if coding == "chunked" else _decompressed(payload, coding)
+    return payload
+
+
 def readable_text(page: str) -> str:
     """The text of an HTML page, one line for each block element; unclosed elements are read as far as they go."""
     parts, at = [], 0
@@ -78,10 +134,11 @@ def derive(record_id: str, uri: str, date: str, headers: dict[str, str], block:
     fields = {name.lower(): value for name, value in http}
     kind = fields.get("content-type", "")
     charset = _CHARSET.search(kind)
+    body = decoded_payload(http, payload)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # a charset that nobody knows
-        page = payload.decode("utf-8", "replace")
+        page = body.decode("utf-8", "replace")
     is_page = "html" in kind or (not kind and "<html" in page[:1000].lower())
     source = headers.get("WARC-Payload-Digest") or digest(payload)
     about: dict = {"status": status, "headers": http, "payload_bytes": len(payload), "payload_digest": source}

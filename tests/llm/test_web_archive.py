@@ -5,8 +5,11 @@ import glob
 import gzip
 import hashlib
 import json
+import zlib
 
-from livecast.llm.web_archive import derive_records, readable_text, write_archive
+import pyarrow as pa
+
+from livecast.llm.web_archive import decoded_payload, derive_records, readable_text, write_archive
 
 SCHEMA = "record_id string, target_uri string, date string, warc_headers map<string,string>, block binary, type string"
 PAGE = "<html><head><title>A &amp; B</title></head><body><p>Süß &lt;3<script>x('</p>')</script><br>two  words</p><!-- no --><a href='/c'>c</a>"
@@ -23,6 +26,27 @@ def test_readable_text():
         readable_text(odd)
 
 
+def test_a_head_may_stay_open():
+    assert readable_text("<head><title>A</title><meta name=x><style>b{}</style><body><p>text") == "text"
+    assert readable_text("<head><title>A</title><p>text</p>more") == "text\nmore"
+
+
+def test_payloads_are_decoded_by_their_headers():
+    page = PAGE.encode()
+    chunked = lambda b: b"5;x=y\r\n" + b[:5] + b"\r\n" + f"{len(b) - 5:X}\r\n".encode() + b[5:] + b"\r\n0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    deflated = raw.compress(page) + raw.flush()
+    cut, packed = ("Transfer-Encoding", "chunked"), ("content-encoding", "GZIP")
+    for http, payload in [
+        ([], page), ([cut], chunked(page)), ([packed], gzip.compress(page)), ([packed, cut], chunked(gzip.compress(page))),
+        ([("Content-Encoding", "deflate")], deflated), ([("Content-Encoding", "deflate")], zlib.compress(page)),
+        ([("Content-Encoding", "br")], pa.compress(page, "brotli", asbytes=True)),
+        ([packed, cut], page),  # decoded by the crawler, which kept the headers
+        ([packed], gzip.compress(page[:9]) + gzip.compress(page[9:])),
+    ]:
+        assert decoded_payload(http, payload) == page
+
+
 def test_records_refer_to_their_response(spark, scratch):
     rows = [
         response(1, "text/html; charset=utf-8", PAGE.encode(), {"WARC-Payload-Digest": "sha1:KEPT"}),
