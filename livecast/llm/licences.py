@@ -176,6 +176,29 @@ def likeness(piece: np.ndarray, family: int) -> float:
     return max(len(own & text) / max(min(len(own), len(text)), 2) for text in TEXTS[family])
 
 
+def confirmed_families(piece: np.ndarray, likely: int) -> Iterator[tuple[int, float]]:
+    """Every family that the texts confirm in a piece, with its likeness, the likely one first.
+
+    Families share wording, so trigrams that one family's closest text
+    explains don't count for the next.
+    """
+    own = _trigrams(piece)
+    size, rest = len(own), set(range(len(NOTICES)))
+
+    def closest(families: set[int]) -> tuple[float, int, set[int]]:
+        texts = ((f, text) for f in families for text in TEXTS[f])
+        return max(((len(own & t) / max(min(size, len(t)), 2), f, t) for f, t in texts), key=lambda x: x[0], default=(0.0, 0, set()))
+
+    alike, family, text = closest({likely})
+    if alike < MIN_LIKENESS:
+        alike, family, text = closest(rest)
+    while alike >= MIN_LIKENESS:
+        yield family, alike
+        own = own - text
+        rest.discard(family)
+        alike, family, text = closest(rest)
+
+
 def fit_classifier(sample: list[str]) -> Classifier:
     """Train on the notices, set among words of ``sample``, against its paragraphs.
 
@@ -227,31 +250,33 @@ def _notices(block: Block, model: Classifier, margin: tuple[np.ndarray, float])
     size = np.maximum(end - first + pairs_end - first, 1)
     lead = (total[0, end] - total[0, first] + total[1, pairs_end] - total[1, first]) / np.sqrt(size) + margin[1]
     # A piece with no possible lead is ordinary text; the few others are classified in full.
-    last = None
+    open_notices: dict[str, tuple] = {}  # the last notice of each family
     for i in np.flatnonzero((lead > 0) & (end > first)):
         chances = model.probabilities(_piece_vector(features, first[i], end[i]))
         if 1 - chances[0] < model.threshold or not WORDING & _trigrams(hashes[first[i] : end[i]]):
             continue
         family = int(chances[1:].argmax())
-        alike = likeness(hashes[first[i] : end[i]], family)
+        piece = hashes[first[i] : end[i]]
         row = int(np.searchsorted(plain.word_bounds, first[i], "right")) - 1
         a, b = int(plain.starts[first[i]] - plain.bounds[row]), int(plain.ends[end[i] - 1] - plain.bounds[row])
-        name = FAMILIES[family] if alike >= MIN_LIKENESS else UNKNOWN
-        found = (row, a, b, name, float(1 - chances[0]), float(alike))
-        if last and last[0] == row and a < last[2]:  # overlapping pieces are one notice
-            last = max(last, found, key=lambda x: (x[3] != UNKNOWN, x[5], x[4]))
-            continue
-        if last:
-            yield last
-        last = found
-    if last:
-        yield last
+        for name in [n for n, x in open_notices.items() if x[0] != row or x[2] <= a]:
+            yield open_notices.pop(name)
+        named = {FAMILIES[f]: alike for f, alike in confirmed_families(piece, family) if FAMILIES[f] != UNKNOWN}
+        if named:
+            open_notices.pop(UNKNOWN, None)  # the edge of a notice that this piece shows whole
+        elif open_notices.keys() - {UNKNOWN}:
+            continue  # the other edge
+        for name, alike in (named or {UNKNOWN: likeness(piece, family)}).items():
+            found = (row, a, b, name, float(1 - chances[0]), float(alike))
+            # Overlapping pieces that name the same family are one notice.
+            open_notices[name] = max(open_notices.get(name, found), found, key=lambda x: (x[5], x[4]))
+    yield from open_notices.values()
 
 
 def find_licences(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS
 ) -> DataFrame:
-    """One row per licence notice: document id, place, ``family``, ``probability`` and ``likeness``.
+    """One row per licence notice and family it names: document id, place, ``family``, ``probability`` and ``likeness``.
 
     ``start`` and ``end`` are bytes of the UTF-8 text and enclose the judged
     piece. ``family`` is ``unknown`` for notices that share

@@ -33,6 +33,16 @@ def test_finds_hidden_notices_only(spark, data_dir):
     assert all(found.get(i, "unknown") == "unknown" for i in expected.keys() - known)
 
 
+def test_every_licence_of_a_dual_notice_is_reported(spark):
+    texts = {
+        1: "Licensed under the Apache License, Version 2.0. Released under the MIT License.",
+        2: "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        3: "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0",
+    }
+    found = find_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(1, "Apache"), (1, "MIT"), (2, "CC BY-SA"), (3, "Apache"), (3, "MIT")]
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (None, HIDDEN["MIT"]), (3, HIDDEN["MIT"]), (3, HIDDEN["MIT"])], "doc_id long, text string")
     assert [r.doc_id for r in find_licences(df).orderBy(F.col("doc_id").asc_nulls_last()).collect()] == [3, 3, None]
