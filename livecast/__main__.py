@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import argparse
 
-from livecast.plans import export, fetches, profiles, snapshots, streams, videos
+from livecast.plans import export, fetches, profiles, refresh, snapshots, streams, videos
 from livecast.session import build_session
 from livecast.sources.csv_files import write_csv
-from livecast.sources.sinks import write_table
 
-MODULES = (streams, snapshots, videos, profiles, fetches, export)
+MODULES = (streams, snapshots, videos, profiles, fetches, export, refresh)
 
 
 def find_job(name: str):
@@ -41,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.format == "csv":
         write_csv(result, args.out, mode="errorifexists")
     else:
-        write_table(result, args.out, mode="errorifexists")
+        result.write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -165,12 +165,14 @@ def typed_videos(raw: DataFrame) -> DataFrame:
 
 
 def video_order() -> list[Column]:
-    """Highest view_count first, then the latest listing day (nulls last)."""
+    """Highest view_count first, then the latest listing day, then the smallest stream_id (nulls last)."""
     return [
         F.col("view_count").isNull(),
         F.coalesce(-F.col("view_count"), F.lit(0)),
         F.col("listing_day").isNull(),
         F.coalesce(-F.unix_date(F.col("listing_day")), F.lit(0)),
+        F.col("stream_id").isNull(),
+        F.coalesce(F.col("stream_id"), F.lit(0)),
     ]
 
 

@@ -105,7 +105,7 @@ cv AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id
-      ORDER BY view_count DESC NULLS LAST, listing_day DESC NULLS LAST, stream_id NULLS FIRST,
+      ORDER BY view_count DESC NULLS LAST, listing_day DESC NULLS LAST, stream_id NULLS LAST,
                user_id NULLS FIRST, user_login NULLS FIRST, user_name NULLS FIRST, title NULLS FIRST,
                created_at NULLS FIRST, type NULLS FIRST, duration NULLS FIRST) AS rn
     FROM cv_typed WHERE id IS NOT NULL)
@@ -148,6 +148,46 @@ ended AS (
 )"""
 
 
+# Stored video responses: one row a page, which attempts are complete, and the videos listed.
+FETCHED_PAGES = """
+pages AS (
+  SELECT user_id, attempt, page_no, max(body) AS body, min(fetched_at) AS fetched_at
+  FROM video_fetches GROUP BY user_id, attempt, page_no),
+attempts AS (
+  SELECT user_id, attempt,
+         min(page_no) = 0
+         AND count(*) = max(page_no) + 1
+         AND count(*) FILTER (WHERE json_extract(body, '$.data') IS NULL) = 0
+         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) > 0) = max(page_no)
+         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = 1
+         AND max(page_no) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = max(page_no)
+         AND bool_and(coalesce(
+               json_array_length(body, '$.data') = 0
+               OR list_bool_or(list_transform(range(CAST(json_array_length(body, '$.data') AS BIGINT)),
+                    lambda i: json_exists(body, '$.data[' || i || '].stream_id'))), false)) AS complete
+  FROM pages GROUP BY user_id, attempt
+)"""
+
+FETCHED_VIDEOS = f"""
+items AS (
+  SELECT user_id, attempt, page_no, CAST(idx AS INTEGER) AS item_pos,
+         json_extract(body, '$.data[' || idx || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS idx FROM pages WHERE body IS NOT NULL)
+),
+videos AS (
+  SELECT user_id, attempt, page_no, item_pos,
+         {int_id("json_extract_string(item, '$.id')")} AS id,
+         {int_id("json_extract_string(item, '$.stream_id')")} AS stream_id,
+         json_exists(item, '$.stream_id') AS has_stream_id_key,
+         {int_id("json_extract_string(item, '$.user_id')")} AS video_user_id,
+         {ts("json_extract_string(item, '$.created_at')")} AS created_at,
+         TRY_CAST(json_extract_string(item, '$.view_count') AS BIGINT) AS view_count,
+         json_extract_string(item, '$.type') AS type,
+         json_extract_string(item, '$.duration') AS duration
+  FROM items
+)"""
+
+
 def cumulative_histogram(values_cte: str, column: str) -> str:
     """Cumulative share through each of 100 bins, counted per bin edge."""
     return f"""WITH {values_cte},

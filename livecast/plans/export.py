@@ -10,8 +10,7 @@ from livecast.plans.profiles import profiles_of
 from livecast.plans.streams import curated
 from livecast.plans.videos import curated_videos
 from livecast.session import output_dir
-from livecast.sources.csv_files import read_csv, write_csv
-from livecast.sources.sinks import new_version
+from livecast.sources.csv_files import new_export, read_csv, write_csv
 
 
 def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +28,7 @@ def export_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     }
     reports = []
     for name, table in exports.items():
-        path = new_version(output_dir(spark, f"export_{name}_csv", root))
+        path = new_export(output_dir(spark, f"export_{name}_csv", root))
         write_csv(table, path)
         back = read_csv(spark, path, table.schema)
         reports.append(round_trip_report(table, back).select(

@@ -9,7 +9,7 @@ from livecast.functions.times import utc_date
 from livecast.operators import fetches
 from livecast.plans import duckdb_sql as q
 from livecast.session import checkpoint_dir, output_dir
-from livecast.sources import sinks, tables
+from livecast.sources import table_log, tables
 
 VIDEO_COLUMNS = ["user_id", "attempt", "id", "stream_id", "created_at", "view_count", "type", "duration"]
 
@@ -30,20 +30,14 @@ def complete_videos(pages: DataFrame) -> DataFrame:
 
 def complete_user_videos(spark: SparkSession, root: str) -> DataFrame:
     """Keep each user's videos from a fully successful attempt, and write each
-    fetch day's listing once into its own day folder (a rerun leaves an
-    existing day untouched). Videos of attempts without a fetch time belong
+    fetch day's listing once into its own day folder (a rerun leaves a day
+    that is complete untouched). Videos of attempts without a fetch time belong
     to no day; they are returned but not written."""
-    # Parse the stored responses once; the day list and each day's write
-    # read the checkpointed videos.
+    # Parse the stored responses once; the day list and the write read the checkpointed videos.
     checkpoint_dir(spark)
     videos = complete_videos(tables.video_fetches(spark, root)).checkpoint()
-    base = output_dir(spark, "video_listings", root)
-    days = [r["day"] for r in videos.select("day").distinct().collect() if r["day"] is not None]
-    if not days:
-        return videos.drop("day")
-    folders = [sinks.write_day_once(videos.where(F.col("day") == F.lit(d)), base, str(d)) for d in sorted(days)]
-    written = spark.read.schema(videos.drop("day").schema).parquet(*folders)
-    return written.union(videos.where("day is null").drop("day"))
+    table_log.add_days(videos, output_dir(spark, "video_listings", root), source=root)
+    return videos.drop("day")
 
 
 def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
@@ -62,54 +56,16 @@ def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above, over the stored tables.
 
-_PAGES = """
-pages AS (
-  SELECT user_id, attempt, page_no, max(body) AS body, min(fetched_at) AS fetched_at
-  FROM video_fetches GROUP BY user_id, attempt, page_no),
-attempts AS (
-  SELECT user_id, attempt,
-         min(page_no) = 0
-         AND count(*) = max(page_no) + 1
-         AND count(*) FILTER (WHERE json_extract(body, '$.data') IS NULL) = 0
-         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) > 0) = max(page_no)
-         AND count(*) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = 1
-         AND max(page_no) FILTER (WHERE len(json_keys(json_extract(body, '$.pagination'))) = 0) = max(page_no)
-         AND bool_and(coalesce(
-               json_array_length(body, '$.data') = 0
-               OR list_bool_or(list_transform(range(CAST(json_array_length(body, '$.data') AS BIGINT)),
-                    lambda i: json_exists(body, '$.data[' || i || '].stream_id'))), false)) AS complete
-  FROM pages GROUP BY user_id, attempt
-)"""
-
-_ITEMS = f"""
-items AS (
-  SELECT user_id, attempt, page_no, CAST(idx AS INTEGER) AS item_pos,
-         json_extract(body, '$.data[' || idx || ']') AS item
-  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS idx FROM pages WHERE body IS NOT NULL)
-),
-videos AS (
-  SELECT user_id, attempt, page_no, item_pos,
-         {q.int_id("json_extract_string(item, '$.id')")} AS id,
-         {q.int_id("json_extract_string(item, '$.stream_id')")} AS stream_id,
-         json_exists(item, '$.stream_id') AS has_stream_id_key,
-         {q.int_id("json_extract_string(item, '$.user_id')")} AS video_user_id,
-         {q.ts("json_extract_string(item, '$.created_at')")} AS created_at,
-         TRY_CAST(json_extract_string(item, '$.view_count') AS BIGINT) AS view_count,
-         json_extract_string(item, '$.type') AS type,
-         json_extract_string(item, '$.duration') AS duration
-  FROM items
-)"""
-
-FLATTENED_VIDEO_PAGES_SQL = f"""WITH {_PAGES}, {_ITEMS}
+FLATTENED_VIDEO_PAGES_SQL = f"""WITH {q.FETCHED_PAGES}, {q.FETCHED_VIDEOS}
 SELECT * FROM videos"""
 
-COMPLETE_USER_VIDEOS_SQL = f"""WITH {_PAGES}, {_ITEMS},
+COMPLETE_USER_VIDEOS_SQL = f"""WITH {q.FETCHED_PAGES}, {q.FETCHED_VIDEOS},
 chosen AS (
   SELECT user_id, min(attempt) AS attempt FROM attempts WHERE complete GROUP BY user_id)
 SELECT v.user_id, v.attempt, v.id, v.stream_id, v.created_at, v.view_count, v.type, v.duration
 FROM videos v JOIN chosen USING (user_id, attempt)"""
 
-PENDING_VIDEO_USERS_SQL = f"""WITH {_PAGES},
+PENDING_VIDEO_USERS_SQL = f"""WITH {q.FETCHED_PAGES},
 known AS (SELECT DISTINCT user_id FROM stream_ends WHERE user_id IS NOT NULL)
 SELECT k.user_id, (SELECT count(DISTINCT attempt) FROM video_fetches f WHERE f.user_id = k.user_id) AS attempts
 FROM known k

@@ -8,7 +8,7 @@ from livecast.functions.tags import has_tag_word, mentions_word
 from livecast.operators import profiles
 from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
-from livecast.sources import sinks, tables
+from livecast.sources import table_log, tables
 
 
 def profiles_of(spark: SparkSession, root: str) -> DataFrame:
@@ -18,7 +18,7 @@ def profiles_of(spark: SparkSession, root: str) -> DataFrame:
 
 def build_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated profiles table and return it as written."""
-    return sinks.save(profiles_of(spark, root), output_dir(spark, "profiles", root)).select(*profiles.PROFILE_COLUMNS)
+    return table_log.save(profiles_of(spark, root), output_dir(spark, "profiles", root)).select(*profiles.PROFILE_COLUMNS)
 
 
 def profile_tag_shares(spark: SparkSession, root: str) -> DataFrame:

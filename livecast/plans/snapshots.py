@@ -16,7 +16,7 @@ from livecast.functions.times import utc_date
 from livecast.operators import sessions
 from livecast.plans import duckdb_sql as q
 from livecast.session import checkpoint_dir, output_dir
-from livecast.sources import sinks, tables
+from livecast.sources import table_log, tables
 
 ENDED_COLUMNS = [
     "id", "last_poll_seq", "user_id", "user_login", "user_name", "game_id", "game_name", "title",
@@ -44,24 +44,26 @@ def ended_sessions(spark: SparkSession, root: str, misses: int = MISSED_POLLS) -
         )
 
 
-def ended_broadcasts(spark: SparkSession, root: str) -> DataFrame:
-    """Ended sessions, added to a table partitioned by UTC end date.
+def store_ended(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Ended sessions, stored by UTC end day in the table at ``path``; the whole table is returned.
 
-    Returns the table as stored. Days in this result replace their earlier
-    version, so a rerun adds nothing twice.
+    The poll log tells which days a run covers. Their earlier rows are replaced,
+    so a later run neither repeats a session nor keeps one that late rows have moved to another day.
     """
-    path = output_dir(spark, "ended_broadcasts", root)
-    return sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at").select(*ENDED_COLUMNS)
+    day = utc_date("polled_at")
+    days = tables.polls(spark, root).agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    covered = None if days["first"] is None else (days["first"], days["last"])
+    return table_log.replace_days(ended_sessions(spark, root), path, "_custom_ended_at", covered, source=root)
 
 
-def daily_end_files(spark: SparkSession, root: str) -> DataFrame:
-    """Write ended sessions into one folder per UTC end day and report each day.
+def ended_broadcasts(spark: SparkSession, root: str) -> DataFrame:
+    """Ended sessions, added to a table partitioned by UTC end date. Returns the table as stored."""
+    return store_ended(spark, root, output_dir(spark, "ended_broadcasts", root)).select(*ENDED_COLUMNS)
 
-    Days are replaced, not appended, so a rerun after a stop does not add a
-    day's rows twice.
-    """
-    path = output_dir(spark, "daily_end_files", root)
-    written = sinks.replace_days(ended_sessions(spark, root), path, "_custom_ended_at")
+
+def daily_end_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write ended sessions into one folder per UTC end day and report each day."""
+    written = store_ended(spark, root, output_dir(spark, "daily_end_files", root))
     return written.groupBy("day").agg(
         F.count("*").alias("sessions"),
         F.count_distinct("user_id").alias("broadcasters"),

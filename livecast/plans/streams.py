@@ -18,8 +18,8 @@ from livecast.functions.times import seconds_between, utc_wall_clock
 from livecast.operators import curate, series, sessions
 from livecast.plans import duckdb_sql as q
 from livecast.session import output_dir
-from livecast.sources import sinks, tables
-from livecast.sources.csv_files import read_daily_csv, write_csv
+from livecast.sources import table_log, tables
+from livecast.sources.csv_files import new_export, read_daily_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def load_daily_csv(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no daily CSV file with a user_id column under {path}")
     named = F.array_contains(F.split("header", ","), "is_mature")
     typed = curate.typed_stream_ends(raw.withColumn("has_is_mature", named), ["has_is_mature"])
-    loaded = sinks.save(typed, output_dir(spark, "loaded_stream_ends", path))
+    loaded = table_log.save(typed, output_dir(spark, "loaded_stream_ends", path))
     return loaded.groupBy("cohort", "file_day", "has_is_mature").agg(
         F.count("*").alias("rows"),
         F.count_distinct("id").alias("broadcasts"),
@@ -100,8 +100,8 @@ def curate_streams(spark: SparkSession, root: str) -> DataFrame:
     the table as written.
     """
     table = curated(spark, root)
-    written = sinks.save(table, output_dir(spark, "curated_streams", root), ["cohort"])
-    write_csv(written, sinks.new_version(output_dir(spark, "curated_streams_csv", root)))
+    written = table_log.save(table, output_dir(spark, "curated_streams", root), ["cohort"])
+    write_csv(written, new_export(output_dir(spark, "curated_streams_csv", root)))
     before = curate.surplus(tables.stream_ends(spark, root), "id", ["cohort"]).select(
         "cohort", F.col("surplus").alias("before")
     )
@@ -245,7 +245,7 @@ def time_grid(spark: SparkSession, root: str) -> DataFrame:
 def concurrency_curve(spark: SparkSession, root: str) -> DataFrame:
     """Broadcasts overlapping each five-minute bucket, per cohort; written as a series table."""
     curve = series.concurrency(curated(spark, root, "started_at", "ended_at"), GRID_STEP_S)
-    return sinks.save(curve, output_dir(spark, "concurrency_curve", root), ["cohort"])
+    return table_log.save(curve, output_dir(spark, "concurrency_curve", root), ["cohort"])
 
 
 def concurrency_by_hour(spark: SparkSession, root: str) -> DataFrame:

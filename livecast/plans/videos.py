@@ -18,7 +18,7 @@ from livecast.operators import curate, metrics, series
 from livecast.plans import duckdb_sql as q
 from livecast.plans.streams import curated
 from livecast.session import output_dir
-from livecast.sources import sinks, tables
+from livecast.sources import table_log, tables
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def video_duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
 def curate_videos(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated videos table and log surplus rows before and after."""
     table = curated_videos(spark, root)
-    written = sinks.save(table, output_dir(spark, "curated_videos", root))
+    written = table_log.save(table, output_dir(spark, "curated_videos", root))
     before = curate.surplus(tables.video_listings(spark, root), "id").select(F.col("surplus").alias("before"))
     after = curate.surplus(written, "id").select(F.col("surplus").alias("after"))
     report = before.crossJoin(after).first()  # two one-row counts
@@ -142,7 +142,7 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-broadcaster coverage statistics table."""
     columns = ["user_id", "user_login", "user_name", "vtuber_tag_percentage", "stream_number"]
-    return sinks.save(coverage(spark, root), output_dir(spark, "user_stats", root)).select(*columns)
+    return table_log.save(coverage(spark, root), output_dir(spark, "user_stats", root)).select(*columns)
 
 
 def archive_end_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -191,27 +191,38 @@ def stream_number_histogram(spark: SparkSession, root: str) -> DataFrame:
     return series.cumulative_histogram(coverage(spark, root), "stream_number", 100)
 
 
+def day_marks(listings: DataFrame) -> dict[str, str]:
+    """Per listing day, a mark that changes when rows are added, dropped or recounted. One row a day."""
+    row = F.pmod(F.xxhash64("id", "stream_id", "view_count"), F.lit(1 << 31))
+    days = listings.groupBy("listing_day").agg(F.count("*").alias("rows"), F.sum(row).alias("sum")).collect()
+    return {str(r["listing_day"]): f"{r['rows']}-{r['sum']}" for r in days}
+
+
+def merged_videos(current: DataFrame | None, listings: DataFrame) -> DataFrame:
+    """Curated videos with further listings merged in: the best row per video wins, so order and repeats don't matter."""
+    rows = curate.typed_videos(listings).where(F.col("id").isNotNull()).select(*curate.CURATED_VIDEO_COLUMNS)
+    if current is not None:
+        rows = current.unionByName(rows)
+    return curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
+
+
 def curate_videos_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the listing days not merged yet into the stored curated videos table.
+    """Merge the listing days that are new, or have changed since, into the stored curated videos table.
 
-    New rows and the current table are picked from in one aggregation: the
-    best row per video wins, so merging a day twice changes nothing. That
-    makes it safe to note the merged days only after the table is stored.
-    Rows without a listing day are merged on every run.
+    The table notes a mark of every day it has merged, so rows that arrive
+    late for a day bring the day back in, and a run without changes writes nothing.
     """
     listings = tables.video_listings(spark, root)
     path = output_dir(spark, "curated_videos_incremental", root)
-    current, merged = sinks.latest(spark, path), sinks.latest(spark, f"{path}_days")
-    if merged is not None:
-        listings = listings.join(F.broadcast(merged), "listing_day", "left_anti")  # one row per day
-    if current is None or listings.limit(1).count():
-        rows = curate.typed_videos(listings).where(F.col("id").isNotNull()).select(*curate.CURATED_VIDEO_COLUMNS)
-        if current is not None:
-            rows = current.unionByName(rows)
-        best = curate.pick_one(rows, ["id"], curate.video_order()).select(*curate.CURATED_VIDEO_COLUMNS)
-        current = sinks.save(best, path)
-        days = listings.select("listing_day").where("listing_day is not null").distinct()
-        sinks.save(days if merged is None else days.union(merged), f"{path}_days")
+    before = table_log.latest_version(spark, path)
+    merged, marks = before.notes if before else {}, day_marks(listings)
+    changed = [day for day, mark in marks.items() if merged.get(day) != mark]
+    if before is None or changed:
+        day = F.coalesce(F.col("listing_day").cast("string"), F.lit("None"))
+        new = merged_videos(table_log.latest(spark, path), listings.where(day.isin(changed)))
+        current = table_log.save(new, path, source=root, notes=merged | marks)
+    else:
+        current = table_log.latest(spark, path, source=root)
     return current.select("id", "stream_id", "user_id", "view_count", "type", "created_at", "duration_s", "listing_day")
 
 

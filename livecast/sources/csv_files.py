@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import time
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ EXPORT_OPTIONS = {
 }
 
 
+def new_export(path: str) -> str:
+    """A folder for the next export under ``path``; names sort by time."""
+    return f"{path.rstrip('/')}/export={time.time_ns():020d}"
+
+
 def _header_names(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)))
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from livecast.plans import fetches, profiles, snapshots, streams, videos
+from livecast.plans import fetches, profiles, refresh, snapshots, streams, videos
 
 PAIRS = [
     (streams.typed_stream_ends, streams.TYPED_STREAM_ENDS_SQL),
@@ -68,6 +68,8 @@ PAIRS = [
     (fetches.flatten_video_pages, fetches.FLATTENED_VIDEO_PAGES_SQL),
     (fetches.complete_user_videos, fetches.COMPLETE_USER_VIDEOS_SQL),
     (fetches.pending_video_users, fetches.PENDING_VIDEO_USERS_SQL),
+    (refresh.refresh_broadcasts, refresh.REFRESHED_BROADCASTS_SQL),
+    (refresh.refresh_videos, refresh.REFRESHED_VIDEOS_SQL),
     (profiles.build_profiles, profiles.PROFILES_SQL),
     (profiles.profile_tag_shares, profiles.PROFILE_TAG_SHARES_SQL),
     (profiles.description_keyword_profiles, profiles.DESCRIPTION_KEYWORD_PROFILES_SQL),

@@ -14,7 +14,6 @@ from livecast.plans import streams as stream_jobs
 from livecast.plans import videos as video_jobs
 from livecast.sources import tables
 from livecast.sources.csv_files import read_csv, read_daily_csv, write_csv
-from livecast.sources.sinks import replace_days, versions, write_day_once
 
 
 def _video(vid, stream_id="absent"):
@@ -87,19 +86,6 @@ def test_csv_export_round_trip(spark, scratch):
     assert table.exceptAll(back).count() == 0 and back.exceptAll(table).count() == 0
 
 
-def test_day_folders_written_once_and_replaced(spark, scratch):
-    df = spark.createDataFrame([(1, dt.datetime(2025, 3, 3, 1))], "id long, t timestamp")
-    target = write_day_once(df, os.path.join(scratch, "listing"), "2025-03-03")
-    write_day_once(df.union(df), os.path.join(scratch, "listing"), "2025-03-03")
-    assert spark.read.parquet(target).count() == 1
-
-    days = os.path.join(scratch, "days")
-    replace_days(df.withColumn("t", F.col("t") + F.expr("interval 1 day")), days, "t")
-    first = replace_days(df, days, "t")
-    again = replace_days(df, days, "t")
-    assert first.count() == again.count() == 2
-
-
 def test_daily_csv_layouts_read_by_name(spark, data_dir, scratch):
     stored = tables.stream_ends(spark, os.path.join(data_dir, "sf0.001"))
     folder = os.path.join(scratch, "daily")
@@ -137,24 +123,6 @@ def _stored_tables(spark, folder, **frames):
     return folder
 
 
-def test_tables_outlive_a_run_and_merge_only_new_days(spark, scratch):
-    def listing(views, day):
-        return R.video(1, "2025-02-01T00:00:00Z", "1h", views=views, day=dt.date(2025, 3, day))
-
-    one = spark.createDataFrame([listing(5, 1)], R.VIDEO_SCHEMA)
-    two = spark.createDataFrame([listing(900, 1), listing(7, 2)], R.VIDEO_SCHEMA)
-    roots = [_stored_tables(spark, os.path.join(scratch, f"root{i}"), video_listings=t) for i, t in enumerate((one, two))]
-    spark.conf.set("livecast.output.dir", os.path.join(scratch, "tables"))
-    try:
-        first = video_jobs.curate_videos_incremental(spark, roots[0])
-        second = video_jobs.curate_videos_incremental(spark, roots[1])  # finds the first day merged already
-        third = video_jobs.curate_videos_incremental(spark, roots[1])
-        assert [[r.view_count for r in t.collect()] for t in (first, second, third)] == [[5], [7], [7]]
-        assert len(versions(spark, os.path.join(scratch, "tables", "curated_videos_incremental"))) == 2
-    finally:
-        spark.conf.unset("livecast.output.dir")
-
-
 def test_jobs_over_empty_tables_give_empty_results(spark, scratch):
     root = _stored_tables(
         spark, scratch, live_snapshots=spark.createDataFrame([], R.SNAPSHOT_SCHEMA),
