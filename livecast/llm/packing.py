@@ -12,11 +12,13 @@ import base64
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ OPEN_SEQUENCES = 256
 BYTES_PER_ID = 4
 MERGED_TASKS = 1000  # tasks whose open sequences are merged together
 
+LONG_BLANK = 50_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
+
 # How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,9 +55,23 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
+@functools.cache
+def full_tokenizer(path: str) -> tokenizers.Tokenizer:
+    """The same vocabulary from the JSON file beside ``path``; several times slower."""
+    return tokenizers.Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
 def encode(path: str, text: str) -> bytes:
-    """Token ids of ``text`` as little-endian 32-bit integers."""
-    return np.array(encoding(path).encode(text, allowed_special="all"), "<u4").tobytes()
+    """Token ids of ``text`` as little-endian 32-bit integers.
+
+    Splitting a very long run of white space exhausts the stack of the fast
+    encoder, so the full tokenizer takes texts that have one.
+    """
+    if len(text) > LONG_BLANK and _LONG_BLANK.search(text):
+        ids = full_tokenizer(path).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoding(path).encode(text, allowed_special="all")
+    return np.array(ids, "<u4").tobytes()
 
 
 class OpenSequences:
@@ -141,7 +160,8 @@ def pack(
 
     ``vocabulary_path`` and its JSON file must exist on every executor. Each document ends with
     ``end_id``; null and empty texts consist of it alone. Documents longer
-    than a sequence are cut, and every id lies in exactly one piece.
+    than a sequence are cut, and every id lies in exactly one piece. Texts of
+    any length are encoded whole, long runs of white space included.
     Repeated rows are packed as often as they occur.
     """
     step = length * BYTES_PER_ID

@@ -26,6 +26,11 @@ def test_added_tokens_have_one_id():
     assert np.frombuffer(encode(RANKS, "abc <|endoftext|> def"), "<u4").tolist() == [39305, 220, 50256, 825]
 
 
+def test_long_runs_equal_those_of_the_full_tokenizer():
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", (" " * 49_999 + "x") * 3, "ab" * 500_000):
+        assert np.frombuffer(encode(RANKS, text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 64), max_size=200), st.integers(1, 8))
 def test_open_sequences_never_overflow(sizes, limit):
     windows, held = OpenSequences(64, limit, 5), collections.Counter()
