@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +28,8 @@ KINDS = ("email", "ip", "card", "phone", "id")
 ROUNDS = 3
 MIN_TRUST = 0.5
 MIN_IDENTIFIERS = 3  # different identifiers that a trusted context must introduce
-CONTEXT_CHARS, CONTEXT_WORDS = 40, 3
+CONTEXT_WORDS = 3
+LABEL_CHARS = 100  # a longer word is no label, and contexts don't reach past it
 MIN_LENGTH, MIN_DIGITS = 6, 2
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -38,6 +39,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = string.ascii_letters + string.digits + "_-"
+_WORD_REST = re.compile(r"[A-Za-z0-9_-]*")
+_PART = re.compile(r"\n|\S+")
 _SEED = re.compile(r"[0-9A-Fa-f]{32,}")
 
 
@@ -81,20 +84,31 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _contexts(text: str, start: int) -> list[str]:
-    """The last word, two and three words before a place on its line, in lower case; marks next to them count as words."""
-    words = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2].lower().split()
-    return [" ".join(words[-n:]) for n in range(1, min(len(words), CONTEXT_WORDS) + 1)]
+def contexts_before(text: str, starts: list[int]) -> Iterator[list[str]]:
+    """For each place, in ascending order, the last word, two and three words before it on its line, in lower case.
 
-
-def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """Context, identifier, start, end and whether it is a seed, for known data and other words with digits.
-
-    Each is listed once for every context it has; the trust in them decides which counts.
+    Words are whole, and marks next to them count as part of them. One pass
+    over the text serves all places.
     """
-    found = [(c, text[start:end], start, end, True) for start, _, end in known for c in _contexts(text, start)]
-    taken = sorted((start, end) for start, _, end in known)
-    place, digit = 0, _DIGIT.search(text)
+    recent: deque[str] = deque(maxlen=CONTEXT_WORDS)
+    parts = _PART.finditer(text)
+    part = next(parts, None)
+    for start in starts:
+        while part and part.end() <= start:
+            if part[0] == "\n" or part.end() - part.start() > LABEL_CHARS:
+                recent.clear()
+            else:
+                recent.append(part[0].lower())
+            part = next(parts, None)
+        words = list(recent)
+        if part and part.start() < start:
+            words = [*words, text[part.start() : start].lower()] if start - part.start() <= LABEL_CHARS else []
+        yield [" ".join(words[-n:]) for n in range(1, min(len(words), CONTEXT_WORDS) + 1)]
+
+
+def _words_with_digits(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of whole words that hold a digit outside the ``taken`` spans, in order."""
+    place, end, digit = 0, 0, _DIGIT.search(text)
     while digit:
         at = digit.start()
         while place < len(taken) and taken[place][1] <= at:
@@ -102,17 +116,26 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str,
         if place < len(taken) and taken[place][0] <= at:
             end = taken[place][1]
         else:
-            floor = taken[place - 1][1] if place else 0
-            left = text[max(floor, at - 200) : at]
-            start = at - len(left) + len(left.rstrip(_WORD))
-            right = text[at : at + 200]
-            end = at + len(right) - len(right.lstrip(_WORD))
-            word = text[start:end]
-            if len(word) >= MIN_LENGTH and sum(c in string.digits for c in word) >= MIN_DIGITS:
-                seed = bool(_SEED.fullmatch(word))
-                found += [(c, word, start, end, seed) for c in _contexts(text, start)]
+            floor = max(end, taken[place - 1][1] if place else 0)
+            start = floor + len(text[floor:at].rstrip(_WORD))
+            end = _WORD_REST.match(text, at).end()
+            yield start, end
         digit = _DIGIT.search(text, max(end, at + 1))
-    return found
+
+
+def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
+    """Context, identifier, start, end and whether it is a seed, for known data and other words with digits.
+
+    Each is listed once for every context it has; the trust in them decides which counts.
+    """
+    found = [(start, end, True) for start, _, end in known]
+    for start, end in _words_with_digits(text, sorted((start, end) for start, end, _ in found)):
+        word = text[start:end]
+        if len(word) >= MIN_LENGTH and sum(map(word.count, string.digits)) >= MIN_DIGITS:
+            found.append((start, end, bool(_SEED.fullmatch(word))))
+    found.sort()
+    before = contexts_before(text, [start for start, *_ in found])
+    return [(c, text[start:end], start, end, seed) for (start, end, seed), cs in zip(found, before) for c in cs]
 
 
 def _plain_uses(text: str, found: list[tuple[str, str, int, int, bool]]) -> list[int]:
@@ -195,7 +218,8 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``fixed`` holds data of a fixed form, ``spans`` also what trusted contexts
     introduce. Both are ordered and have the start and end in characters and
     the kind as a place in ``KINDS``. A null text counts as empty. Repeated
-    rows each keep a row.
+    rows each keep a row. Texts and the words in them may have any length;
+    found words are whole.
     """
     run, schema = _read(df.schema[id_col])
     found = df.select(id_col, text_col, F.xxhash64(text_col).alias("text_hash")).mapInArrow(run, schema)

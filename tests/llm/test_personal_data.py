@@ -5,7 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from livecast.llm.personal_data import KINDS, find_personal_data, fixed_forms, passes_luhn, redact, written
+from livecast.llm.personal_data import KINDS, candidates, contexts_before, find_personal_data, fixed_forms, passes_luhn, redact, written
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -69,6 +69,28 @@ def test_short_labels_reveal_identifiers_after_any_word(spark):
     assert (spans[20], spans[21], spans[22]) == ("id:14:24", "id:14:24", "")
 
 
+def test_long_keys_are_found_whole(spark):
+    # Keys are made up.
+    rows = [(i, f"{'long' * 9} secret key: {i * 7919 + 1:032x} and after") for i in range(8)]
+    rows.append((20, "secret key: " + "q7-" * 1667 + " end"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(df, find_personal_data(df)).collect()}
+    assert clean[20] == "secret key: <id> end"
+
+
+def test_contexts_hold_whole_words():
+    text = "One two  three\tfour:five\nsix " + "x" * 200 + " seven 8"
+    places = [text.index(w) for w in ("One", "three", "five", "six", "xx", "seven", "8")]
+    assert list(contexts_before(text, places)) == [
+        [], ["two", "one two"], ["four:", "three four:", "two three four:"], [], ["six"], [], ["seven"],
+    ]
+
+
+def test_candidates_take_linear_time():
+    for part in ("a1:", "123456 ", "123456:", "a", " ", "\n", "x1234567 \n"):
+        candidates(part * 200_000, [])
+
+
 def test_repeated_rows_and_no_rows(spark):
     # The address is made up.
     df = spark.createDataFrame([(None, "a@b.example"), (1, "a@b.example"), (1, "a@b.example"), (1, "")], "doc_id long, text string")
