@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from livecast.llm.components import connected_components
-from livecast.llm.stored import broadcast_up_to, checkpointed, stored
+from livecast.llm.stored import broadcast_up_to, checkpointed, scratch, stored
 from livecast.llm.words import Block, blocks, mix
 
 PERCENT = 85
@@ -38,6 +38,7 @@ WORDS = 4
 BROADCAST_ROWS = 1_000_000
 BLOCK_SETS = 256
 LOOKUP_COST, VERIFY_COST = 1.0, 50.0
+Keep = Callable[[DataFrame, str], DataFrame]  # stores an intermediate table
 
 
 def _shared_at_least(n, percent: int):
@@ -199,14 +200,14 @@ def _prefixes(percent: int):
     return run
 
 
-def _links_between_families(grouped: DataFrame, sampled: DataFrame, percent: int) -> DataFrame:
+def _links_between_families(grouped: DataFrame, sampled: DataFrame, percent: int, kept: Keep) -> DataFrame:
     """Links of sets in different families, by a join on the cheapest prefixes."""
     families = grouped.select("set_id", "family")
     placed = sampled.join(broadcast_up_to(families, BROADCAST_ROWS), "set_id")
     abroad = placed.groupBy("member").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x <> y")
     able = placed.join(abroad.select("member"), "member").groupBy("set_id", "need").count().where("count >= need")
     sets = grouped.join(broadcast_up_to(checkpointed(able.select("set_id")), BROADCAST_ROWS), "set_id", "left_semi")
-    sets = stored(sets.select("set_id", "family", "n", "members"), "sets-between-families")
+    sets = kept(sets.select("set_id", "family", "n", "members"), "sets-between-families")
     held = sets.select("set_id", "family", "n", F.explode("members").alias("member"))
     counts = held.groupBy("member").agg(
         F.count("*").alias("count"), F.min("family").alias("x"), F.max("family").alias("y")
@@ -214,7 +215,7 @@ def _links_between_families(grouped: DataFrame, sampled: DataFrame, percent: int
     common = held.join(counts, "member").groupBy("set_id", "family", "n").agg(
         F.collect_list(F.struct("count", "member")).alias("common")
     )
-    prefixes = stored(
+    prefixes = kept(
         common.mapInArrow(_prefixes(percent), "set_id long, family long, n long, matches long, prefix array<long>"),
         "prefixes",
     )
@@ -236,49 +237,38 @@ def _links_between_families(grouped: DataFrame, sampled: DataFrame, percent: int
     )
 
 
-def near_duplicate_groups(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
+def _links(
+    texts: DataFrame, sets: DataFrame, schema: T.StructType, id_col: str, words: int, percent: int, kept: Keep
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id of its group.
+    """Links that connect every two sets which are similar enough, directly or through others.
 
-    ``percent`` is the least similarity of linked documents. Texts without
-    words (null, empty or blank) have no n-grams and form groups of their own.
-    Repeated rows, and rows without an id, take part like any others; a group
-    of which no member has an id has a null ``component_id``.
+    ``sets`` holds the size and the hash-ordered prefix of every text's set.
     """
-
-    def start(members: np.ndarray) -> np.ndarray:
-        n = len(members)
-        return members[: n - _shared_at_least(n, percent) + int(_first_matches(n))] if n else members
-
-    kind = df.schema[id_col]
-    schema = T.StructType([kind, *(T.StructField(c, T.LongType()) for c in ("n", "set_id")), T.StructField("members", T.ArrayType(T.LongType()))])
-    texts = df.select(id_col, text_col)
-    sets = texts.mapInArrow(_reader(words, id_col, start), schema)
-    sets = stored(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-prefixes")
-
     # One row for each distinct set; its prefix must match as that of the smallest set linked to it.
     first = checkpointed(sets.where("n > 0").groupBy("set_id").agg(F.min("row").alias("row")).select("row"))
     smallest = F.floor((percent * F.col("n") + 99) / 100)
     need = F.greatest(F.floor(smallest / 20), F.lit(1)).alias("need")
     distinct = sets.join(broadcast_up_to(first, BROADCAST_ROWS), "row", "left_semi")
-    sampled = distinct.select("set_id", id_col, need, F.explode("members").alias("member"))
-    counts = sampled.groupBy("member").count().where("count > 1")
+    # Row numbers stand for the sets here: this is the largest shuffle, and near numbers compress well.
+    prefixes = distinct.select("row", F.explode("members").alias("member"))
+    counts = prefixes.groupBy("member").count().where("count > 1")
+    found = checkpointed(
+        prefixes.join(counts, "member").groupBy("row").agg(F.count("*").alias("found"), F.sum("count").alias("weight"))
+    )
     able = checkpointed(
-        sampled.join(counts, "member").groupBy("set_id", id_col, "need")
-        .agg(F.count("*").alias("found"), F.sum("count").alias("weight"))
-        .where("found >= need").select("set_id", F.col(id_col).alias("_id"), "weight")
+        distinct.select("row", "set_id", F.col(id_col).alias("_id"), need).join(found, "row")
+        .where("found >= need").select("set_id", "_id", "weight")
     )
 
     # Read the remaining texts again for their whole sets.
     again = texts.join(broadcast_up_to(able.select("_id"), BROADCAST_ROWS), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
     whole = again.mapInArrow(_reader(words, id_col, lambda members: members), schema).drop(id_col)
-    whole = stored(whole.where("n > 0").dropDuplicates(["set_id"]), "shingle-sets")
+    whole = kept(whole.where("n > 0").dropDuplicates(["set_id"]), "shingle-sets")
 
     # The centre of a set: of those that lead its n-grams by weight, the one that leads most of them.
-    sampled = sampled.select("set_id", "need", "member").join(
+    sampled = distinct.select("set_id", need, "members").join(
         broadcast_up_to(able.select("set_id", "weight"), BROADCAST_ROWS), "set_id"
-    )
+    ).withColumn("member", F.explode("members")).drop("members")
     leaders = sampled.groupBy("member").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
     centres = (
         sampled.join(leaders, "member").groupBy("set_id", "centre").count()
@@ -288,7 +278,7 @@ def near_duplicate_groups(
     shared = F.size(F.array_intersect("members", "others"))
     compared = whole.join(centres, "set_id").join(of_centre, "centre").withColumn("shared", shared)
     same_family = 2 * F.col("shared") >= F.col("n") + F.col("m") - F.col("shared")
-    grouped = stored(
+    grouped = kept(
         compared.select(
             "set_id", "n", "members", "centre",
             F.when(same_family, F.col("centre")).otherwise(F.col("set_id")).alias("family"),
@@ -297,9 +287,32 @@ def near_duplicate_groups(
         "families",
     )
     stars = grouped.where("linked and family = centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
-    links = stars.union(_blocks_of_families(grouped, percent)).union(_links_between_families(grouped, sampled, percent))
-    roots = connected_components(links)
+    return stars.union(_blocks_of_families(grouped, percent)).union(_links_between_families(grouped, sampled, percent, kept))
+
+
+def near_duplicate_groups(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id of its group.
+
+    ``percent`` is the least similarity of linked documents. Texts without
+    words (null, empty or blank) have no n-grams and form groups of their own.
+    Repeated rows, and rows without an id, take part like any others; a group
+    of which no member has an id has a null ``component_id``.
+    """
+
+    def start(members: np.ndarray) -> np.ndarray:
+        n = len(members)
+        return members[: n - _shared_at_least(n, percent) + int(_first_matches(n))] if n else members
+
+    kind = df.schema[id_col]
+    schema = T.StructType([kind, *(T.StructField(c, T.LongType()) for c in ("n", "set_id")), T.StructField("members", T.ArrayType(T.LongType()))])
+    texts = df.select(id_col, text_col)
+    sets = texts.mapInArrow(_reader(words, id_col, start), schema)
+    sets = stored(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-prefixes")
 
+    with scratch(df.sparkSession) as kept:
+        roots = connected_components(_links(texts, sets, schema, id_col, words, percent, kept))
     members = sets.select(id_col, F.col("n").alias("n_shingles"), "set_id").join(
         roots, F.col("set_id") == F.col("node"), "left"
     ).withColumn("root", F.coalesce("root", "set_id"))

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livecast.session import checkpoint_dir, fresh_dir
+from livecast.sources.table_log import Files
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,9 +23,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on the executors
     that did it.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, fresh_dir(df.sparkSession, name))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted when the block ends.
+
+    For tables that only lead to a result which is itself stored or checkpointed by then.
+    """
+    made = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        made.append(fresh_dir(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            Files(spark, path).delete(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
