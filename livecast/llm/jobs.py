@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from livecast.llm.exact_search import top_k
 from livecast.llm.licences import find_licences
+from livecast.llm.main_text import extract_main_text
 from livecast.llm.mixture import mix_sources
 from livecast.llm.near_duplicates import near_duplicate_groups
 from livecast.llm.packing import pack
 from livecast.llm.personal_data import find_personal_data, written
+from livecast.llm.phrases import collocations
 from livecast.llm.quality_classifier import classify_quality
 from livecast.llm.quality_rules import filter_by_rules
 from livecast.sources.tables import read_table
@@ -84,3 +86,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with the family of licences it names."""
     return find_licences(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every stored page, without menus, adverts, comments and the like."""
+    return extract_main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language of the documents."""
+    return collocations(read_table(spark, root, "documents"))

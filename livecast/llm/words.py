@@ -110,8 +110,8 @@ class SpanHasher:
         return mix(h + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
-    """The texts of a batch in blocks; a null text counts as empty."""
+def blocks(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = WHITE) -> Iterator[Block]:
+    """The texts of a batch in blocks; a null text counts as empty. ``gaps`` flags the bytes between words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_string())
@@ -122,13 +122,13 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield split_block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield split_block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], gaps)
         first = last
 
 
-def split_block(first: int, data: np.ndarray, bounds: np.ndarray) -> Block:
+def split_block(first: int, data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = WHITE) -> Block:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
