@@ -11,6 +11,7 @@ SNAPSHOTS = "live_snapshots"
 POLLS = "poll_log"
 STREAM_ENDS = "stream_ends"
 VIDEO_LISTINGS = "video_listings"
+EARLIER_LISTINGS = "earlier_listings"
 VIDEO_FETCHES = "video_fetches"
 USERS = "broadcaster_users"
 CHANNELS = "broadcaster_channels"
@@ -51,6 +52,10 @@ def video_listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VIDEO_LISTINGS)
 
 
+def earlier_listings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, EARLIER_LISTINGS)
+
+
 def video_fetches(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VIDEO_FETCHES)
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "live_snapshots", "poll_log", "stream_ends", "video_listings", "video_fetches",
+    "live_snapshots", "poll_log", "stream_ends", "video_listings", "earlier_listings", "video_fetches",
     "broadcaster_users", "broadcaster_channels",
 ]
 
