@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import argparse
 
-from livecast.plans import export, fetches, profiles, refresh, snapshots, streams, videos
+from livecast.plans import activity, export, fetches, listings, profiles, refresh, reports, snapshots, streams, videos
 from livecast.session import build_session
 from livecast.sources.csv_files import write_csv
 
-MODULES = (streams, snapshots, videos, profiles, fetches, export, refresh)
+MODULES = (streams, snapshots, videos, profiles, fetches, export, refresh, listings, reports, activity)
 
 
 def find_job(name: str):

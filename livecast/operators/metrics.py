@@ -61,6 +61,28 @@ def match_tagged(videos: DataFrame, curated: DataFrame, cohort: str = COHORT_NEW
     return matched.unionByName(unkeyed)
 
 
+def nearest_start(archives: DataFrame, starts: DataFrame, tolerance_s: int) -> DataFrame:
+    """The recorded start nearest to each archive's creation, by the same broadcaster and within ``tolerance_s`` seconds.
+
+    ``archives`` has ``id``, ``user_id`` and ``created_at``; ``starts`` has
+    ``user_id``, ``matched_id`` and ``started_at``. Time is cut into slots as
+    long as the tolerance, so an archive only meets starts of its own slot and
+    those beside it. Ties go to the earlier start, then to the smaller id.
+    """
+    slot = lambda c: F.floor(F.unix_seconds(c) / tolerance_s)
+    offset = F.unix_seconds("created_at") - F.unix_seconds("started_at")
+    slots = F.explode(F.sequence(slot("created_at") - 1, slot("created_at") + 1)).alias("slot")
+    near = (
+        archives.select("id", "user_id", "created_at", slots)
+        .join(starts.select("user_id", "matched_id", "started_at", slot("started_at").alias("slot")), ["user_id", "slot"])
+        .withColumn("offset_s", offset).where(F.abs("offset_s") <= tolerance_s)
+        .groupBy("id").agg(F.min(F.struct(F.abs("offset_s").alias("distance"), "started_at", "matched_id", "offset_s")).alias("best"))
+    )
+    return archives.join(near, "id", "left").select(
+        "id", "user_id", "created_at", F.col("best.matched_id").alias("matched_id"), F.col("best.offset_s").alias("offset_s")
+    )
+
+
 def tag_coverage(matched: DataFrame) -> DataFrame:
     """Per broadcaster: matched share of long archives and their number.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livecast.config import COHORT_NEW
-from livecast.functions.parse import duration_seconds
+from livecast.functions.parse import duration_seconds, utc_timestamp
 from livecast.functions.times import utc_date
 from livecast.operators import curate, metrics, series
 from livecast.plans import duckdb_sql as q
@@ -124,6 +124,17 @@ def video_stream_matches(spark: SparkSession, root: str) -> DataFrame:
     return _matched(spark, root).select("id", "user_id", "stream_id", "tagged")
 
 
+def recover_archive_streams(spark: SparkSession, root: str, tolerance_s: int = 120) -> DataFrame:
+    """Match archives that lost their broadcast id to recorded broadcasts, by broadcaster and start time.
+
+    Without an id they count as unmatched and lower the tag coverage.
+    """
+    lost = curated_videos(spark, root).where("type = 'archive' and stream_id is null")
+    recorded = tables.read_streams(spark, root, COHORT_NEW).select("user_id", "id", utc_timestamp("started_at").alias("started_at"))
+    starts = recorded.groupBy("user_id", F.col("id").alias("matched_id")).agg(F.min("started_at").alias("started_at"))
+    return metrics.nearest_start(lost.select("id", "user_id", "created_at"), starts, tolerance_s)
+
+
 def coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of creation: long in-window archives and the share matched
     to recorded tagged broadcasts. Low shares show when the collector was blind."""
@@ -304,3 +315,13 @@ SELECT a.id, a.stream_id, a.user_id, a.created_at, a.duration_s, c.started_at, c
        date_diff('second', c.ended_at, a.created_at) + a.duration_s AS end_lag_s
 FROM archives a JOIN curated c ON c.cohort = 'tagIds_tags' AND c.id = a.stream_id
 WHERE a.duration_s > 900"""
+
+RECOVERED_ARCHIVES_SQL = f"""WITH {q.CURATED_VIDEOS},
+lost AS (SELECT id, user_id, created_at FROM cv WHERE type = 'archive' AND stream_id IS NULL),
+starts AS (
+  SELECT user_id, id, min({q.ts('started_at')}) AS started_at FROM stream_ends WHERE cohort = 'tagIds_tags' GROUP BY user_id, id)
+SELECT l.id, l.user_id, l.created_at, s.id AS matched_id, date_diff('second', s.started_at, l.created_at) AS offset_s
+FROM lost l LEFT JOIN starts s
+  ON s.user_id = l.user_id AND abs(date_diff('second', s.started_at, l.created_at)) <= 120
+QUALIFY row_number() OVER (
+  PARTITION BY l.id ORDER BY abs(date_diff('second', s.started_at, l.created_at)) NULLS LAST, s.started_at, s.id) = 1"""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from livecast.plans import fetches, profiles, refresh, snapshots, streams, videos
+from livecast.plans import fetches, listings, profiles, refresh, reports, snapshots, streams, videos
 
 PAIRS = [
     (streams.typed_stream_ends, streams.TYPED_STREAM_ENDS_SQL),
@@ -70,6 +70,11 @@ PAIRS = [
     (fetches.pending_video_users, fetches.PENDING_VIDEO_USERS_SQL),
     (refresh.refresh_broadcasts, refresh.REFRESHED_BROADCASTS_SQL),
     (refresh.refresh_videos, refresh.REFRESHED_VIDEOS_SQL),
+    (listings.channel_growth, listings.CHANNEL_GROWTH_SQL),
+    (listings.listing_gaps, listings.LISTING_GAPS_SQL),
+    (reports.near_miss_tags, reports.NEAR_MISS_TAGS_SQL),
+    (reports.broadcaster_report, reports.BROADCASTER_REPORT_SQL),
+    (videos.recover_archive_streams, videos.RECOVERED_ARCHIVES_SQL),
     (profiles.build_profiles, profiles.PROFILES_SQL),
     (profiles.profile_tag_shares, profiles.PROFILE_TAG_SHARES_SQL),
     (profiles.description_keyword_profiles, profiles.DESCRIPTION_KEYWORD_PROFILES_SQL),
