@@ -7,7 +7,7 @@ and analyses, entirely as Spark DataFrame jobs:
 
 * ``functions`` - column expressions: tag rules, text parsers, UTC helpers.
 * ``sources``   - readers and writers: parquet tables, mixed-header daily
-  CSV files, stored JSON responses, partitioned sinks.
+  CSV files, stored JSON responses, stored tables.
 * ``operators`` - DataFrame -> DataFrame building blocks (curation,
   session detection, time series, coverage metrics, profiles, fetches).
 * ``plans``     - the named jobs, each a function of ``(spark, root)``
