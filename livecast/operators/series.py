@@ -75,11 +75,16 @@ def concurrency(streams: DataFrame, step_s: int = GRID_STEP_S, group: str = "coh
         )).alias("x"))
         .groupBy(group, F.col("x.i").alias("i"))
         .agg(F.sum("x.d").alias("delta"))
-        .select(F.col(group).alias("_group"), F.col("i").alias("_i"), "delta")
     )
+    return running_total(grid, deltas, group)
+
+
+def running_total(grid: DataFrame, deltas: DataFrame, group: str = "cohort") -> DataFrame:
+    """Broadcasts live in each bucket of ``grid``, from how far each bucket ``i`` changes their number."""
     running = Window.partitionBy(group).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    changed = deltas.select(F.col(group).alias("_group"), F.col("i").alias("_i"), "delta")
     return (
-        grid.join(deltas, F.col(group).eqNullSafe(F.col("_group")) & (F.col("i") == F.col("_i")), "left")
+        grid.join(changed, F.col(group).eqNullSafe(F.col("_group")) & (F.col("i") == F.col("_i")), "left")
         .withColumn("live", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("long"))
         .select(group, "i", "point", "live")
     )

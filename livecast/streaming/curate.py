@@ -1,5 +1,4 @@
-"""Curated broadcasts and their concurrency curve, kept up to date from a
-stream of stored stream-end rows.
+"""Curated broadcasts, kept up to date from a stream of stored stream-end rows.
 
 The streaming aggregation holds, per (cohort, id), the best row seen so far
 (latest end, a null end beating every time, then most viewers, then the
@@ -16,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from livecast.config import GRID_STEP_S
-from livecast.operators import curate, series
+from livecast.operators import curate
 from livecast.streaming import common
 
 CURATED_COLUMNS = [
@@ -77,23 +75,15 @@ def start_curated_streams(
     stream_ends: DataFrame,
     out: str,
     checkpoint: str,
-    curve_out: str | None = None,
-    step_s: int = GRID_STEP_S,
     trigger: dict | None = None,
     state_partitions: int | None = None,
     state_store: str | None = None,
 ) -> StreamingQuery:
-    """Upsert arriving stream-end rows into the curated table at ``out``.
-
-    With ``curve_out``, each micro-batch also rewrites the concurrency curve
-    of every cohort it touched, from the curated table as it now stands.
-    """
+    """Upsert arriving stream-end rows into the curated table at ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             write_changes(batch, batch_id, out)
-            if curve_out is not None:
-                rewrite_curves(batch, batch_id, out, curve_out, step_s)
 
     writer = (
         best_rows_stream(stream_ends)
@@ -104,27 +94,3 @@ def start_curated_streams(
     if trigger:
         writer = writer.trigger(**trigger)
     return common.start(stream_ends.sparkSession, writer, state_partitions, state_store)
-
-
-def rewrite_curves(batch: DataFrame, batch_id: int, table: str, curve_out: str, step_s: int) -> None:
-    """Recompute the curve of the cohorts a batch changed, replacing only them.
-
-    A replaced row moves the cohort's intervals and possibly its first
-    start, which shifts every bucket, so a touched cohort's curve is
-    rebuilt whole; untouched cohorts keep their files.
-    """
-    spark = batch.sparkSession
-    touched = batch.select("cohort").distinct()
-    current = read_curated(spark, table).join(touched, "cohort", "left_semi")
-    curve = series.concurrency(current, step_s)
-    (
-        curve.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("cohort")
-        .parquet(curve_out)
-    )
-
-
-def read_curve(spark: SparkSession, path: str) -> DataFrame:
-    """The maintained concurrency curve."""
-    return spark.read.parquet(path).select("cohort", "i", "point", "live")

@@ -3,7 +3,7 @@
 import os
 
 import rows as R
-from livecast.operators import curate, series, sessions
+from livecast.operators import curate, sessions
 from livecast.streaming import curate as curate_stream
 from livecast.streaming import sessions as session_stream
 
@@ -101,13 +101,13 @@ def test_curated_stream_equals_batch(spark, scratch):
         [R.stream_end(2, "2025-02-11T10:00:00Z", viewers=9), R.stream_end(1, "2025-02-10T12:00:00Z", viewers=2),
          R.stream_end(3, "bad time", cohort="tagIds")],
     ]
-    src, out, curve = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "curve")
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     ckpt = os.path.join(scratch, "ckpt")
     spark.createDataFrame([], R.STREAM_END_SCHEMA).write.parquet(f"{src}/init")
 
     def start():
         stream = spark.readStream.schema(R.STREAM_END_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-        return curate_stream.start_curated_streams(stream, out, ckpt, curve)
+        return curate_stream.start_curated_streams(stream, out, ckpt)
 
     def land(k):
         spark.createDataFrame(files[k], R.STREAM_END_SCHEMA).write.parquet(f"{src}/f{k}")
@@ -119,8 +119,6 @@ def test_curated_stream_equals_batch(spark, scratch):
     assert batch.exceptAll(got).count() == 0 and got.exceptAll(batch).count() == 0
     row2 = got.where("id = 2").first()
     assert row2["ended_at"] is None
-    expected_curve = series.concurrency(curate.curated_streams(everything))
-    assert expected_curve.exceptAll(curate_stream.read_curve(spark, curve)).count() == 0
 
 
 def test_curated_stream_with_rocksdb_state(spark, scratch):
