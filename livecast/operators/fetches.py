@@ -7,11 +7,12 @@ a null body and ends its attempt; the next attempt restarts at page 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from livecast.functions.parse import integer_id, utc_timestamp
+from livecast.functions.times import utc_date
 
 # Elements are read as string maps so that a key present with a null value
 # can be told apart from a missing key.
@@ -97,3 +98,52 @@ def attempt_status(parsed: DataFrame) -> DataFrame:
 def first_complete_attempts(status: DataFrame) -> DataFrame:
     """Per user, the lowest-numbered complete attempt."""
     return status.where("complete").groupBy("user_id").agg(F.min("attempt").alias("attempt"))
+
+
+def response_fields(pages: DataFrame) -> DataFrame:
+    """Per UTC fetch day and field of the listed videos: how many carry it, and with which JSON types.
+
+    ``pages_without`` counts the pages with videos none of which carries the
+    field. A field found on any day has a row for every day with videos. Pages
+    that aren't JSON, or hold no list of videos, add nothing. Call ``checkpoint_dir`` first.
+    """
+    items = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    videos = F.filter(F.transform(items, lambda v: F.try_variant_get(v, "$", "map<string,variant>")), lambda m: m.isNotNull())
+
+    def entry(field: Column, kind: Column) -> Column:
+        return F.struct(field.alias("field"), kind.alias("kind"))
+
+    # A video and a page each count once without a field, for the day's totals.
+    unnamed = F.lit(None).cast("string")
+    fields = F.flatten(F.transform("videos", lambda m: F.transform(F.map_entries(m), lambda e: entry(e["key"], F.schema_of_variant(e["value"])))))
+    found = F.concat(
+        fields,
+        F.transform(F.array_distinct(F.transform(fields, lambda e: e["field"])), lambda k: entry(k, F.lit("page"))),
+        F.transform("videos", lambda _: entry(unnamed, F.lit("video"))),
+        F.array(entry(unnamed, F.lit("page"))),
+    )
+    rows = pages.select(utc_date("fetched_at").alias("day"), videos.alias("videos")).where(F.size("videos") > 0)
+    kind = F.col("kind")
+    tests = {
+        "nulls": kind == "VOID", "strings": kind == "STRING", "booleans": kind == "BOOLEAN",
+        "nested": kind.startswith("OBJECT") | kind.startswith("ARRAY"), "pages": kind == "page",
+    }
+    counted = rows.select("day", F.inline(found)).groupBy("day", "field").agg(
+        F.count_if(kind != "page").alias("present"), *(F.count_if(test).alias(name) for name, test in tests.items())
+    ).checkpoint()
+    days = counted.where("field is null").select("day", F.col("present").alias("videos"), F.col("pages").alias("all_pages"))
+    named = counted.where("field is not null")
+    calendar = F.broadcast(days.agg(F.collect_list(F.struct(*days.columns)).alias("days")))  # one row
+    grid = named.select("field").distinct().join(calendar).select("field", F.inline("days"))
+    same_day = F.col("n.day").eqNullSafe(F.col("g.day")) & (F.col("n.field") == F.col("g.field"))
+
+    def number(name: str) -> Column:
+        return F.coalesce(F.col(f"n.{name}"), F.lit(0))
+
+    numbers = number("present") - number("nulls") - number("strings") - number("booleans") - number("nested")
+    return grid.alias("g").join(named.alias("n"), same_day, "left").select(
+        "g.day", "g.field", number("present").alias("present"), (F.col("videos") - number("present")).alias("absent"),
+        number("nulls").alias("nulls"), number("strings").alias("strings"), numbers.alias("numbers"),
+        number("booleans").alias("booleans"), number("nested").alias("nested"),
+        (F.col("all_pages") - number("pages")).alias("pages_without"),
+    )

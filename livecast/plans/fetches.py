@@ -54,6 +54,12 @@ def pending_video_users(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def response_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the stored video responses by fetch day, to notice when the source adds, drops or changes one."""
+    checkpoint_dir(spark)
+    return fetches.response_fields(tables.video_fetches(spark, root))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the stored tables.
 
 FLATTENED_VIDEO_PAGES_SQL = f"""WITH {q.FETCHED_PAGES}, {q.FETCHED_VIDEOS}
@@ -70,3 +76,23 @@ known AS (SELECT DISTINCT user_id FROM stream_ends WHERE user_id IS NOT NULL)
 SELECT k.user_id, (SELECT count(DISTINCT attempt) FROM video_fetches f WHERE f.user_id = k.user_id) AS attempts
 FROM known k
 WHERE NOT EXISTS (SELECT 1 FROM attempts a WHERE a.user_id = k.user_id AND a.complete)"""
+
+RESPONSE_FIELDS_SQL = """
+WITH page AS (
+  SELECT row_number() OVER () AS page, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, TRY_CAST(body AS JSON) AS body FROM video_fetches),
+video AS (
+  SELECT page, day, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS v FROM page WHERE json_type(body, '$.data') = 'ARRAY'),
+item AS (SELECT page, day, v, row_number() OVER () AS n FROM video WHERE json_type(v) = 'OBJECT'),
+entry AS (SELECT page, day, n, unnest(json_keys(v)) AS field, v FROM item),
+typed AS (SELECT page, day, field, json_type(json_extract(v, '$."' || field || '"')) AS t FROM entry),
+total AS (SELECT day, count(*) AS videos, count(DISTINCT page) AS pages FROM item GROUP BY day),
+counted AS (
+  SELECT day, field, count(*) AS present, count(*) FILTER (WHERE t = 'NULL') AS nulls, count(*) FILTER (WHERE t = 'VARCHAR') AS strings,
+         count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS numbers, count(*) FILTER (WHERE t = 'BOOLEAN') AS booleans,
+         count(*) FILTER (WHERE t IN ('OBJECT', 'ARRAY')) AS nested, count(DISTINCT page) AS pages_with
+  FROM typed GROUP BY day, field)
+SELECT total.day, f.field, coalesce(present, 0) AS present, videos - coalesce(present, 0) AS absent, coalesce(nulls, 0) AS nulls,
+       coalesce(strings, 0) AS strings, coalesce(numbers, 0) AS numbers, coalesce(booleans, 0) AS booleans, coalesce(nested, 0) AS nested,
+       pages - coalesce(pages_with, 0) AS pages_without
+FROM total CROSS JOIN (SELECT DISTINCT field FROM typed) f
+LEFT JOIN counted c ON c.day IS NOT DISTINCT FROM total.day AND c.field = f.field"""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from livecast.plans import fetches, listings, profiles, refresh, reports, snapshots, streams, videos
+from livecast.plans import fetches, listings, profiles, refresh, reports, snapshots, streams, tags, videos
 
 PAIRS = [
     (streams.typed_stream_ends, streams.TYPED_STREAM_ENDS_SQL),
@@ -68,6 +68,9 @@ PAIRS = [
     (fetches.flatten_video_pages, fetches.FLATTENED_VIDEO_PAGES_SQL),
     (fetches.complete_user_videos, fetches.COMPLETE_USER_VIDEOS_SQL),
     (fetches.pending_video_users, fetches.PENDING_VIDEO_USERS_SQL),
+    (fetches.response_fields, fetches.RESPONSE_FIELDS_SQL),
+    (tags.contrasting_tag_sets, tags.CONTRASTING_TAG_SETS_SQL),
+    (tags.tag_rule_contrast, tags.TAG_RULE_CONTRAST_SQL),
     (refresh.refresh_broadcasts, refresh.REFRESHED_BROADCASTS_SQL),
     (refresh.refresh_videos, refresh.REFRESHED_VIDEOS_SQL),
     (listings.channel_growth, listings.CHANNEL_GROWTH_SQL),
