@@ -178,14 +178,19 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def as_record(df: DataFrame) -> Column:
-    """Each derived record in the archive format, without the two line ends that close it."""
+    """Each derived record in the archive format, without the two line ends that close it.
+
+    Headers of the source follow those of the record itself, unless the record has its own.
+    """
     length = F.octet_length("content").cast("string")
     lines = {
         "WARC-Type": F.col("type"), "WARC-Target-URI": F.col("target_uri"), "WARC-Date": F.col("date"),
         "WARC-Record-ID": F.col("record_id"), "WARC-Refers-To": F.col("refers_to"),
-        "WARC-Block-Digest": F.col("block_digest"), "Content-Type": F.col("content_type"), "Content-Length": length,
+        "WARC-Block-Digest": F.col("block_digest"), "WARC-Payload-Digest": F.col("source_payload_digest"), "Content-Type": F.col("content_type"), "Content-Length": length,
     }
-    head = F.concat_ws("\r\n", F.lit("WARC/1.0"), *(F.concat(F.lit(f"{k}: "), v) for k, v in lines.items()))
+    inherited = F.filter(F.map_entries("warc_headers"), lambda e: ~F.lower(e["key"]).isin([k.lower() for k in lines]))
+    inherited = F.transform(inherited, lambda e: F.regexp_replace(F.concat(e["key"], F.lit(": "), e["value"]), r"[\r\n]+", " "))
+    head = F.concat_ws("\r\n", F.lit("WARC/1.0"), *(F.concat(F.lit(f"{k}: "), v) for k, v in lines.items()), inherited)
     return F.concat(head, F.lit("\r\n\r\n"), F.col("content"))
 
 

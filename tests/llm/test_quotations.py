@@ -1,5 +1,7 @@
 """Conversations from messages that are made up for the test."""
 
+import random
+
 from livecast.llm.quotations import reply_ordered
 
 SCHEMA = "message_id long, sent_at long, role string, text string, place int"
@@ -30,6 +32,42 @@ def test_long_threads_and_common_passages(spark):
     assert all((r.conversation_id, r.place) == (r.message_id - r.message_id % 50, r.message_id % 50) for r in found)
 
 
+def test_threads_with_common_passages_and_missing_messages(spark):
+    """Every answer leads to the nearest message above it that is still there."""
+    rng = random.Random(5)
+    above, text, thanked, rows = {}, {}, set(), []
+    for i in range(600):
+        above[i] = rng.choice(list(above)) if i > 30 else None
+        own = f"line {i} of a discussion among many\n\nBye"
+        if above[i] is not None and above[i] not in thanked and rng.random() < 0.5:
+            own = "Thanks!"  # says nothing about whom it answers; once for each message, or nobody could tell them apart
+            thanked.add(above[i])
+        if above[i] is None:
+            text[i] = own
+        else:
+            quote = "On Monday, someone wrote:\n" + "\n".join(f"> {line}" for line in text[above[i]].split("\n"))
+            text[i] = f"{own}\n\n{quote}" if i % 2 else f"{quote}\n\n{own}"
+    kept = {i for i in text if rng.random() < 0.8}
+    found = reply_ordered(spark.createDataFrame([(i, i, "a", text[i], 0) for i in kept], SCHEMA).repartition(5)).collect()
+
+    def nearest(i):
+        i = above[i]
+        while i is not None and i not in kept:
+            i = above[i]
+        return i
+
+    # With all it quotes missing, a message may still be led astray by "Bye".
+    expected = {i: nearest(i) for i in kept if above[i] is None or nearest(i) is not None}
+    assert len(found) == len(kept) and len(expected) > 450
+    assert {r.message_id: r.parent_id for r in found if r.message_id in expected} == expected
+
+
+def test_long_texts(spark):
+    long = "\n\n".join(f"paragraph {i} " + "word " * 20 for i in range(20_000))
+    rows = [(1, 1, "a", long, 0), (2, 2, "b", "\n".join(f"> {line}" for line in long.split("\n")) + "\nyes", 0), (3, 3, "c", ">" * 1_000_000, 0)]
+    assert {r.message_id: r.parent_id for r in reply_ordered(spark.createDataFrame(rows, SCHEMA)).collect()} == {1: None, 2: 1, 3: None}
+
+
 def test_odd_rows(spark):
     rows = [(1, 1, None, None, 0), (1, 9, "a", "> b\nc", 0), (2, 2, "a", "b", 0), (None, 3, "a", "> b", 0), (3, None, "a", "> b", 0)]
     found = reply_ordered(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -49,7 +49,7 @@ def test_payloads_are_decoded_by_their_headers():
 
 def test_records_refer_to_their_response(spark, scratch):
     rows = [
-        response(1, "text/html; charset=utf-8", PAGE.encode(), {"WARC-Payload-Digest": "sha1:KEPT"}),
+        response(1, "text/html; charset=utf-8", PAGE.encode(), {"WARC-Payload-Digest": "sha1:KEPT", "WARC-IP-Address": "192.0.2.1", "warc-type": "response", "X-Odd": "a\r\nb"}),
         response(2, "text/html; charset=latin-1", PAGE.encode("latin-1")),
         response(3, "image/png", b"\x89PNG"),
         response(4, "text/html; charset=unheard-of", b"<p>x"),
@@ -74,6 +74,9 @@ def test_records_refer_to_their_response(spark, scratch):
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         size = int(fields["Content-Length"])
         assert rest[size : size + 4] == b"\r\n\r\n"
+        assert fields["WARC-Payload-Digest"] == found[fields["WARC-Refers-To"], fields["WARC-Type"]].source_payload_digest
+        if fields["WARC-Refers-To"] == "<urn:r1>":
+            assert (fields["WARC-IP-Address"], fields["X-Odd"]) == ("192.0.2.1", "a b") and "warc-type" not in fields
         read.append((fields["WARC-Refers-To"], fields["WARC-Type"], rest[:size].decode()))
         data = rest[size + 4 :]
     assert sorted(read) == sorted((*k, r.content) for k, r in found.items())
