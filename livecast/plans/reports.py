@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livecast.config import COHORT_NEW, MIN_ARCHIVE_S, TAG_WORD
 from livecast.functions.tags import has_tag_word, is_tagged, mentions_word
-from livecast.functions.times import seconds_between
+from livecast.functions.times import seconds_between, utc_date
 from livecast.operators import curate, metrics
 from livecast.plans import duckdb_sql as q
 from livecast.plans.videos import curated_videos
@@ -81,6 +81,28 @@ def broadcaster_report(spark: SparkSession, root: str, word: str = TAG_WORD) ->
     )
 
 
+def hours_watched(spark: SparkSession, root: str, word: str = TAG_WORD) -> DataFrame:
+    """Per broadcaster and UTC day: time live with the tag, time watched by all viewers, average and peak audience.
+
+    A poll stands for the time until the next one. A broadcast listed twice in
+    a poll counts once, with its larger audience.
+    """
+    times = tables.polls(spark, root).groupBy("poll_seq").agg(F.min("polled_at").alias("polled_at"))
+    following = F.lead("polled_at").over(Window.orderBy("poll_seq"))  # the poll log is small: one row a poll
+    polls = times.withColumn("seconds", F.coalesce(seconds_between("polled_at", following), F.lit(0)))
+    listed = tables.snapshots(spark, root).where(is_tagged(word=word)).groupBy("user_id", "poll_seq", "id").agg(
+        F.coalesce(F.max("viewer_count"), F.lit(0)).alias("viewers")
+    )
+    watched = listed.groupBy("user_id", "poll_seq").agg(F.sum("viewers").alias("audience")).join(polls, "poll_seq")
+    return watched.groupBy("user_id", utc_date("polled_at").alias("day")).agg(
+        F.sum("seconds").alias("live_seconds"), F.sum(F.col("audience") * F.col("seconds")).alias("viewer_seconds"),
+        F.max("audience").alias("peak_viewers"),
+    ).select(
+        "user_id", "day", "live_seconds", "viewer_seconds",
+        F.try_divide(F.col("viewer_seconds").cast("double"), F.col("live_seconds")).alias("average_viewers"), "peak_viewers",
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the stored tables.
 
 NEAR_MISS_TAGS_SQL = f"""
@@ -111,3 +133,16 @@ SELECT k.user_id, coalesce(r.n, 0) AS broadcasts, CAST(coalesce(r.s, 0) AS BIGIN
                WHERE u.id = k.user_id AND contains(upper(u.description), '{TAG_WORD.upper()}')) AS description_word
 FROM (SELECT DISTINCT user_id FROM stream_ends) k
 LEFT JOIN r USING (user_id) LEFT JOIN v USING (user_id) LEFT JOIN a USING (user_id)"""
+
+HOURS_WATCHED_SQL = f"""
+WITH polls AS (
+  SELECT poll_seq, {q.utc('min(polled_at)')} AS polled FROM poll_log GROUP BY poll_seq),
+timed AS (
+  SELECT p.*, coalesce(epoch(date_trunc('second', (SELECT min_by(n.polled, n.poll_seq) FROM polls n WHERE n.poll_seq > p.poll_seq)))
+                       - epoch(date_trunc('second', p.polled)), 0) AS s FROM polls p),
+audience AS (
+  SELECT user_id, poll_seq, sum(v) AS v
+  FROM (SELECT user_id, poll_seq, id, coalesce(max(viewer_count), 0) AS v FROM live_snapshots WHERE {q.tagged()} GROUP BY ALL) GROUP BY ALL)
+SELECT user_id, CAST(polled AS DATE) AS day, CAST(sum(s) AS BIGINT) AS live_seconds, CAST(sum(v * s) AS BIGINT) AS viewer_seconds,
+       CAST(sum(v * s) AS DOUBLE) / nullif(sum(s), 0) AS average_viewers, CAST(max(v) AS BIGINT) AS peak_viewers
+FROM audience JOIN timed USING (poll_seq) GROUP BY user_id, CAST(polled AS DATE)"""

@@ -76,6 +76,7 @@ PAIRS = [
     (listings.channel_growth, listings.CHANNEL_GROWTH_SQL),
     (listings.listing_gaps, listings.LISTING_GAPS_SQL),
     (reports.near_miss_tags, reports.NEAR_MISS_TAGS_SQL),
+    (reports.hours_watched, reports.HOURS_WATCHED_SQL),
     (reports.broadcaster_report, reports.BROADCASTER_REPORT_SQL),
     (videos.recover_archive_streams, videos.RECOVERED_ARCHIVES_SQL),
     (profiles.build_profiles, profiles.PROFILES_SQL),
