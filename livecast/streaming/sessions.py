@@ -171,12 +171,15 @@ def read_ended(spark: SparkSession, out: str) -> DataFrame:
 
 
 def write_poll_counts(batch: DataFrame, batch_id: int, path: str, tag_id: str, word: str) -> None:
-    """Store a micro-batch's listed and tagged rows per poll and broadcast under its batch id.
+    """Store a micro-batch's listed and tagged rows per poll and tagged broadcast under its batch id.
 
+    Rows without the tag are only counted, so they share one row per poll, without an id.
     A replayed batch rewrites its own folder.
     """
-    tagged = is_tagged("tag_ids", "tags", tag_id, word)
-    counts = batch.groupBy("poll_seq", "id").agg(F.count("*").alias("listed"), F.count_if(tagged).alias("tagged"))
+    rows = batch.select("poll_seq", "id", is_tagged("tag_ids", "tags", tag_id, word).alias("is_tagged"))
+    counts = rows.groupBy("poll_seq", F.when(F.col("is_tagged"), F.col("id")).alias("id")).agg(
+        F.count("*").alias("listed"), F.count_if("is_tagged").alias("tagged")
+    )
     (
         counts.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")

@@ -175,3 +175,12 @@ def test_rows_a_hundred_polls_late_still_count(spark, scratch):
     found = {r.poll_seq: (r.listed_rows, r.tagged_broadcasts)
              for r in session_stream.read_poll_metrics(spark, out, R.polls(spark, 110)).collect()}
     assert found[3] == (1, 1) and found[100] == (2, 1) and found[101] == (1, 1) and found[4] == (0, 0)
+
+
+def test_untagged_rows_share_one_stored_count_per_poll(spark, scratch):
+    rows = [R.sighting(p, b, pos=b, tagged=b < 2) for p in range(3) for b in range(50)]
+    batch, out = spark.createDataFrame(rows, R.SNAPSHOT_SCHEMA), os.path.join(scratch, "counts")
+    session_stream.write_poll_counts(batch, 0, out, R.TAG, "vtuber")
+    assert spark.read.parquet(out).count() == 3 * (2 + 1)
+    found = session_stream.read_poll_metrics(spark, out, R.polls(spark, 4)).orderBy("poll_seq").collect()
+    assert [tuple(r)[2:] for r in found] == [(50, 2, 2)] * 3 + [(0, 0, 0)]
