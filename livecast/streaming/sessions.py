@@ -156,8 +156,8 @@ def start_ended_sessions(
     stream = ended_sessions_stream(snapshots, polls, lateness, misses)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            stamp_and_write(batch, batch_id, spark.read.parquet(poll_log_path), out)
+        # One action only: each computes the micro-batch anew. Without ended sessions it writes no files.
+        stamp_and_write(batch, batch_id, spark.read.parquet(poll_log_path), out)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:

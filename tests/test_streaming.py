@@ -3,6 +3,7 @@
 import os
 
 import rows as R
+from pyspark.sql import functions as F
 from livecast.operators import curate, sessions
 from livecast.streaming import curate as curate_stream
 from livecast.streaming import sessions as session_stream
@@ -184,3 +185,28 @@ def test_untagged_rows_share_one_stored_count_per_poll(spark, scratch):
     assert spark.read.parquet(out).count() == 3 * (2 + 1)
     found = session_stream.read_poll_metrics(spark, out, R.polls(spark, 4)).orderBy("poll_seq").collect()
     assert [tuple(r)[2:] for r in found] == [(50, 2, 2)] * 3 + [(0, 0, 0)]
+
+
+def test_ended_sessions_compute_each_micro_batch_once(spark, scratch):
+    src, polls_in, poll_log = (os.path.join(scratch, name) for name in ("snaps", "polls", "poll_log"))
+    polls = R.polls(spark, 100)
+    polls.write.parquet(poll_log)
+    polls.withColumn("closing", F.col("poll_seq") == 99).write.parquet(polls_in)
+    rows = [R.sighting(p, 1) for p in range(20)]
+    spark.createDataFrame(rows, R.SNAPSHOT_SCHEMA).write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        read.add(1)
+        return title
+
+    snapshots = spark.readStream.schema(R.SNAPSHOT_SCHEMA).parquet(src).withColumn("title", counted("title"))
+    beats = spark.readStream.schema(POLL_FILE_SCHEMA).parquet(polls_in)
+    query = session_stream.start_ended_sessions(
+        spark, snapshots, beats, poll_log, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), state_partitions=2
+    )
+    query.processAllAvailable()
+    query.stop()
+    assert [r.last_poll_seq for r in session_stream.read_ended(spark, os.path.join(scratch, "out")).collect()] == [19]
+    assert read.value == len(rows)
