@@ -2,13 +2,14 @@
 
 A session starts at a poll that lists the broadcast with the tag when none of
 the polls just before it did. Rows can arrive late, so each broadcast keeps
-its recent sightings in state: a late one may move a start, remove it, or
+the polls that listed it lately in state: a late one may move a start, remove it, or
 change what was listed there. Every change is written out, and the newest word
-on each start counts. Sightings are forgotten once no row can change them.
+on each start counts. Polls are forgotten once no row can change them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from typing import Any
 
@@ -26,21 +27,26 @@ from livecast.streaming.sessions import CLOCK_ORIGIN_S, clock_of
 LATENESS = 40
 
 _LISTING = "page_no int, pos int, user_id long, title string, viewer_count long, started_at string"
-_SIGHTING = f"poll long, {_LISTING}, announced boolean"
+# Polls that listed the broadcast, and where it was listed first in those that stand as starts.
+_SEEN = "polls array<long>, starts array<struct<poll: long, page_no: int, pos: int>>"
 _CHANGE = f"id long, first_poll long, {_LISTING}, stands boolean"
 _LISTED = ("page_no", "pos", "user_id", "title", "viewer_count", "started_at")
 _changed = Row("id", "first_poll", *_LISTED, "stands")
 
 
 class StartedSessions(StatefulProcessor):
-    """State of one broadcast: its recent sightings, and which of them were announced as starts."""
+    """State of one broadcast: the polls that listed it lately, and which of them were announced as starts.
+
+    Late rows only add polls, so a poll that is no start never becomes one, and
+    its listing needn't be kept.
+    """
 
     def __init__(self, lateness: int, misses: int):
         self.lateness, self.misses = lateness, misses
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getListState("seen", _SIGHTING)
+        self.seen = handle.getValueState("recent", _SEEN)
 
     def _settled(self, timers: Any) -> int:
         """The first poll that may still get rows."""
@@ -48,33 +54,40 @@ class StartedSessions(StatefulProcessor):
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
         first = self._settled(timerValues)
-        listed = {s[0]: (tuple(s[1:7]), s[7]) for s in self.seen.get()} if self.seen.exists() else {}
-        changed = set()
+        known, announced = self.seen.get() or ((), ())
+        polls = set(known)
+        starts = {poll: (page_no, pos) for poll, page_no, pos in announced}
+        listed = {}
         for row in rows:
-            new = tuple(row[name] for name in _LISTED)
-            old, announced = listed.get(row.poll_seq, (None, False))
-            if row.poll_seq >= first and (old is None or new[:2] < old[:2]):
-                listed[row.poll_seq] = (new, announced)
-                changed.add(row.poll_seq)
-        kept = []
-        for poll, (listing, announced) in sorted(listed.items()):
-            starts = announced
-            if poll >= first:
-                starts = not any(earlier in listed for earlier in range(poll - self.misses, poll))
-                if starts != announced or (starts and poll in changed):
-                    yield _changed(key[0], poll, *listing, starts)
-            if poll >= first - self.misses:
-                kept.append((poll, *listing, starts))
+            poll = row.poll_seq
+            if poll < first or (poll in polls and poll not in starts):
+                continue
+            listing = json.loads(row.listing)
+            place = (listing["page_no"], listing["pos"])
+            old = listed[poll][0] if poll in listed else starts.get(poll)
+            if old is None or place < old:
+                listed[poll] = (place, listing)
+        polls.update(listed)
+        for poll in sorted({*starts, *listed}):
+            if poll < first:
+                continue
+            if any(earlier in polls for earlier in range(poll - self.misses, poll)):
+                if starts.pop(poll, None):
+                    yield _changed(key[0], poll, *[None] * len(_LISTED), False)
+            elif poll in listed:
+                starts[poll], listing = listed[poll]
+                yield _changed(key[0], poll, *[listing[name] for name in _LISTED], True)
+        kept = sorted(poll for poll in polls if poll >= first - self.misses)
         if kept:
-            self.seen.put(kept)
-            forget = kept[-1][0] + self.lateness + self.misses + 1
+            self.seen.update((kept, [(poll, *place) for poll, place in starts.items() if poll >= first]))
+            forget = kept[-1] + self.lateness + self.misses + 1
             self.handle.registerTimer((forget + CLOCK_ORIGIN_S) * 1000)
         else:
             self.seen.clear()
 
     def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        last = max((s[0] for s in self.seen.get()), default=None) if self.seen.exists() else None
-        if last is not None and last < self._settled(timerValues) - self.misses:
+        seen = self.seen.get()
+        if seen and seen[0][-1] < self._settled(timerValues) - self.misses:
             self.seen.clear()
         return iter([])
 
@@ -100,10 +113,13 @@ def start_started_sessions(
     later polls. Each micro-batch has its own folder, which a replay rewrites,
     so a restart from the checkpoint neither loses nor repeats a start.
     """
+    # One text for each listing: each further column would cost Python more time than reading the text.
+    listing = F.to_json(F.struct(*_LISTED), {"ignoreNullFields": "false"}).alias("listing")
     sightings = snapshots.where(is_tagged("tag_ids", "tags", tag_id, word)).select(
-        "id", "poll_seq", *_LISTED, clock_of("poll_seq").alias("clock")
+        "id", "poll_seq", listing, clock_of("poll_seq").alias("clock")
     )
-    changes = sightings.withWatermark("clock", f"{lateness} seconds").groupBy("id").transformWithState(
+    # The state needs the watermark, not the column behind it.
+    changes = sightings.withWatermark("clock", f"{lateness} seconds").drop("clock").groupBy("id").transformWithState(
         StartedSessions(lateness, misses), _CHANGE, "Update", "EventTime"
     )
 

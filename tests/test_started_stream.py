@@ -1,10 +1,14 @@
 """Announced starts against a plain rule, with late rows and a restart in between, on made-up sightings."""
 
+import json
 import os
 import random
 
 import rows as R
-from livecast.streaming.starts import read_started, start_started_sessions
+from pyspark.sql import Row
+
+from livecast.streaming.sessions import CLOCK_ORIGIN_S
+from livecast.streaming.starts import StartedSessions, read_started, start_started_sessions
 
 
 def expected(sightings, misses=5):
@@ -47,3 +51,42 @@ def test_late_rows_correct_starts_across_a_restart(spark, scratch):
             query.stop()
             query = start()
     query.stop()
+
+
+class _State:
+    """Stands in for the stored state of one broadcast."""
+
+    value = None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def registerTimer(self, at):
+        pass
+
+
+class _Watermark:
+    def getCurrentWatermarkInMs(self):
+        return CLOCK_ORIGIN_S * 1000
+
+
+def test_state_keeps_listings_of_starts_only():
+    state, processor = _State(), StartedSessions(40, 5)
+    processor.init(state)
+    sighting = Row("poll_seq", "listing")
+
+    def listing(poll, pos):
+        return sighting(poll, json.dumps({"page_no": 0, "pos": pos, "user_id": 7, "title": "t", "viewer_count": 1, "started_at": None}))
+
+    rows = [listing(poll, 3) for poll in [*range(2, 30), *range(40, 60)]]
+    changes = list(processor.handleInputRows((1,), iter(rows), _Watermark()))
+    assert [(c.first_poll, c.stands) for c in changes] == [(2, True), (40, True)]
+    assert state.value == ([*range(2, 30), *range(40, 60)], [(2, 0, 3), (40, 0, 3)])
+    changes = list(processor.handleInputRows((1,), iter([listing(36, 0)]), _Watermark()))
+    assert [(c.first_poll, c.stands) for c in changes] == [(36, True), (40, False)]
